@@ -13,7 +13,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from haulage.config import configure
-from haulage.plans import analysis, dispatch
+from haulage.plans import analysis, dispatch, replay, topic_health
 from haulage.sources.topics import read_topic
 
 
@@ -134,3 +134,61 @@ def required_fleet_distinct(spark: SparkSession, landing_dir: str) -> DataFrame:
     """Distinct tasks and task records per city and window."""
     (tasks,) = _tables(spark, landing_dir, "task_records")
     return analysis.required_fleet_distinct(tasks)
+
+
+# --- per-record late drops replayed from history -------------------------
+
+def available_trucks_replay(spark: SparkSession, landing_dir: str) -> DataFrame:
+    """Closed supply windows after per-record late drops, per partition."""
+    (trucks,) = _tables(spark, landing_dir, "truck_reports")
+    return replay.available_trucks_replay(trucks)
+
+
+def aggregated_tasks_replay(spark: SparkSession, landing_dir: str) -> DataFrame:
+    """Closed demand windows after per-record late drops, per partition."""
+    (tasks,) = _tables(spark, landing_dir, "task_records")
+    return replay.aggregated_tasks_replay(tasks)
+
+
+def late_records(spark: SparkSession, landing_dir: str) -> DataFrame:
+    """Records a live windowed counter drops as late, with their stream time."""
+    trucks, tasks = _tables(spark, landing_dir, "truck_reports", "task_records")
+    return replay.late_records(trucks, tasks)
+
+
+def late_rate_by_city(spark: SparkSession, landing_dir: str) -> DataFrame:
+    """Late fraction per source and city."""
+    trucks, tasks = _tables(spark, landing_dir, "truck_reports", "task_records")
+    return replay.late_rate_by_city(trucks, tasks)
+
+
+def dispatch_end_to_end_replay(spark: SparkSession, landing_dir: str) -> DataFrame:
+    """Servable tasks per city from replayed (late-dropping) windows."""
+    trucks, tasks = _tables(spark, landing_dir, "truck_reports", "task_records")
+    return replay.dispatch_end_to_end_replay(trucks, tasks)
+
+
+# --- topic partition health ----------------------------------------------
+
+TOPICS = ["truck_reports", "task_records", "position_feed", "status_frames"]
+
+
+def _topic_tables(spark: SparkSession, landing_dir: str, names: list[str]) -> dict[str, DataFrame]:
+    return dict(zip(names, _tables(spark, landing_dir, *names)))
+
+
+def event_lag_percentiles(spark: SparkSession, landing_dir: str) -> DataFrame:
+    """Arrival lag percentiles per topic partition."""
+    return topic_health.event_lag_percentiles(_topic_tables(spark, landing_dir, TOPICS))
+
+
+def partition_lateness_summary(spark: SparkSession, landing_dir: str) -> DataFrame:
+    """Offsets, gaps, copies and disorder per topic partition."""
+    return topic_health.partition_lateness_summary(_topic_tables(spark, landing_dir, TOPICS))
+
+
+def header_send_delay(spark: SparkSession, landing_dir: str) -> DataFrame:
+    """Producer send time minus event time per topic partition."""
+    return topic_health.header_send_delay(
+        _topic_tables(spark, landing_dir, ["truck_reports", "task_records"])
+    )
