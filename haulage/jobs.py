@@ -11,9 +11,12 @@ root and return what they wrote, read back.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from haulage.config import configure
-from haulage.plans import analysis, dispatch, replay, topic_health
+from haulage.config import configure, run_folder
+from haulage.operators import latest, windows
+from haulage.plans import analysis, dispatch, flow, ingest, quality, replay, state, topic_health
+from haulage.sources import frames, positions, publish
 from haulage.sources.topics import read_topic
 
 
@@ -192,3 +195,159 @@ def header_send_delay(spark: SparkSession, landing_dir: str) -> DataFrame:
     return topic_health.header_send_delay(
         _topic_tables(spark, landing_dir, ["truck_reports", "task_records"])
     )
+
+
+# --- ingest, positions and framed records --------------------------------
+
+def truck_status_ingest(spark: SparkSession, landing_dir: str) -> DataFrame:
+    """Validated truck statuses with canonical city; rejects quarantined."""
+    trucks, dim = _tables(spark, landing_dir, "truck_reports", "city_dim")
+    return ingest.truck_status_ingest(spark, trucks, dim, run_folder(spark, "truck_status_ingest"))
+
+
+def task_ingest(spark: SparkSession, landing_dir: str) -> DataFrame:
+    """Validated tasks with canonical city; rejects quarantined."""
+    tasks, dim = _tables(spark, landing_dir, "task_records", "city_dim")
+    return ingest.task_ingest(spark, tasks, dim, run_folder(spark, "task_ingest"))
+
+
+def city_spelling_map(spark: SparkSession, landing_dir: str) -> DataFrame:
+    """Raw city spellings, their canonical city and record counts."""
+    trucks, tasks, dim = _tables(spark, landing_dir, "truck_reports", "task_records", "city_dim")
+    return ingest.city_spelling_map(trucks, tasks, dim)
+
+
+def ingest_quality_report(spark: SparkSession, landing_dir: str) -> DataFrame:
+    """Rejected records per topic and reason across the four ingest jobs."""
+    trucks, tasks, feed, framed, dim = _tables(
+        spark, landing_dir, "truck_reports", "task_records", "position_feed", "status_frames", "city_dim"
+    )
+    return quality.quality_report(
+        {
+            "truck_reports": ingest.validated_status(trucks, dim),
+            "task_records": ingest.validated_tasks(tasks, dim),
+            "position_feed": positions.parsed_positions(feed),
+            "status_frames": frames.parsed_frames(framed),
+        }
+    )
+
+
+def truck_history_archive(spark: SparkSession, landing_dir: str) -> DataFrame:
+    """Clean statuses archived by event date and city, read back."""
+    trucks, dim = _tables(spark, landing_dir, "truck_reports", "city_dim")
+    return ingest.truck_history_archive(spark, trucks, dim, run_folder(spark, "truck_history_archive"))
+
+
+def location_decode(spark: SparkSession, landing_dir: str) -> DataFrame:
+    """Typed truck positions from the JSON feed; rejects written with reasons."""
+    (feed,) = _tables(spark, landing_dir, "position_feed")
+    out = run_folder(spark, "location_decode")
+    split_write(positions.parsed_positions(feed), positions.POSITION_COLUMNS, out)
+    return spark.read.parquet(f"{out}/clean")
+
+
+def location_encode(spark: SparkSession, landing_dir: str) -> DataFrame:
+    """Valid positions formatted back as the feed's JSON text."""
+    (feed,) = _tables(spark, landing_dir, "position_feed")
+    return positions.encode_positions(positions.decode_positions(feed))
+
+
+def position_latest(spark: SparkSession, landing_dir: str) -> DataFrame:
+    """Last known position of every truck."""
+    (feed,) = _tables(spark, landing_dir, "position_feed")
+    return positions.latest_positions(positions.decode_positions(feed))
+
+
+def avro_decode(spark: SparkSession, landing_dir: str) -> DataFrame:
+    """Typed truck statuses decoded from framed binary values; rejects quarantined."""
+    (framed,) = _tables(spark, landing_dir, "status_frames")
+    out = run_folder(spark, "avro_decode")
+    split_write(frames.parsed_frames(framed), frames.STATUS_COLUMNS, out)
+    return spark.read.parquet(f"{out}/clean")
+
+
+def avro_encode(spark: SparkSession, landing_dir: str) -> DataFrame:
+    """Truck statuses encoded as framed binary with schema id 1; null fields rejected."""
+    (trucks,) = _tables(spark, landing_dir, "truck_reports")
+    out = run_folder(spark, "avro_encode")
+    encoded, rejects = frames.encode_status(trucks)
+    rejects.write.mode("overwrite").parquet(f"{out}/rejects")
+    return encoded
+
+
+def avro_roundtrip(spark: SparkSession, landing_dir: str) -> DataFrame:
+    """Truck statuses encoded to framed binary and decoded again."""
+    (trucks,) = _tables(spark, landing_dir, "truck_reports")
+    recs = frames.encodable_status(trucks).where("complete")
+    framed = recs.select("partition", "offset", "ts", frames.status_frame().alias("value"))
+    return frames.decode_status_frames(framed)
+
+
+def publish_records(spark: SparkSession, landing_dir: str) -> DataFrame:
+    """Truck statuses as outgoing records with a Timestamp header, written to a folder."""
+    (trucks,) = _tables(spark, landing_dir, "truck_reports")
+    out = run_folder(spark, "publish_records")
+    publish.write_records(publish.outgoing_status_records(trucks), out)
+    back = spark.read.parquet(out)
+    return back.select("partition", "offset", "key", "value", "headers")
+
+
+def topic_roundtrip(spark: SparkSession, landing_dir: str) -> DataFrame:
+    """Truck records written to a topic-like folder and read back unchanged."""
+    (trucks,) = _tables(spark, landing_dir, "truck_reports")
+    return publish.topic_roundtrip(spark, trucks, run_folder(spark, "topic_roundtrip"))
+
+
+def possible_tasks_encode(spark: SparkSession, landing_dir: str, schema_id: int = 3) -> DataFrame:
+    """Per-city totals as framed binary output records with a 32-bit count."""
+    trucks, tasks = _tables(spark, landing_dir, "truck_reports", "task_records")
+    return frames.encode_totals(dispatch.possible_tasks(trucks, tasks), schema_id)
+
+
+def available_trucks_from_frames(spark: SparkSession, landing_dir: str) -> DataFrame:
+    """Available trucks per city and window straight from framed binary statuses."""
+    (framed,) = _tables(spark, landing_dir, "status_frames")
+    out = run_folder(spark, "available_trucks_from_frames")
+    parsed = frames.parsed_frames(framed)
+    parsed.where(F.col("reason").isNotNull()).select("partition", "offset", "reason").write.mode(
+        "overwrite"
+    ).parquet(f"{out}/quarantine")
+    statuses = parsed.where(F.col("reason").isNull() & F.col("available"))
+    return windows.supply_windows(statuses.select("partition", "offset", "ts", "city", "country")).select(
+        "city", "window_start", "window_end", "fleetSize", "country", "ts"
+    )
+
+
+# --- dedup, current state, whole flow -----------------------------------
+
+def task_dedup(spark: SparkSession, landing_dir: str) -> DataFrame:
+    """Each task once (its earliest record) with the number of copies."""
+    (tasks,) = _tables(spark, landing_dir, "task_records")
+    return state.task_dedup(tasks)
+
+
+def truck_state_upsert(spark: SparkSession, landing_dir: str) -> DataFrame:
+    """Current state of every truck merged into a state table."""
+    (trucks,) = _tables(spark, landing_dir, "truck_reports")
+    table = run_folder(spark, "truck_state_upsert")
+    version = state.merge_truck_state(spark, table, trucks)
+    return latest.read_version(spark, table, version).select(*state.TRUCK_STATE_COLUMNS)
+
+
+def stage_counts(spark: SparkSession, landing_dir: str) -> DataFrame:
+    """Rows passing each stage of the batch dispatch flow, observed while it runs."""
+    trucks, tasks = _tables(spark, landing_dir, "truck_reports", "task_records")
+    result = flow.run(spark, trucks, tasks, run_folder(spark, "stage_counts"), stage_counts=True)
+    return flow.stage_counts_frame(spark, result)
+
+
+def dispatch_end_to_end(spark: SparkSession, landing_dir: str) -> DataFrame:
+    """Raw topics to servable-task totals, writing every intermediate table."""
+    trucks, tasks = _tables(spark, landing_dir, "truck_reports", "task_records")
+    result = flow.run(spark, trucks, tasks, run_folder(spark, "dispatch_end_to_end"))
+    return result.table(spark, "totals")
+
+
+def split_write(parsed: DataFrame, columns: list[str], out: str) -> None:
+    """Write valid rows to ``out/clean`` and rejects to ``out/quarantine``."""
+    ingest.write_split(parsed, columns, f"{out}/clean", f"{out}/quarantine")

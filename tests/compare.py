@@ -8,7 +8,7 @@ from pathlib import Path
 
 import duckdb
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Row
 from pyspark.sql import functions as F
 from pyspark.sql.types import TimestampType
 
@@ -31,6 +31,8 @@ def duck(landing_dir: str) -> duckdb.DuckDBPyConnection:
 
 
 def _norm(v):
+    if isinstance(v, Row):
+        return tuple((k, _norm(x)) for k, x in v.asDict().items())
     if isinstance(v, float):
         if math.isnan(v):
             return "NaN"
