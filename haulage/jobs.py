@@ -13,11 +13,14 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from haulage.config import configure, run_folder
+from haulage.config import configure, landing_file, run_folder
 from haulage.operators import latest, windows
 from haulage.plans import analysis, dispatch, flow, ingest, quality, replay, state, topic_health
 from haulage.sources import frames, positions, publish
 from haulage.sources.topics import read_topic
+from haulage.streaming import alerts, chain, merges
+from haulage.streaming import ingest as live
+from haulage.streaming import windows as sw
 
 
 def _tables(spark: SparkSession, landing_dir: str, *names: str) -> list[DataFrame]:
@@ -351,3 +354,117 @@ def dispatch_end_to_end(spark: SparkSession, landing_dir: str) -> DataFrame:
 def split_write(parsed: DataFrame, columns: list[str], out: str) -> None:
     """Write valid rows to ``out/clean`` and rejects to ``out/quarantine``."""
     ingest.write_split(parsed, columns, f"{out}/clean", f"{out}/quarantine")
+
+
+# --- live (Structured Streaming) jobs -------------------------------------
+# Each runs its queries with an available-now trigger over what has landed,
+# under a fresh run folder, and returns what the sinks hold afterwards.
+
+def _source(landing_dir: str, table: str) -> str:
+    return landing_file(landing_dir, table)
+
+
+def available_trucks_stream(spark: SparkSession, landing_dir: str) -> DataFrame:
+    """Closed supply windows emitted once each by a streaming counter."""
+    configure(spark)
+    f = chain.ChainFolders(run_folder(spark, "available_trucks_stream"))
+    sw.run_supply_windows(spark, _source(landing_dir, "truck_reports"), f.table("supply_windows"), f.checkpoint("supply_windows"))
+    return spark.read.parquet(f.table("supply_windows"))
+
+
+def aggregated_tasks_stream(spark: SparkSession, landing_dir: str) -> DataFrame:
+    """Closed demand windows emitted once each by a streaming counter."""
+    configure(spark)
+    f = chain.ChainFolders(run_folder(spark, "aggregated_tasks_stream"))
+    sw.run_demand_windows(spark, _source(landing_dir, "task_records"), f.table("demand_windows"), f.checkpoint("demand_windows"))
+    return spark.read.parquet(f.table("demand_windows"))
+
+
+def interval_join_stream(spark: SparkSession, landing_dir: str) -> DataFrame:
+    """Pairs appended by a streaming interval join of the two window-result streams."""
+    configure(spark)
+    f = chain.ChainFolders(run_folder(spark, "interval_join_stream"))
+    chain.run_windows(spark, _source(landing_dir, "truck_reports"), _source(landing_dir, "task_records"), f)
+    chain.run_pairs(spark, f.table("supply_windows"), f.table("demand_windows"), f.table("pairs"), f.checkpoint("pairs"))
+    return spark.read.parquet(f.table("pairs"))
+
+
+def possible_tasks_stream(spark: SparkSession, landing_dir: str) -> DataFrame:
+    """Latest per-city totals of the live flow's changelog."""
+    configure(spark)
+    f = chain.ChainFolders(run_folder(spark, "possible_tasks_stream"))
+    return chain.run_chain(spark, _source(landing_dir, "truck_reports"), _source(landing_dir, "task_records"), f)
+
+
+def dispatch_end_to_end_stream(spark: SparkSession, landing_dir: str) -> DataFrame:
+    """The whole live flow, raw topics to the changelog of totals; latest totals."""
+    configure(spark)
+    f = chain.ChainFolders(run_folder(spark, "dispatch_end_to_end_stream"))
+    return chain.run_chain(spark, _source(landing_dir, "truck_reports"), _source(landing_dir, "task_records"), f)
+
+
+def shortage_alerts_stream(spark: SparkSession, landing_dir: str) -> DataFrame:
+    """Alerts for closed city windows with more tasks than available trucks."""
+    configure(spark)
+    f = chain.ChainFolders(run_folder(spark, "shortage_alerts_stream"))
+    alerts.run_shortage_alerts(
+        spark, _source(landing_dir, "truck_reports"), _source(landing_dir, "task_records"),
+        f.table("alerts"), f.checkpoint("alerts"),
+    )
+    return spark.read.parquet(f.table("alerts"))
+
+
+def task_dedup_stream(spark: SparkSession, landing_dir: str) -> DataFrame:
+    """Each task passed on once from the live task stream."""
+    configure(spark)
+    f = chain.ChainFolders(run_folder(spark, "task_dedup_stream"))
+    live.run_task_dedup(spark, _source(landing_dir, "task_records"), f.table("tasks"), f.checkpoint("tasks"))
+    return merges.read_batches(spark, f.table("tasks"), "taskId string, city string, ts timestamp, partition int, offset bigint")
+
+
+def truck_state_upsert_stream(spark: SparkSession, landing_dir: str) -> DataFrame:
+    """Truck current-state table kept up to date from the live status stream."""
+    configure(spark)
+    f = chain.ChainFolders(run_folder(spark, "truck_state_upsert_stream"))
+    live.run_truck_state(spark, _source(landing_dir, "truck_reports"), f.table("state"), f.checkpoint("state"))
+    return latest.read_current(spark, f.table("state")).select(*state.TRUCK_STATE_COLUMNS)
+
+
+def position_latest_stream(spark: SparkSession, landing_dir: str) -> DataFrame:
+    """Last known position per truck kept current from the live position stream."""
+    configure(spark)
+    f = chain.ChainFolders(run_folder(spark, "position_latest_stream"))
+    live.run_position_latest(spark, _source(landing_dir, "position_feed"), f.table("positions"), f.checkpoint("positions"))
+    return latest.read_current(spark, f.table("positions") + "/state").select("truckId", "ts", "latitude", "longitude")
+
+
+def avro_decode_stream(spark: SparkSession, landing_dir: str) -> DataFrame:
+    """Framed statuses decoded continuously; each valid record written once."""
+    configure(spark)
+    f = chain.ChainFolders(run_folder(spark, "avro_decode_stream"))
+    live.run_status_frames_decode(spark, _source(landing_dir, "status_frames"), f.table("statuses"), f.checkpoint("statuses"))
+    return merges.read_batches(spark, f.table("statuses") + "/clean", _STATUS_DDL).select(*frames.STATUS_COLUMNS)
+
+
+def truck_status_ingest_stream(spark: SparkSession, landing_dir: str) -> DataFrame:
+    """Truck status ingest run continuously; each valid record written once."""
+    configure(spark)
+    (dim,) = _tables(spark, landing_dir, "city_dim")
+    f = chain.ChainFolders(run_folder(spark, "truck_status_ingest_stream"))
+    live.run_truck_status_ingest(spark, _source(landing_dir, "truck_reports"), dim, f.table("statuses"), f.checkpoint("statuses"))
+    return merges.read_batches(spark, f.table("statuses") + "/clean", _CLEAN_STATUS_DDL).select(*ingest.CLEAN_STATUS_COLUMNS)
+
+
+def available_trucks_upsert(spark: SparkSession, landing_dir: str) -> DataFrame:
+    """Windowed supply results kept current by merging late records into their windows."""
+    configure(spark)
+    f = chain.ChainFolders(run_folder(spark, "available_trucks_upsert"))
+    live.run_supply_upsert(spark, _source(landing_dir, "truck_reports"), f.table("supply"), f.checkpoint("supply"))
+    return latest.read_current(spark, f.table("supply") + "/results").select(*live.SUPPLY_COLUMNS)
+
+
+_STATUS_DDL = (
+    "partition int, offset bigint, ts timestamp, truckId string, mileage double, available boolean, "
+    "city string, country string"
+)
+_CLEAN_STATUS_DDL = _STATUS_DDL + ", sent_country string"

@@ -12,12 +12,16 @@ from pyspark.sql import DataFrame, Row
 from pyspark.sql import functions as F
 from pyspark.sql.types import TimestampType
 
-PLANS = Path(__file__).resolve().parent.parent / "haulage" / "plans"
+LIBRARY = Path(__file__).resolve().parent.parent / "haulage"
 TABLES = ["truck_reports", "task_records", "position_feed", "status_frames", "city_dim"]
 
 
 def oracle_sql(name: str) -> str:
-    return (PLANS / f"{name}.sql").read_text()
+    for folder in ("plans", "streaming"):
+        path = LIBRARY / folder / f"{name}.sql"
+        if path.exists():
+            return path.read_text()
+    raise FileNotFoundError(name)
 
 
 def duck(landing_dir: str) -> duckdb.DuckDBPyConnection:
