@@ -19,19 +19,13 @@ from haulage.streaming import windows as sw
 
 
 def shortage_alerts(truck_stream: DataFrame, task_stream: DataFrame) -> DataFrame:
-    supply = (
-        windows.supply_records(truck_stream, dedup=False)
-        .withWatermark("ts", windows.GRACE)
-        .dropDuplicates(["partition", "offset", "ts"])
-        .select("city", "ts", F.lit(1).alias("s"), F.lit(0).alias("d"))
+    supply = sw.windowed_records(windows.supply_records(truck_stream, dedup=False)).select(
+        "city", "w", F.lit(1).alias("s"), F.lit(0).alias("d")
     )
-    demand = (
-        windows.demand_records(task_stream, dedup=False)
-        .withWatermark("ts", windows.GRACE)
-        .dropDuplicates(["partition", "offset", "ts"])
-        .select("city", "ts", F.lit(0).alias("s"), F.lit(1).alias("d"))
+    demand = sw.windowed_records(windows.demand_records(task_stream, dedup=False)).select(
+        "city", "w", F.lit(0).alias("s"), F.lit(1).alias("d")
     )
-    counts = supply.unionByName(demand).groupBy("city", F.window("ts", windows.WINDOW).alias("w")).agg(
+    counts = supply.unionByName(demand).groupBy("city", "w").agg(
         F.sum("s").cast("bigint").alias("fleetSize"), F.sum("d").cast("bigint").alias("requiredFleet")
     )
     return counts.where(F.col("requiredFleet") > F.col("fleetSize")).select(

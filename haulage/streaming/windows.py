@@ -3,12 +3,14 @@
 Event time is ``ts`` with 10 ms of allowed lateness: a window closes once the
 watermark (greatest ts seen minus 10 ms) reaches its end.  Copies of a record
 (same partition and offset) are dropped by a watermarked deduplication keyed
-on the record id and its ts, so its state is evicted with the watermark.
+on the record id and its window, so a record is accepted exactly while its
+window is open and the dedup state is evicted when the window closes.
 """
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql.types import LongType, StringType, StructField, StructType, TimestampType
 
@@ -37,20 +39,38 @@ DEMAND_RESULT = StructType(
 )
 
 
-def _watermarked(records: DataFrame) -> DataFrame:
-    return records.withWatermark("ts", windows.GRACE).dropDuplicates(["partition", "offset", "ts"])
+def windowed_records(records: DataFrame) -> DataFrame:
+    """Watermarked records, one per id, with their tumbling window ``w``.
+
+    ``w`` is the stream's only event-time column; the record time travels
+    on as plain microseconds (``ts_us``).
+    """
+    keyed = (
+        records.withWatermark("ts", windows.GRACE)
+        .withColumn("w", F.window("ts", windows.WINDOW))
+        .withColumn("ts_us", F.unix_micros("ts"))
+        .drop("ts")
+    )
+    return keyed.dropDuplicates(["partition", "offset", "w"])
+
+
+def _closed_counts(records: DataFrame, count_name: str, extra) -> DataFrame:
+    aggs = [F.count(F.lit(1)).alias(count_name), *extra, F.timestamp_micros(F.max("ts_us")).alias("ts")]
+    out = windowed_records(records).groupBy("city", "w").agg(*aggs)
+    return out.withColumn("window_start", F.col("w.start")).withColumn("window_end", F.col("w.end"))
 
 
 def supply_stream(truck_stream: DataFrame) -> DataFrame:
     """Closed supply windows of a truck status stream (append mode)."""
-    supply = _watermarked(windows.supply_records(truck_stream, dedup=False))
-    return windows.supply_windows(supply).select(*SUPPLY_RESULT.fieldNames())
+    supply = windows.supply_records(truck_stream, dedup=False)
+    out = _closed_counts(supply, "fleetSize", [windows.last_arrival("country").alias("country")])
+    return out.select(*SUPPLY_RESULT.fieldNames())
 
 
 def demand_stream(task_stream: DataFrame) -> DataFrame:
     """Closed demand windows of a task stream (append mode)."""
-    demand = _watermarked(windows.demand_records(task_stream, dedup=False))
-    return windows.demand_windows(demand).select(*DEMAND_RESULT.fieldNames())
+    out = _closed_counts(windows.demand_records(task_stream, dedup=False), "requiredFleet", [])
+    return out.select(*DEMAND_RESULT.fieldNames())
 
 
 def start_append(df: DataFrame, out_dir: str, checkpoint: str, available_now: bool = True, name: str | None = None) -> StreamingQuery:
