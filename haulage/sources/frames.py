@@ -47,32 +47,52 @@ _SPARK_TYPES = {
 }
 
 
+def _nan_flag(name: str) -> str:
+    return f"{name}_is_nan"
+
+
 def _decoded_type(fields) -> StructType:
+    # Arrow turns a pandas NaN into null, so each double travels with a NaN flag.
+    flags = [StructField(_nan_flag(n), BooleanType()) for n, k in fields if k == "double"]
     return StructType(
-        [StructField(n, _SPARK_TYPES[k]) for n, k in fields] + [StructField("error", StringType())]
+        [StructField(n, _SPARK_TYPES[k]) for n, k in fields] + flags + [StructField("error", StringType())]
     )
 
 
 def _decoder(fields):
     names = [n for n, _ in fields]
+    doubles = [i for i, (_, k) in enumerate(fields) if k == "double"]
+    columns = names + [_nan_flag(names[i]) for i in doubles] + ["error"]
+    empty = [None] * (len(names) + len(doubles))
 
     def decode_bodies(bodies: pd.Series) -> pd.DataFrame:
         rows = []
         for body in bodies:
             if body is None:
-                rows.append([None] * len(names) + [None])
+                rows.append(empty + [None])
                 continue
             try:
-                rows.append(decode_record(bytes(body), fields) + [None])
+                values = decode_record(bytes(body), fields)
             except TrailingBytes:
-                rows.append([None] * len(names) + ["trailing_bytes"])
+                rows.append(empty + ["trailing_bytes"])
+                continue
             except BodyError:
-                rows.append([None] * len(names) + ["bad_body"])
-        return pd.DataFrame(rows, columns=names + ["error"])
+                rows.append(empty + ["bad_body"])
+                continue
+            rows.append(values + [values[i] != values[i] for i in doubles] + [None])
+        return pd.DataFrame(rows, columns=columns)
 
     return F.pandas_udf(decode_bodies, _decoded_type(fields))
 
 
+def decoded_field(struct_col: str, name: str, kind: str) -> Column:
+    """A decoded field, with NaN restored for doubles."""
+    value = F.col(f"{struct_col}.{name}")
+    if kind == "double":
+        return F.when(F.col(f"{struct_col}.{_nan_flag(name)}"), F.lit(float("nan"))).otherwise(value).alias(name)
+    return value.alias(name)
+
+
 def _encoder(fields):
     def encode_rows(*cols: pd.Series) -> pd.Series:
         return pd.Series([encode_record(vals, fields) for vals in zip(*cols)], dtype=object)
@@ -120,7 +140,7 @@ def parsed_frames(status_frames: DataFrame, schema_id: int = TRUCK_STATUS_SCHEMA
         "partition",
         "offset",
         "ts",
-        *[F.col(f"_d.{n}").alias(n) for n, _ in TRUCK_STATUS_FIELDS],
+        *[decoded_field("_d", n, k) for n, k in TRUCK_STATUS_FIELDS],
         reason.alias("reason"),
     )
 
