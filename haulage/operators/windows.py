@@ -20,24 +20,27 @@ WINDOW_MS = 10_000
 GRACE_MS = 10
 
 
-def supply_records(truck_reports: DataFrame, dedup: bool = True) -> DataFrame:
-    """Available reports with a city: partition, offset, ts, city, country, truckId."""
-    out = truck_reports.where(F.col("available") & F.col("location.city").isNotNull()).select(
+def supply_records(truck_reports: DataFrame, dedup: bool = True, with_truck: bool = False) -> DataFrame:
+    """Available reports with a city: partition, offset, ts, city, country[, truckId].
+
+    Only the columns a job uses are kept, so the scan reads and the dedup
+    shuffle moves nothing else.
+    """
+    cols = [
         "partition",
         "offset",
         "ts",
         F.col("location.city").alias("city"),
         F.col("location.country").alias("country"),
-        "truckId",
-    )
+    ] + (["truckId"] if with_truck else [])
+    out = truck_reports.where(F.col("available") & F.col("location.city").isNotNull()).select(*cols)
     return distinct_records(out) if dedup else out
 
 
-def demand_records(task_records: DataFrame, dedup: bool = True) -> DataFrame:
-    """Tasks with a city: partition, offset, ts, city, taskId."""
-    out = task_records.where(F.col("city").isNotNull()).select(
-        "partition", "offset", "ts", "city", "taskId"
-    )
+def demand_records(task_records: DataFrame, dedup: bool = True, with_task: bool = False) -> DataFrame:
+    """Tasks with a city: partition, offset, ts, city[, taskId]."""
+    cols = ["partition", "offset", "ts", "city"] + (["taskId"] if with_task else [])
+    out = task_records.where(F.col("city").isNotNull()).select(*cols)
     return distinct_records(out) if dedup else out
 
 

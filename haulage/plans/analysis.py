@@ -95,7 +95,7 @@ def distinct_available_trucks(truck_reports: DataFrame) -> DataFrame:
     (city, window, truck), then per (city, window).  Neither shuffles one
     group's raw rows into a single task.
     """
-    supply = windows.supply_records(truck_reports).withColumn(
+    supply = windows.supply_records(truck_reports, with_truck=True).withColumn(
         "window_start", windows.window_start(F.col("ts"))
     )
     per_truck = supply.groupBy("city", "window_start", "truckId").agg(F.count(F.lit(1)).alias("n"))
@@ -117,7 +117,7 @@ def approx_distinct_available_trucks(truck_reports: DataFrame, rsd: float = 0.02
     Sketches merge map-side, so one hot city costs a fixed-size register
     array per task rather than its set of truck ids.
     """
-    supply = windows.supply_records(truck_reports)
+    supply = windows.supply_records(truck_reports, with_truck=True)
     out = windows.tumbling_counts(
         supply, "reports", extra=[F.approx_count_distinct("truckId", rsd).alias("trucks_estimate")]
     )
@@ -126,7 +126,7 @@ def approx_distinct_available_trucks(truck_reports: DataFrame, rsd: float = 0.02
 
 def required_fleet_distinct(task_records: DataFrame) -> DataFrame:
     """Distinct tasks per city and window, so retries do not inflate demand."""
-    demand = windows.demand_records(task_records).where(F.col("taskId").isNotNull())
+    demand = windows.demand_records(task_records, with_task=True).where(F.col("taskId").isNotNull())
     demand = demand.withColumn("window_start", windows.window_start(F.col("ts")))
     per_task = demand.groupBy("city", "window_start", "taskId").agg(
         F.count(F.lit(1)).alias("n"), F.max("ts").alias("ts")

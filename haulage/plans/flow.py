@@ -53,12 +53,12 @@ def run(spark: SparkSession, truck_reports: DataFrame, task_records: DataFrame,
     obs: dict[str, Observation] = {}
     if stage_counts:
         trucks = _observed(
-            distinct_records(truck_reports.select("partition", "offset", "ts", "available", "location", "truckId")),
+            distinct_records(truck_reports.select("partition", "offset", "ts", "available", "location")),
             "status_records",
             obs,
         )
         tasks = _observed(
-            distinct_records(task_records.select("partition", "offset", "ts", "city", "taskId")), "task_records", obs
+            distinct_records(task_records.select("partition", "offset", "ts", "city")), "task_records", obs
         )
         supply = _observed(windows.supply_records(trucks, dedup=False), "supply_records", obs)
         demand = _observed(windows.demand_records(tasks, dedup=False), "demand_records", obs)

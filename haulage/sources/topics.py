@@ -55,11 +55,14 @@ def read_topic_stream(
 def distinct_records(df: DataFrame) -> DataFrame:
     """One row per record: rows repeating a (partition, offset) are copies.
 
-    Copies are whole-row equal, so callers filter and project first; the
-    dedup shuffle then moves only the columns a job needs, hashed on the
-    record id, which no hot city or partition can skew.
+    Copies are whole-row equal, so after callers filter and project, a plain
+    ``distinct`` of the kept columns is the record-level dedup.  It runs as a
+    hash aggregate keyed on those columns (map-side, then one shuffle hashed
+    on them, which includes the record id so no hot city or partition skews
+    it), whereas keeping "one row per id" would need ``first()`` buffers
+    that force a sort of every row on both sides of the shuffle.
     """
-    return df.dropDuplicates(RECORD_ID)
+    return df.distinct()
 
 
 def _is_dir(spark: SparkSession, path: str) -> bool:
