@@ -23,6 +23,12 @@ from haulage.operators import joins
 from haulage.sources.topics import path_exists, read_stream
 from haulage.streaming import windows as sw
 
+#: State partitions of the join and totals queries.  Their inputs are window
+#: results, a few rows per city and 10-second window, and their state is
+#: bounded by the watermark (join) or by the number of cities (totals), not
+#: by data volume, so a few partitions hold it at any scale.
+RESULT_STATE_PARTITIONS = 4
+
 PAIRS = StructType(
     [
         StructField("city", StringType()),
@@ -56,7 +62,7 @@ def run_pairs(spark: SparkSession, supply_dir: str, demand_dir: str, out_dir: st
     supply = read_stream(spark, supply_dir, sw.SUPPLY_RESULT)
     demand = read_stream(spark, demand_dir, sw.DEMAND_RESULT)
     pairs = joins.stream_interval_join(supply, demand).select(*PAIRS.fieldNames())
-    sw.start_append(pairs, out_dir, checkpoint).awaitTermination()
+    sw.start_append(pairs, out_dir, checkpoint, partitions=RESULT_STATE_PARTITIONS).awaitTermination()
 
 
 def _append_changelog(out_dir: str):
@@ -72,13 +78,14 @@ def run_totals(spark: SparkSession, pairs_dir: str, out_dir: str, checkpoint: st
     """Running total per city over the pairs table, appended as a changelog."""
     pairs = read_stream(spark, pairs_dir, PAIRS)
     totals = pairs.groupBy("city").agg(F.sum("possible").cast("bigint").alias("numberOfTasks"))
-    q = (
+    writer = (
         totals.writeStream.outputMode("update")
         .option("checkpointLocation", checkpoint)
         .foreachBatch(_append_changelog(out_dir))
         .trigger(availableNow=True)
-        .start()
     )
+    with sw.state_partitions(spark, RESULT_STATE_PARTITIONS):
+        q = writer.start()
     q.awaitTermination()
 
 

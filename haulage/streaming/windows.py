@@ -9,6 +9,8 @@ window is open and the dedup state is evicted when the window closes.
 
 from __future__ import annotations
 
+from contextlib import contextmanager
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
@@ -73,13 +75,41 @@ def demand_stream(task_stream: DataFrame) -> DataFrame:
     return out.select(*DEMAND_RESULT.fieldNames())
 
 
-def start_append(df: DataFrame, out_dir: str, checkpoint: str, available_now: bool = True, name: str | None = None) -> StreamingQuery:
+@contextmanager
+def state_partitions(spark: SparkSession, n: int | None):
+    """Start queries inside this block with ``n`` shuffle (and state) partitions.
+
+    A streaming query copies the session's settings when it starts and keeps
+    its state partition count in the checkpoint for good, so the setting is
+    only needed while starting it.
+    """
+    if n is None:
+        yield
+        return
+    key = "spark.sql.shuffle.partitions"
+    old = spark.conf.get(key)
+    spark.conf.set(key, str(n))
+    try:
+        yield
+    finally:
+        spark.conf.set(key, old)
+
+
+def start_append(
+    df: DataFrame,
+    out_dir: str,
+    checkpoint: str,
+    available_now: bool = True,
+    name: str | None = None,
+    partitions: int | None = None,
+) -> StreamingQuery:
     """Append a streaming result to a Parquet folder with its own checkpoint."""
     writer = df.writeStream.format("parquet").outputMode("append").option("checkpointLocation", checkpoint)
     if name:
         writer = writer.queryName(name)
     writer = writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime="10 seconds")
-    return writer.start(out_dir)
+    with state_partitions(df.sparkSession, partitions):
+        return writer.start(out_dir)
 
 
 def run_supply_windows(spark: SparkSession, source: str, out_dir: str, checkpoint: str, max_files_per_trigger: int | None = None) -> None:
