@@ -41,7 +41,7 @@ def validated_status(truck_reports: DataFrame, city_dim: DataFrame) -> DataFrame
             "truckId",
             "mileage",
             "available",
-            "location",
+            F.col("location").isNull().alias("no_location"),
             F.col("location.city").alias("raw_city"),
             F.col("location.country").alias("sent_country"),
         )
@@ -55,7 +55,7 @@ def validated_status(truck_reports: DataFrame, city_dim: DataFrame) -> DataFrame
                 F.col("truckId").isNull()
                 | m.isNull()
                 | F.col("available").isNull()
-                | F.col("location").isNull()
+                | F.col("no_location")
                 | F.col("raw_city").isNull()
                 | F.col("sent_country").isNull(),
             ),
