@@ -59,13 +59,17 @@ def country_possible_tasks(truck_reports: DataFrame, task_records: DataFrame, ci
 def top_cities_possible_tasks(truck_reports: DataFrame, task_records: DataFrame, k: int = 5) -> DataFrame:
     """The ``k`` cities with the most servable tasks, ties by city bytes ascending.
 
-    Totals hold one row per city, so ranking them in one window is bounded
-    by the number of cities, not by the data.
+    ``orderBy().limit(k)`` runs as a top-k per task merged into one small
+    result, so however many city spellings the data carries, only ``k`` rows
+    per task reach the final ranking.
     """
     totals = dispatch.possible_tasks(truck_reports, task_records)
-    w = Window.orderBy(F.col("numberOfTasks").desc(), F.encode("city", "UTF-8").asc())
-    ranked = totals.withColumn("rank", F.row_number().over(w).cast("int"))
-    return ranked.where(F.col("rank") <= k).select("rank", "city", "numberOfTasks")
+    top = totals.withColumn("_bytes", F.encode("city", "UTF-8")).orderBy(
+        F.col("numberOfTasks").desc(), F.col("_bytes").asc()
+    ).limit(k)
+    w = Window.orderBy(F.col("numberOfTasks").desc(), F.col("_bytes").asc())
+    ranked = top.withColumn("rank", F.row_number().over(w).cast("int"))
+    return ranked.select("rank", "city", "numberOfTasks")
 
 
 def availability_share(truck_reports: DataFrame) -> DataFrame:
