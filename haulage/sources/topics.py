@@ -86,3 +86,34 @@ def path_exists(spark: SparkSession, path: str) -> bool:
     jvm = spark.sparkContext._jvm
     hpath = jvm.org.apache.hadoop.fs.Path(path)
     return hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).exists(hpath)
+
+
+def kafka_envelope(records: DataFrame) -> DataFrame:
+    """Rows of Spark's Kafka source as a landed topic: partition, offset, ts, key, value, headers.
+
+    The record timestamp is the event time.  With the Avro framed values of
+    the status topic the result has the shape of ``status_frames`` and feeds
+    the frame decoder directly.
+    """
+    from pyspark.sql import functions as F
+
+    cols = [
+        F.col("partition").cast("int").alias("partition"),
+        F.col("offset").cast("bigint").alias("offset"),
+        F.col("timestamp").alias("ts"),
+        "key",
+        "value",
+    ]
+    if "headers" in records.columns:
+        cols.append("headers")
+    return records.select(*cols)
+
+
+def read_kafka(spark: SparkSession, options: dict[str, str], stream: bool = True) -> DataFrame:
+    """Read a Kafka topic (``kafka.bootstrap.servers``, ``subscribe``, ...) as a landed topic.
+
+    Needs Spark's Kafka connector on the classpath; options pass through.
+    """
+    reader = spark.readStream if stream else spark.read
+    raw = reader.format("kafka").options(**options).option("includeHeaders", "true").load()
+    return kafka_envelope(raw)

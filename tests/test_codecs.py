@@ -161,3 +161,16 @@ def test_topic_roundtrip_is_stable(spark, scratch):
     once = publish.topic_roundtrip(spark, df, f"{scratch}/a")
     twice = publish.topic_roundtrip(spark, once, f"{scratch}/b")
     assert sorted(map(repr, once.collect())) == sorted(map(repr, twice.collect()))
+
+
+def test_kafka_rows_decode_like_landed_frames(spark):
+    good = encode_record(["T9", 300.25, True, "VELMORA", "Estovia"], TRUCK_STATUS_FIELDS)
+    kafka_rows = spark.createDataFrame(
+        [(None, _frame(good), "trucks_status", 3, 41, at(5000), 0, [])],
+        "key binary, value binary, topic string, partition int, offset bigint, timestamp timestamp, "
+        "timestampType int, headers array<struct<key:string,value:binary>>",
+    )
+    from haulage.sources.topics import kafka_envelope
+
+    decoded = frames.decode_status_frames(kafka_envelope(kafka_rows)).collect()
+    assert [(r.partition, r.offset, r.truckId, r.city, r.mileage) for r in decoded] == [(3, 41, "T9", "VELMORA", 300.25)]
