@@ -13,7 +13,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from haulage.sources.topics import list_subfolders
+from haulage.sources.topics import list_subfolders, path_exists
 
 
 def latest(df: DataFrame, key: list[str], order: list[str], values: list[str], smallest: bool = False) -> DataFrame:
@@ -24,7 +24,9 @@ def latest(df: DataFrame, key: list[str], order: list[str], values: list[str], s
 
 
 def versions(spark: SparkSession, table_dir: str) -> list[int]:
-    return sorted(int(name[2:]) for name in list_subfolders(spark, table_dir) if name.startswith("v="))
+    """Committed versions: folders ``v=<n>`` whose write finished (``_SUCCESS`` present)."""
+    names = [name for name in list_subfolders(spark, table_dir) if name.startswith("v=")]
+    return sorted(int(n[2:]) for n in names if path_exists(spark, f"{table_dir}/{n}/_SUCCESS"))
 
 
 def read_version(spark: SparkSession, table_dir: str, version: int) -> DataFrame:

@@ -167,9 +167,41 @@ def test_status_ingest_stream_writes_each_record_once(spark, scratch):
     assert got.count() == got.dropDuplicates(["partition", "offset"]).count() == jobs.truck_status_ingest(spark, src).count()
 
 
-def test_plans_have_no_python_udf_or_cartesian_product(spark):
+def test_plans_have_no_python_udf_cartesian_product_or_single_partition(spark):
     src = landing("sf0.001")
-    for name in ["possible_tasks", "available_trucks_replay", "possible_tasks_changelog", "fleet_gap_by_window"]:
-        plan = getattr(jobs, name)(spark, src)._jdf.queryExecution().executedPlan().toString()
+    names = [
+        "available_trucks",
+        "aggregated_tasks",
+        "interval_join",
+        "possible_tasks",
+        "available_trucks_replay",
+        "aggregated_tasks_replay",
+        "late_records",
+        "possible_tasks_changelog",
+        "fleet_gap_by_window",
+        "unmatched_supply",
+        "distinct_available_trucks",
+        "event_lag_percentiles",
+        "partition_lateness_summary",
+        "top_cities_possible_tasks",
+    ]
+    for name in names:
+        df = getattr(jobs, name)(spark, src)
+        df.collect()
+        plan = df._jdf.queryExecution().executedPlan().toString()
         assert "BatchEvalPython" not in plan and "ArrowEvalPython" not in plan, name
         assert "CartesianProduct" not in plan and "BroadcastNestedLoopJoin" not in plan, name
+        if name != "top_cities_possible_tasks":
+            assert "SinglePartition" not in plan, name
+
+
+def test_scans_read_only_needed_columns(spark):
+    import re
+
+    src = landing("sf0.001")
+    plan = jobs.available_trucks(spark, src)._jdf.queryExecution().executedPlan().toString()
+    schemas = re.findall(r"ReadSchema: (struct<[^\n]*>)", plan)
+    assert schemas, plan
+    for schema in schemas:
+        for unused in ("truckId", "mileage", "headers", "record_key"):
+            assert unused not in schema, schema
