@@ -196,12 +196,16 @@ def test_plans_have_no_python_udf_cartesian_product_or_single_partition(spark):
 
 
 def test_scans_read_only_needed_columns(spark):
+    import contextlib
+    import io
     import re
 
     src = landing("sf0.001")
-    plan = jobs.available_trucks(spark, src)._jdf.queryExecution().executedPlan().toString()
-    schemas = re.findall(r"ReadSchema: (struct<[^\n]*>)", plan)
-    assert schemas, plan
+    out = io.StringIO()
+    with contextlib.redirect_stdout(out):
+        jobs.available_trucks(spark, src).explain("formatted")
+    schemas = re.findall(r"ReadSchema: (.*)", out.getvalue())
+    assert schemas, out.getvalue()
     for schema in schemas:
         for unused in ("truckId", "mileage", "headers", "record_key"):
             assert unused not in schema, schema
