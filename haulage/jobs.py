@@ -245,8 +245,8 @@ def location_decode(spark: SparkSession, landing_dir: str) -> DataFrame:
     """Typed truck positions from the JSON feed; rejects written with reasons."""
     (feed,) = _tables(spark, landing_dir, "position_feed")
     out = run_folder(spark, "location_decode")
-    split_write(positions.parsed_positions(feed), positions.POSITION_COLUMNS, out)
-    return spark.read.parquet(f"{out}/clean")
+    schema = ingest.write_split(positions.parsed_positions(feed), positions.POSITION_COLUMNS, out)
+    return ingest.read_outcome(spark, out, schema, ingest.CLEAN, positions.POSITION_COLUMNS)
 
 
 def location_encode(spark: SparkSession, landing_dir: str) -> DataFrame:
@@ -265,8 +265,8 @@ def avro_decode(spark: SparkSession, landing_dir: str) -> DataFrame:
     """Typed truck statuses decoded from framed binary values; rejects quarantined."""
     (framed,) = _tables(spark, landing_dir, "status_frames")
     out = run_folder(spark, "avro_decode")
-    split_write(frames.parsed_frames(framed), frames.STATUS_COLUMNS, out)
-    return spark.read.parquet(f"{out}/clean")
+    schema = ingest.write_split(frames.parsed_frames(framed), frames.STATUS_COLUMNS, out)
+    return ingest.read_outcome(spark, out, schema, ingest.CLEAN, frames.STATUS_COLUMNS)
 
 
 def avro_encode(spark: SparkSession, landing_dir: str) -> DataFrame:
@@ -351,11 +351,6 @@ def dispatch_end_to_end(spark: SparkSession, landing_dir: str) -> DataFrame:
     return result.table(spark, "totals")
 
 
-def split_write(parsed: DataFrame, columns: list[str], out: str) -> None:
-    """Write valid rows to ``out/clean`` and rejects to ``out/quarantine``."""
-    ingest.write_split(parsed, columns, f"{out}/clean", f"{out}/quarantine")
-
-
 # --- live (Structured Streaming) jobs -------------------------------------
 # Each runs its queries with an available-now trigger over what has landed,
 # under a fresh run folder, and returns what the sinks hold afterwards.
@@ -443,7 +438,7 @@ def avro_decode_stream(spark: SparkSession, landing_dir: str) -> DataFrame:
     configure(spark)
     f = chain.ChainFolders(run_folder(spark, "avro_decode_stream"))
     live.run_status_frames_decode(spark, _source(landing_dir, "status_frames"), f.table("statuses"), f.checkpoint("statuses"))
-    return merges.read_batches(spark, f.table("statuses") + "/clean", _STATUS_DDL).select(*frames.STATUS_COLUMNS)
+    return live.read_split(spark, f.table("statuses"), _STATUS_DDL, ingest.CLEAN, frames.STATUS_COLUMNS)
 
 
 def truck_status_ingest_stream(spark: SparkSession, landing_dir: str) -> DataFrame:
@@ -452,7 +447,7 @@ def truck_status_ingest_stream(spark: SparkSession, landing_dir: str) -> DataFra
     (dim,) = _tables(spark, landing_dir, "city_dim")
     f = chain.ChainFolders(run_folder(spark, "truck_status_ingest_stream"))
     live.run_truck_status_ingest(spark, _source(landing_dir, "truck_reports"), dim, f.table("statuses"), f.checkpoint("statuses"))
-    return merges.read_batches(spark, f.table("statuses") + "/clean", _CLEAN_STATUS_DDL).select(*ingest.CLEAN_STATUS_COLUMNS)
+    return live.read_split(spark, f.table("statuses"), _CLEAN_STATUS_DDL, ingest.CLEAN, ingest.CLEAN_STATUS_COLUMNS)
 
 
 def available_trucks_upsert(spark: SparkSession, landing_dir: str) -> DataFrame:

@@ -7,9 +7,9 @@ invalid ones go to a quarantine table with the first failing reason.
 
 from __future__ import annotations
 
-from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from haulage.functions.cities import canonical_key, dimension, strip_unicode_space
 from haulage.operators.validation import first_failure
@@ -20,6 +20,7 @@ CLEAN_STATUS_COLUMNS = [
 ]
 CLEAN_TASK_COLUMNS = ["partition", "offset", "ts", "taskId", "city", "country"]
 QUARANTINE_COLUMNS = ["partition", "offset", "reason"]
+OUTCOME, CLEAN, QUARANTINE = "outcome", "clean", "quarantine"
 
 #: Offsets of one topic partition per archive write task.  A hot city's day
 #: is spread over many tasks and files instead of landing in one.
@@ -114,36 +115,43 @@ def clean_tasks(task_records: DataFrame, city_dim: DataFrame) -> DataFrame:
     return v.where(F.col("reason").isNull()).select(*CLEAN_TASK_COLUMNS)
 
 
-def write_split(validated: DataFrame, clean_cols: list[str], clean_path: str, quarantine_path: str) -> None:
-    """Write valid rows to ``clean_path`` and rejects with reasons to ``quarantine_path``.
+def with_outcome(validated: DataFrame, clean_cols: list[str]) -> DataFrame:
+    """Rows to write: the clean columns, the reason, and ``outcome`` (clean or quarantine)."""
+    outcome = F.when(F.col("reason").isNull(), F.lit(CLEAN)).otherwise(F.lit(QUARANTINE))
+    return validated.select(*clean_cols, "reason", outcome.alias(OUTCOME))
 
-    The validated records are persisted for the two writes; lost blocks are
-    recomputed from lineage.
+
+def outcome_schema(validated: DataFrame, clean_cols: list[str]) -> StructType:
+    return with_outcome(validated, clean_cols).schema
+
+
+def write_split(validated: DataFrame, clean_cols: list[str], out_dir: str) -> StructType:
+    """Write valid and rejected records in one pass, as ``outcome=clean`` and ``outcome=quarantine``.
+
+    Each outcome folder is a table of its own; one job writes both, so the
+    input is scanned and validated once and nothing is cached.
+    Returns the schema to read the folders back with.
     """
-    validated = validated.persist(StorageLevel.MEMORY_AND_DISK)
-    try:
-        validated.where(F.col("reason").isNull()).select(*clean_cols).write.mode("overwrite").parquet(clean_path)
-        validated.where(F.col("reason").isNotNull()).select(*QUARANTINE_COLUMNS).write.mode(
-            "overwrite"
-        ).parquet(quarantine_path)
-    finally:
-        validated.unpersist()
+    rows = with_outcome(validated, clean_cols)
+    rows.write.mode("overwrite").partitionBy(OUTCOME).parquet(out_dir)
+    return rows.schema
+
+
+def read_outcome(spark: SparkSession, out_dir: str, schema: StructType, outcome: str, columns: list[str]) -> DataFrame:
+    """One outcome table (clean rows or quarantined rows) of a split write."""
+    return spark.read.schema(schema).parquet(out_dir).where(F.col(OUTCOME) == outcome).select(*columns)
 
 
 def truck_status_ingest(spark: SparkSession, truck_reports: DataFrame, city_dim: DataFrame, out_dir: str) -> DataFrame:
-    """Write ``clean`` and ``quarantine`` under ``out_dir``; return the clean table."""
-    write_split(
-        validated_status(truck_reports, city_dim), CLEAN_STATUS_COLUMNS, f"{out_dir}/clean", f"{out_dir}/quarantine"
-    )
-    return spark.read.parquet(f"{out_dir}/clean").select(*CLEAN_STATUS_COLUMNS)
+    """Write the clean and quarantine tables under ``out_dir``; return the clean table."""
+    schema = write_split(validated_status(truck_reports, city_dim), CLEAN_STATUS_COLUMNS, out_dir)
+    return read_outcome(spark, out_dir, schema, CLEAN, CLEAN_STATUS_COLUMNS)
 
 
 def task_ingest(spark: SparkSession, task_records: DataFrame, city_dim: DataFrame, out_dir: str) -> DataFrame:
-    """Write ``clean`` and ``quarantine`` under ``out_dir``; return the clean table."""
-    write_split(
-        validated_tasks(task_records, city_dim), CLEAN_TASK_COLUMNS, f"{out_dir}/clean", f"{out_dir}/quarantine"
-    )
-    return spark.read.parquet(f"{out_dir}/clean").select(*CLEAN_TASK_COLUMNS)
+    """Write the clean and quarantine tables under ``out_dir``; return the clean table."""
+    schema = write_split(validated_tasks(task_records, city_dim), CLEAN_TASK_COLUMNS, out_dir)
+    return read_outcome(spark, out_dir, schema, CLEAN, CLEAN_TASK_COLUMNS)
 
 
 def city_spelling_map(truck_reports: DataFrame, task_records: DataFrame, city_dim: DataFrame) -> DataFrame:

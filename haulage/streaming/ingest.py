@@ -21,26 +21,28 @@ def _run(stream: DataFrame, each, checkpoint: str) -> None:
     q.awaitTermination()
 
 
-def _split_batches(validated: DataFrame, clean_cols: list[str], clean_dir: str, quarantine_dir: str, batch_id: int) -> None:
-    validated = validated.persist(StorageLevel.MEMORY_AND_DISK)
-    try:
-        merges.write_batch(validated.where(F.col("reason").isNull()).select(*clean_cols), clean_dir, batch_id)
-        merges.write_batch(
-            validated.where(F.col("reason").isNotNull()).select(*ingest.QUARANTINE_COLUMNS), quarantine_dir, batch_id
-        )
-    finally:
-        validated.unpersist()
+def _split_batch(validated: DataFrame, clean_cols: list[str], out_dir: str, batch_id: int) -> None:
+    """Write a micro-batch's clean and quarantined records in one pass, by outcome."""
+    rows = ingest.with_outcome(validated, clean_cols)
+    merges.write_batch(rows, out_dir, batch_id, partition_by=[ingest.OUTCOME])
+
+
+def read_split(spark: SparkSession, out_dir: str, schema_ddl: str, outcome: str, columns: list[str]) -> DataFrame:
+    """One outcome (clean or quarantine) of all micro-batches written to ``out_dir``."""
+    rows = merges.read_batches(spark, out_dir, schema_ddl + ", reason string, outcome string")
+    if ingest.OUTCOME not in rows.columns:
+        return rows.select(*columns)
+    return rows.where(F.col(ingest.OUTCOME) == outcome).select(*columns)
 
 
 def run_truck_status_ingest(
     spark: SparkSession, source: str, city_dim: DataFrame, out_dir: str, checkpoint: str, max_files_per_trigger: int | None = None
 ) -> None:
-    """Validate each micro-batch; append new records to ``clean`` or ``quarantine``."""
-    clean, quarantine = f"{out_dir}/clean", f"{out_dir}/quarantine"
+    """Validate each micro-batch; append new records as ``outcome`` clean or quarantine."""
 
     def each(batch: DataFrame, batch_id: int) -> None:
-        fresh = merges.new_records(spark, batch, [clean, quarantine], batch_id)
-        _split_batches(ingest.validated_status(fresh, city_dim), ingest.CLEAN_STATUS_COLUMNS, clean, quarantine, batch_id)
+        fresh = merges.new_records(spark, batch, [out_dir], batch_id)
+        _split_batch(ingest.validated_status(fresh, city_dim), ingest.CLEAN_STATUS_COLUMNS, out_dir, batch_id)
 
     _run(read_stream(spark, source, TRUCK_REPORTS, max_files_per_trigger), each, checkpoint)
 
@@ -48,12 +50,11 @@ def run_truck_status_ingest(
 def run_status_frames_decode(
     spark: SparkSession, source: str, out_dir: str, checkpoint: str, max_files_per_trigger: int | None = None
 ) -> None:
-    """Decode each micro-batch of framed statuses; append to ``clean`` or ``quarantine``."""
-    clean, quarantine = f"{out_dir}/clean", f"{out_dir}/quarantine"
+    """Decode each micro-batch of framed statuses; append as ``outcome`` clean or quarantine."""
 
     def each(batch: DataFrame, batch_id: int) -> None:
-        fresh = merges.new_records(spark, batch, [clean, quarantine], batch_id)
-        _split_batches(frames.parsed_frames(fresh), frames.STATUS_COLUMNS, clean, quarantine, batch_id)
+        fresh = merges.new_records(spark, batch, [out_dir], batch_id)
+        _split_batch(frames.parsed_frames(fresh), frames.STATUS_COLUMNS, out_dir, batch_id)
 
     _run(read_stream(spark, source, STATUS_FRAMES, max_files_per_trigger), each, checkpoint)
 

@@ -46,8 +46,11 @@ def new_records(spark: SparkSession, batch: DataFrame, seen_dirs: list[str], bat
     return recs.join(in_range.select(*RECORD_ID), RECORD_ID, "left_anti")
 
 
-def write_batch(df: DataFrame, table_dir: str, batch_id: int) -> None:
-    df.write.mode("overwrite").parquet(f"{table_dir}/{BATCH}={batch_id}")
+def write_batch(df: DataFrame, table_dir: str, batch_id: int, partition_by: list[str] | None = None) -> None:
+    writer = df.write.mode("overwrite")
+    if partition_by:
+        writer = writer.partitionBy(*partition_by)
+    writer.parquet(f"{table_dir}/{BATCH}={batch_id}")
 
 
 def read_batches(spark: SparkSession, table_dir: str, schema_ddl: str) -> DataFrame:

@@ -163,7 +163,7 @@ def test_status_ingest_stream_writes_each_record_once(spark, scratch):
     df.write.parquet(f"{land}/a")
     df.limit(50).write.parquet(f"{land}/b")
     live.run_truck_status_ingest(spark, f"{land}/*", dim, f"{scratch}/out", f"{scratch}/ck", max_files_per_trigger=1)
-    got = spark.read.parquet(f"{scratch}/out/clean").drop("batch")
+    got = spark.read.parquet(f"{scratch}/out").where("outcome = 'clean'").drop("batch")
     assert got.count() == got.dropDuplicates(["partition", "offset"]).count() == jobs.truck_status_ingest(spark, src).count()
 
 
