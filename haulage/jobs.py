@@ -308,14 +308,15 @@ def possible_tasks_encode(spark: SparkSession, landing_dir: str, schema_id: int
 
 
 def available_trucks_from_frames(spark: SparkSession, landing_dir: str) -> DataFrame:
-    """Available trucks per city and window straight from framed binary statuses."""
+    """Available trucks per city and window straight from framed binary statuses.
+
+    Frames are decoded once: valid and quarantined records are written in
+    one pass, and the window counts read the decoded table back.
+    """
     (framed,) = _tables(spark, landing_dir, "status_frames")
     out = run_folder(spark, "available_trucks_from_frames")
-    parsed = frames.parsed_frames(framed)
-    parsed.where(F.col("reason").isNotNull()).select("partition", "offset", "reason").write.mode(
-        "overwrite"
-    ).parquet(f"{out}/quarantine")
-    statuses = parsed.where(F.col("reason").isNull() & F.col("available"))
+    schema = ingest.write_split(frames.parsed_frames(framed), frames.STATUS_COLUMNS, out)
+    statuses = ingest.read_outcome(spark, out, schema, ingest.CLEAN, frames.STATUS_COLUMNS).where(F.col("available"))
     return windows.supply_windows(statuses.select("partition", "offset", "ts", "city", "country")).select(
         "city", "window_start", "window_end", "fleetSize", "country", "ts"
     )
