@@ -37,6 +37,9 @@ def shortage_alerts(truck_stream: DataFrame, task_stream: DataFrame) -> DataFram
     )
 
 
-def run_shortage_alerts(spark: SparkSession, truck_source: str, task_source: str, out_dir: str, checkpoint: str) -> None:
+def run_shortage_alerts(
+    spark: SparkSession, truck_source: str, task_source: str, out_dir: str, checkpoint: str, partitions: int | None = None
+) -> None:
     alerts = shortage_alerts(read_stream(spark, truck_source, TRUCK_REPORTS), read_stream(spark, task_source, TASK_RECORDS))
-    sw.start_append(alerts, out_dir, checkpoint).awaitTermination()
+    n = partitions or sw.default_state_partitions(spark)
+    sw.start_append(alerts, out_dir, checkpoint, partitions=n).awaitTermination()

@@ -75,6 +75,17 @@ def demand_stream(task_stream: DataFrame) -> DataFrame:
     return out.select(*DEMAND_RESULT.fieldNames())
 
 
+def default_state_partitions(spark: SparkSession) -> int:
+    """State partitions for the record-level streaming aggregations.
+
+    Their state (records and counts of still-open windows) grows with the
+    ingest rate, which grows with the cluster, so it is spread over one
+    partition per core the cluster has when the query first starts.  The
+    count is then fixed in the checkpoint.
+    """
+    return max(int(spark.sparkContext.defaultParallelism), 1)
+
+
 @contextmanager
 def state_partitions(spark: SparkSession, n: int | None):
     """Start queries inside this block with ``n`` shuffle (and state) partitions.
@@ -112,13 +123,29 @@ def start_append(
         return writer.start(out_dir)
 
 
-def run_supply_windows(spark: SparkSession, source: str, out_dir: str, checkpoint: str, max_files_per_trigger: int | None = None) -> None:
+def run_supply_windows(
+    spark: SparkSession,
+    source: str,
+    out_dir: str,
+    checkpoint: str,
+    max_files_per_trigger: int | None = None,
+    partitions: int | None = None,
+) -> None:
     """Process everything landed in ``source`` so far, appending closed supply windows."""
-    q = start_append(supply_stream(read_stream(spark, source, TRUCK_REPORTS, max_files_per_trigger)), out_dir, checkpoint)
+    stream = supply_stream(read_stream(spark, source, TRUCK_REPORTS, max_files_per_trigger))
+    q = start_append(stream, out_dir, checkpoint, partitions=partitions or default_state_partitions(spark))
     q.awaitTermination()
 
 
-def run_demand_windows(spark: SparkSession, source: str, out_dir: str, checkpoint: str, max_files_per_trigger: int | None = None) -> None:
+def run_demand_windows(
+    spark: SparkSession,
+    source: str,
+    out_dir: str,
+    checkpoint: str,
+    max_files_per_trigger: int | None = None,
+    partitions: int | None = None,
+) -> None:
     """Process everything landed in ``source`` so far, appending closed demand windows."""
-    q = start_append(demand_stream(read_stream(spark, source, TASK_RECORDS, max_files_per_trigger)), out_dir, checkpoint)
+    stream = demand_stream(read_stream(spark, source, TASK_RECORDS, max_files_per_trigger))
+    q = start_append(stream, out_dir, checkpoint, partitions=partitions or default_state_partitions(spark))
     q.awaitTermination()
