@@ -23,6 +23,11 @@ def landing(name: str) -> str:
     return os.path.join(data_dir(), name)
 
 
+def landing_folders() -> list[str]:
+    """The smallest size plus, when present, the small copy with nulls, repeats and repeated keys."""
+    return [name for name in ("sf0.001", "odd") if name == "sf0.001" or os.path.isdir(landing(name))]
+
+
 @pytest.fixture(scope="session")
 def spark():
     builder = (

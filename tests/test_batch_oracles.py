@@ -6,7 +6,7 @@ import pytest
 
 from haulage import jobs
 from tests.compare import assert_same, oracle_sql
-from tests.conftest import landing
+from tests.conftest import landing, landing_folders
 
 BATCH_JOBS = [
     "filter_available",
@@ -30,7 +30,7 @@ BATCH_JOBS = [
 ]
 
 
-@pytest.mark.parametrize("folder", ["sf0.001", "odd"])
+@pytest.mark.parametrize("folder", landing_folders())
 @pytest.mark.parametrize("name", BATCH_JOBS)
 def test_job_matches_oracle(spark, name, folder):
     src = landing(folder)

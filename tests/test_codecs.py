@@ -13,7 +13,7 @@ from haulage import jobs
 from haulage.functions.avro_binary import decode_record, encode_record, zigzag_varint
 from haulage.schemas import POSITION_FEED, TRUCK_STATUS_FIELDS
 from haulage.sources import frames, positions, publish
-from tests.conftest import landing
+from tests.conftest import landing, landing_folders
 from tests.rows import at, trucks
 
 FRAMES = StructType(
@@ -83,7 +83,7 @@ def test_decode_quarantines_with_reasons(spark):
 
 
 def test_avro_roundtrip_equals_source_records(spark):
-    src = landing("odd")
+    src = landing(landing_folders()[-1])
     back = jobs.avro_roundtrip(spark, src)
     recs = frames.encodable_status(spark.read.parquet(f"{src}/truck_reports.parquet")).where("complete")
     cols = ["partition", "offset", "ts", "truckId", "mileage", "available", "city", "country"]
@@ -156,7 +156,7 @@ def test_position_text_round_trip(spark):
 
 
 def test_topic_roundtrip_is_stable(spark, scratch):
-    src = landing("odd")
+    src = landing(landing_folders()[-1])
     df = spark.read.parquet(f"{src}/truck_reports.parquet")
     once = publish.topic_roundtrip(spark, df, f"{scratch}/a")
     twice = publish.topic_roundtrip(spark, once, f"{scratch}/b")

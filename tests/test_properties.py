@@ -11,7 +11,7 @@ from haulage import jobs
 from haulage.operators import clock, joins, latest
 from haulage.plans import state
 from haulage.streaming import ingest as live
-from tests.conftest import landing
+from tests.conftest import landing, landing_folders
 from tests.rows import at, demand_results, supply_results, trucks
 
 
@@ -100,7 +100,7 @@ def test_lag_percentiles_rank_within_one_percent(spark):
 
 
 def test_truck_state_merge_is_order_free_and_idempotent(spark, scratch):
-    src = landing("odd")
+    src = landing(landing_folders()[-1])
     df = spark.read.parquet(f"{src}/truck_reports.parquet")
     a, b = df.where("partition < 2"), df.where("partition >= 2")
     state.merge_truck_state(spark, f"{scratch}/x", a)
