@@ -464,3 +464,9 @@ _STATUS_DDL = (
     "city string, country string"
 )
 _CLEAN_STATUS_DDL = _STATUS_DDL + ", sent_country string"
+
+
+def city_hourly_summary(spark: SparkSession, landing_dir: str) -> DataFrame:
+    """Hourly per-city supply, demand, pairs and servable tasks."""
+    trucks, tasks = _tables(spark, landing_dir, "truck_reports", "task_records")
+    return analysis.city_hourly_summary(trucks, tasks)

@@ -146,3 +146,31 @@ def required_fleet_distinct(task_records: DataFrame) -> DataFrame:
         "records",
         "ts",
     )
+
+
+def city_hourly_summary(truck_reports: DataFrame, task_records: DataFrame) -> DataFrame:
+    """Per city and UTC hour: supply and demand records and windows, pairs and servable tasks.
+
+    Windows count in the hour they start, pairs in the hour of their later
+    stamp.  Everything is rolled up from window results and pairs, so the
+    only shuffle over raw records is the one the window counts already do.
+    """
+    s = dispatch.available_trucks(truck_reports)
+    d = dispatch.aggregated_tasks(task_records)
+    p = joins.interval_join(s, d)
+    hour = F.date_trunc("hour", "t")
+    zero = F.lit(0).cast("bigint")
+    parts = [
+        s.select("city", F.col("window_start").alias("t"), F.col("fleetSize").alias("supply_records"),
+                 F.lit(1).cast("bigint").alias("supply_windows"), zero.alias("demand_records"),
+                 zero.alias("demand_windows"), zero.alias("pairs"), zero.alias("servable_tasks")),
+        d.select("city", F.col("window_start").alias("t"), zero.alias("supply_records"), zero.alias("supply_windows"),
+                 F.col("requiredFleet").alias("demand_records"), F.lit(1).cast("bigint").alias("demand_windows"),
+                 zero.alias("pairs"), zero.alias("servable_tasks")),
+        p.select("city", F.col("ts").alias("t"), zero.alias("supply_records"), zero.alias("supply_windows"),
+                 zero.alias("demand_records"), zero.alias("demand_windows"), F.lit(1).cast("bigint").alias("pairs"),
+                 F.col("possible").cast("bigint").alias("servable_tasks")),
+    ]
+    rows = parts[0].unionByName(parts[1]).unionByName(parts[2]).withColumn("hour_start", hour)
+    measures = ["supply_records", "supply_windows", "demand_records", "demand_windows", "pairs", "servable_tasks"]
+    return rows.groupBy("city", "hour_start").agg(*[F.sum(m).alias(m) for m in measures])

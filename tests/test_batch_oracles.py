@@ -27,6 +27,7 @@ BATCH_JOBS = [
     "availability_share",
     "distinct_available_trucks",
     "required_fleet_distinct",
+    "city_hourly_summary",
 ]
 
 
