@@ -9,6 +9,7 @@ copy landing in a later micro-batch is not written twice.
 
 from __future__ import annotations
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -18,11 +19,22 @@ from haulage.sources.topics import RECORD_ID, distinct_records, path_exists
 BATCH = "batch"
 
 
-def earlier_batches(spark: SparkSession, table_dir: str, batch_id: int) -> DataFrame | None:
-    """Rows written by batches before ``batch_id``, or None."""
+def _read(spark: SparkSession, table_dir: str) -> DataFrame | None:
+    """The batch-tagged table, or None while no batch has written a data file."""
     if not path_exists(spark, table_dir):
         return None
-    return spark.read.parquet(table_dir).where(F.col(BATCH) < batch_id)
+    try:
+        return spark.read.parquet(table_dir)
+    except AnalysisException as e:
+        if "UNABLE_TO_INFER_SCHEMA" in str(e):
+            return None
+        raise
+
+
+def earlier_batches(spark: SparkSession, table_dir: str, batch_id: int) -> DataFrame | None:
+    """Rows written by batches before ``batch_id``, or None."""
+    table = _read(spark, table_dir)
+    return None if table is None else table.where(F.col(BATCH) < batch_id)
 
 
 def new_records(spark: SparkSession, batch: DataFrame, seen_dirs: list[str], batch_id: int) -> DataFrame:
@@ -55,9 +67,8 @@ def write_batch(df: DataFrame, table_dir: str, batch_id: int, partition_by: list
 
 def read_batches(spark: SparkSession, table_dir: str, schema_ddl: str) -> DataFrame:
     """All batches of a batch-tagged table, without the batch column."""
-    if not path_exists(spark, table_dir):
-        return spark.createDataFrame([], schema_ddl)
-    return spark.read.parquet(table_dir).drop(BATCH)
+    table = _read(spark, table_dir)
+    return spark.createDataFrame([], schema_ddl) if table is None else table.drop(BATCH)
 
 
 def merge_state(spark: SparkSession, state_dir: str, batch: DataFrame, key, order, columns, batch_id: int) -> None:
