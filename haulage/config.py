@@ -9,13 +9,17 @@ import uuid
 from pyspark.sql import SparkSession
 
 #: Settings a job relies on.  Times are interpreted in UTC (dates, header
-#: text); adaptive execution re-plans joins and shuffle partition counts from
-#: measured sizes, and splits skewed join partitions.
+#: text).  Adaptive execution re-plans joins and shuffle partition counts from
+#: measured sizes and splits skewed join partitions.  Joins are broadcast only
+#: on sizes measured at run time (or after an explicit bounded check), never
+#: on estimates made before the data is read.
 SESSION_SETTINGS = {
     "spark.sql.session.timeZone": "UTC",
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.coalescePartitions.enabled": "true",
     "spark.sql.adaptive.skewJoin.enabled": "true",
+    "spark.sql.autoBroadcastJoinThreshold": "-1",
+    "spark.sql.adaptive.autoBroadcastJoinThreshold": "32MB",
 }
 
 
