@@ -12,7 +12,7 @@ from haulage.operators import clock, joins, latest
 from haulage.plans import state
 from haulage.streaming import ingest as live
 from tests.conftest import landing, landing_folders
-from tests.rows import at, demand_results, supply_results, trucks
+from tests.rows import at, demand_results, supply_results
 
 
 def _key(row) -> str:
