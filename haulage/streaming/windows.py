@@ -62,16 +62,27 @@ def _closed_counts(records: DataFrame, count_name: str, extra) -> DataFrame:
     return out.withColumn("window_start", F.col("w.start")).withColumn("window_end", F.col("w.end"))
 
 
+def tap(df: DataFrame, name: str) -> DataFrame:
+    """Count the rows passing this point per micro-batch.
+
+    The count appears under ``name`` in each batch's progress
+    (``query.lastProgress["observedMetrics"]``), a metric in place of a log
+    line per record.
+    """
+    return df.observe(name, F.count(F.lit(1)).alias("rows"))
+
+
 def supply_stream(truck_stream: DataFrame) -> DataFrame:
     """Closed supply windows of a truck status stream (append mode)."""
-    supply = windows.supply_records(truck_stream, dedup=False)
+    supply = tap(windows.supply_records(truck_stream, dedup=False), "supply_records")
     out = _closed_counts(supply, "fleetSize", [windows.last_arrival("country").alias("country")])
     return out.select(*SUPPLY_RESULT.fieldNames())
 
 
 def demand_stream(task_stream: DataFrame) -> DataFrame:
     """Closed demand windows of a task stream (append mode)."""
-    out = _closed_counts(windows.demand_records(task_stream, dedup=False), "requiredFleet", [])
+    demand = tap(windows.demand_records(task_stream, dedup=False), "demand_records")
+    out = _closed_counts(demand, "requiredFleet", [])
     return out.select(*DEMAND_RESULT.fieldNames())
 
 
@@ -130,11 +141,12 @@ def run_supply_windows(
     checkpoint: str,
     max_files_per_trigger: int | None = None,
     partitions: int | None = None,
-) -> None:
+) -> StreamingQuery:
     """Process everything landed in ``source`` so far, appending closed supply windows."""
     stream = supply_stream(read_stream(spark, source, TRUCK_REPORTS, max_files_per_trigger))
     q = start_append(stream, out_dir, checkpoint, partitions=partitions or default_state_partitions(spark))
     q.awaitTermination()
+    return q
 
 
 def run_demand_windows(
@@ -144,8 +156,9 @@ def run_demand_windows(
     checkpoint: str,
     max_files_per_trigger: int | None = None,
     partitions: int | None = None,
-) -> None:
+) -> StreamingQuery:
     """Process everything landed in ``source`` so far, appending closed demand windows."""
     stream = demand_stream(read_stream(spark, source, TASK_RECORDS, max_files_per_trigger))
     q = start_append(stream, out_dir, checkpoint, partitions=partitions or default_state_partitions(spark))
     q.awaitTermination()
+    return q

@@ -183,3 +183,11 @@ def test_restart_keeps_the_running_total(spark, scratch):
     chain.run_totals(spark, f"{pairs_land}/run*", folders.table("changelog"), folders.checkpoint("totals"))
     assert chain.latest_totals(spark, folders.table("changelog")).first().numberOfTasks == 7
     assert os.path.isdir(folders.checkpoint("totals"))
+
+
+def test_live_counter_reports_records_per_batch(spark, scratch):
+    land = f"{scratch}/land"
+    trucks(spark, _truck_rows()).write.parquet(f"{land}/a")
+    q = sw.run_supply_windows(spark, f"{land}/*", f"{scratch}/out", f"{scratch}/ck")
+    seen = [p.observedMetrics["supply_records"]["rows"] for p in q.recentProgress if p.numInputRows]
+    assert seen == [11]
