@@ -99,8 +99,17 @@ def latest_totals(spark: SparkSession, changelog_dir: str) -> DataFrame:
 
 
 def run_windows(spark: SparkSession, truck_source: str, task_source: str, folders: ChainFolders) -> None:
-    sw.run_supply_windows(spark, truck_source, folders.table("supply_windows"), folders.checkpoint("supply_windows"))
-    sw.run_demand_windows(spark, task_source, folders.table("demand_windows"), folders.checkpoint("demand_windows"))
+    """Run the supply and demand window counters side by side over what has landed."""
+    supply = sw.start_supply_windows(
+        spark, truck_source, folders.table("supply_windows"), folders.checkpoint("supply_windows")
+    )
+    demand = sw.start_demand_windows(
+        spark, task_source, folders.table("demand_windows"), folders.checkpoint("demand_windows")
+    )
+    try:
+        supply.awaitTermination()
+    finally:
+        demand.awaitTermination()
 
 
 def run_join_and_totals(spark: SparkSession, folders: ChainFolders, supply_dir: str | None = None, demand_dir: str | None = None) -> None:

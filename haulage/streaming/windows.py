@@ -134,6 +134,32 @@ def start_append(
         return writer.start(out_dir)
 
 
+def start_supply_windows(
+    spark: SparkSession,
+    source: str,
+    out_dir: str,
+    checkpoint: str,
+    max_files_per_trigger: int | None = None,
+    partitions: int | None = None,
+) -> StreamingQuery:
+    """Start appending closed supply windows of everything landed in ``source``."""
+    stream = supply_stream(read_stream(spark, source, TRUCK_REPORTS, max_files_per_trigger))
+    return start_append(stream, out_dir, checkpoint, partitions=partitions or default_state_partitions(spark))
+
+
+def start_demand_windows(
+    spark: SparkSession,
+    source: str,
+    out_dir: str,
+    checkpoint: str,
+    max_files_per_trigger: int | None = None,
+    partitions: int | None = None,
+) -> StreamingQuery:
+    """Start appending closed demand windows of everything landed in ``source``."""
+    stream = demand_stream(read_stream(spark, source, TASK_RECORDS, max_files_per_trigger))
+    return start_append(stream, out_dir, checkpoint, partitions=partitions or default_state_partitions(spark))
+
+
 def run_supply_windows(
     spark: SparkSession,
     source: str,
@@ -143,8 +169,7 @@ def run_supply_windows(
     partitions: int | None = None,
 ) -> StreamingQuery:
     """Process everything landed in ``source`` so far, appending closed supply windows."""
-    stream = supply_stream(read_stream(spark, source, TRUCK_REPORTS, max_files_per_trigger))
-    q = start_append(stream, out_dir, checkpoint, partitions=partitions or default_state_partitions(spark))
+    q = start_supply_windows(spark, source, out_dir, checkpoint, max_files_per_trigger, partitions)
     q.awaitTermination()
     return q
 
@@ -158,7 +183,6 @@ def run_demand_windows(
     partitions: int | None = None,
 ) -> StreamingQuery:
     """Process everything landed in ``source`` so far, appending closed demand windows."""
-    stream = demand_stream(read_stream(spark, source, TASK_RECORDS, max_files_per_trigger))
-    q = start_append(stream, out_dir, checkpoint, partitions=partitions or default_state_partitions(spark))
+    q = start_demand_windows(spark, source, out_dir, checkpoint, max_files_per_trigger, partitions)
     q.awaitTermination()
     return q
