@@ -11,6 +11,12 @@ a single task; instead offsets are cut into fixed blocks:
 3. inside a block, a window bounded by the block size finishes the clock.
 
 Every sort is bounded by the block size, however large a partition grows.
+
+Records may still hold copies (same group and order value): the carry-in
+and the final clock are maxima, which copies do not change, and the rows
+are deduplicated after being hashed by (group, block).  That one shuffle
+serves both the deduplication and the per-block window, and a block can
+never grow into a hot key.
 """
 
 from __future__ import annotations
@@ -31,11 +37,11 @@ def with_stream_time(
     time: str = "ts",
     block_offsets: int = BLOCK_OFFSETS,
 ) -> DataFrame:
-    """Add the clock at each record: max ``time`` over records of its group up to it.
+    """Records once each, with the clock at each: max ``time`` over its group up to it.
 
     ``inclusive`` counts the record itself; otherwise only strictly earlier
-    offsets count and the first record of a group gets null.
-    Records must be unique per (group, order).
+    offsets count and the first record of a group gets null.  Rows with
+    equal (group, order) must be whole-row copies; one of them is kept.
     """
     blocked = records.withColumn("_block", F.floor(F.col(order) / block_offsets))
     per_block = blocked.groupBy(group, "_block").agg(F.max(time).alias("_block_max"))
@@ -43,7 +49,8 @@ def with_stream_time(
     carry = per_block.select(group, "_block", F.max("_block_max").over(before).alias("_carry"))
     upto = -1 if not inclusive else Window.currentRow
     inside = Window.partitionBy(group, "_block").orderBy(order).rowsBetween(Window.unboundedPreceding, upto)
-    clocked = blocked.withColumn("_inside", F.max(time).over(inside))
+    unique = blocked.repartition(group, "_block").distinct()
+    clocked = unique.withColumn("_inside", F.max(time).over(inside))
     return (
         clocked.join(carry, [group, "_block"], "left")
         .withColumn(out, F.greatest("_inside", "_carry"))

@@ -24,7 +24,11 @@ def _closes_at(start: F.Column) -> F.Column:
 
 
 def marked(records: DataFrame) -> DataFrame:
-    """Records with window_start, stream_time and a ``late`` flag."""
+    """Records, once each, with window_start, stream_time and a ``late`` flag.
+
+    ``records`` may hold copies; the clock deduplicates them in the same
+    shuffle that orders each partition's offsets.
+    """
     clocked = clock.with_stream_time(records)
     start = windows.window_start(F.col("ts"))
     return clocked.withColumn("window_start", start).withColumn(
@@ -47,7 +51,7 @@ def _closed_windows(kept: DataFrame, records: DataFrame, count_name: str, extra)
 
 def available_trucks_replay(truck_reports: DataFrame) -> DataFrame:
     """Closed supply windows per (partition, city, window) after per-record late drops."""
-    supply = windows.supply_records(truck_reports)
+    supply = windows.supply_records(truck_reports, dedup=False)
     kept = marked(supply).where(~F.col("late"))
     out = _closed_windows(kept, supply, "fleetSize", [windows.last_arrival("country").alias("country")])
     return out.select("partition", "city", "window_start", "window_end", "fleetSize", "country", "ts")
@@ -55,7 +59,7 @@ def available_trucks_replay(truck_reports: DataFrame) -> DataFrame:
 
 def aggregated_tasks_replay(task_records: DataFrame) -> DataFrame:
     """Closed demand windows per (partition, city, window) after per-record late drops."""
-    demand = windows.demand_records(task_records)
+    demand = windows.demand_records(task_records, dedup=False)
     kept = marked(demand).where(~F.col("late"))
     out = _closed_windows(kept, demand, "requiredFleet", [])
     return out.select("partition", "city", "window_start", "window_end", "requiredFleet", "ts")
@@ -64,15 +68,17 @@ def aggregated_tasks_replay(task_records: DataFrame) -> DataFrame:
 def late_records(truck_reports: DataFrame, task_records: DataFrame) -> DataFrame:
     """Supply and demand records a live windowed counter drops as late."""
     cols = ["source", "partition", "offset", "ts", "city", "window_start", "stream_time"]
-    status = marked(windows.supply_records(truck_reports)).where("late").withColumn("source", F.lit("status"))
-    task = marked(windows.demand_records(task_records)).where("late").withColumn("source", F.lit("task"))
+    status = marked(windows.supply_records(truck_reports, dedup=False)).where("late")
+    task = marked(windows.demand_records(task_records, dedup=False)).where("late")
+    status = status.withColumn("source", F.lit("status"))
+    task = task.withColumn("source", F.lit("task"))
     return status.select(*cols).unionByName(task.select(*cols))
 
 
 def late_rate_by_city(truck_reports: DataFrame, task_records: DataFrame) -> DataFrame:
     """Per source and city: records, late records and the late fraction."""
-    status = marked(windows.supply_records(truck_reports)).withColumn("source", F.lit("status"))
-    task = marked(windows.demand_records(task_records)).withColumn("source", F.lit("task"))
+    status = marked(windows.supply_records(truck_reports, dedup=False)).withColumn("source", F.lit("status"))
+    task = marked(windows.demand_records(task_records, dedup=False)).withColumn("source", F.lit("task"))
     both = status.select("source", "city", "late").unionByName(task.select("source", "city", "late"))
     out = both.groupBy("source", "city").agg(
         F.count(F.lit(1)).alias("records"), F.sum(F.col("late").cast("bigint")).alias("late")

@@ -23,15 +23,14 @@ def _envelopes(tables: dict[str, DataFrame]) -> DataFrame:
 
 
 def _with_prior_max(records: DataFrame) -> DataFrame:
-    """Greatest ts of strictly earlier offsets of the same topic partition."""
+    """Records once each, with the greatest ts of strictly earlier offsets of their topic partition."""
     keyed = records.withColumn("_group", F.struct("topic", "partition"))
     return clock.with_stream_time(keyed, out="prior_max", inclusive=False, group="_group").drop("_group")
 
 
 def event_lag_percentiles(tables: dict[str, DataFrame]) -> DataFrame:
     """Per topic partition: records, exact max lag and approximate p50/p95/p99 lag in ms."""
-    recs = _envelopes(tables).dropDuplicates(["topic", "partition", "offset"])
-    lagged = _with_prior_max(recs).withColumn(
+    lagged = _with_prior_max(_envelopes(tables)).withColumn(
         "lag",
         F.greatest(F.lit(0), F.coalesce(F.unix_millis("prior_max") - F.unix_millis("ts"), F.lit(0))).cast("bigint"),
     )
@@ -54,8 +53,7 @@ def partition_lateness_summary(tables: dict[str, DataFrame]) -> DataFrame:
     """Per topic partition: rows, records, re-landed copies, offsets, gaps, ts range, disorder."""
     rows = _envelopes(tables)
     landed = rows.groupBy("topic", "partition").agg(F.count(F.lit(1)).alias("rows"))
-    recs = rows.dropDuplicates(["topic", "partition", "offset"])
-    flagged = _with_prior_max(recs).withColumn(
+    flagged = _with_prior_max(rows).withColumn(
         "out_of_order", F.coalesce(F.col("ts") < F.col("prior_max"), F.lit(False))
     )
     per = flagged.groupBy("topic", "partition").agg(
