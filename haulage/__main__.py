@@ -28,7 +28,7 @@ def main(argv: list[str] | None = None) -> int:
     parser = argparse.ArgumentParser(prog="haulage", description="Run a fleet-dispatch job over a landing folder.")
     parser.add_argument("job", nargs="?", help="job name, see --list")
     parser.add_argument("landing_dir", nargs="?", help="folder holding <topic>.parquet tables")
-    parser.add_argument("--output", help="write the result here as Parquet (overwrites)")
+    parser.add_argument("--output", help="write the result to this new folder as Parquet")
     parser.add_argument("--show", type=int, default=0, help="print this many result rows")
     parser.add_argument("--list", action="store_true", help="list the jobs and exit")
     args = parser.parse_args(argv)
@@ -46,7 +46,7 @@ def main(argv: list[str] | None = None) -> int:
     spark = SparkSession.builder.appName(f"haulage-{args.job}").getOrCreate()
     result = registry[args.job](spark, args.landing_dir)
     if args.output:
-        result.write.mode("overwrite").parquet(args.output)
+        result.write.parquet(args.output)
     if args.show or not args.output:
         result.show(args.show or 20, truncate=False)
     return 0

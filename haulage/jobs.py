@@ -280,7 +280,7 @@ def avro_encode(spark: SparkSession, landing_dir: str) -> DataFrame:
     (trucks,) = _tables(spark, landing_dir, "truck_reports")
     out = run_folder(spark, "avro_encode")
     encoded, rejects = frames.encode_status(trucks)
-    rejects.write.mode("overwrite").parquet(f"{out}/rejects")
+    rejects.write.parquet(f"{out}/rejects")
     return encoded
 
 

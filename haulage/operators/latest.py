@@ -13,7 +13,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from haulage.sources.topics import list_subfolders, path_exists
+from haulage.sources.topics import list_subfolders, path_exists, write_committed
 
 
 def latest(df: DataFrame, key: list[str], order: list[str], values: list[str], smallest: bool = False) -> DataFrame:
@@ -57,5 +57,5 @@ def merge_latest(
         rows = rows.unionByName(read_version(spark, table_dir, prior[-1]).select(*columns))
     values = [c for c in columns if c not in key]
     merged = latest(rows, key, order, values).select(*columns)
-    merged.write.mode("overwrite").parquet(f"{table_dir}/v={version}")
+    write_committed(merged, f"{table_dir}/v={version}")
     return version

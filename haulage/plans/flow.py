@@ -46,6 +46,8 @@ def _observed(df: DataFrame, name: str, obs: dict[str, Observation]) -> DataFram
 def run(spark: SparkSession, truck_reports: DataFrame, task_records: DataFrame, out_dir: str, stage_counts: bool = False) -> FlowResult:
     """Run the flow, writing ``supply_windows``, ``demand_windows``, ``pairs``, ``totals``.
 
+    ``out_dir`` must not hold these tables yet; nothing there is replaced.
+
     With ``stage_counts`` every record is deduplicated before the filters so
     the unfiltered record counts can be observed too; otherwise filters run
     first and the dedup shuffle carries only supply and demand records.
@@ -69,7 +71,7 @@ def run(spark: SparkSession, truck_reports: DataFrame, task_records: DataFrame,
     def write(df: DataFrame, name: str) -> DataFrame:
         if stage_counts:
             df = _observed(df, name, obs)
-        df.write.mode("overwrite").parquet(f"{out_dir}/{name}")
+        df.write.parquet(f"{out_dir}/{name}")
         return spark.read.parquet(f"{out_dir}/{name}")
 
     s = write(windows.supply_windows(supply), "supply_windows")

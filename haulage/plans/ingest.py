@@ -129,11 +129,12 @@ def write_split(validated: DataFrame, clean_cols: list[str], out_dir: str) -> St
     """Write valid and rejected records in one pass, as ``outcome=clean`` and ``outcome=quarantine``.
 
     Each outcome folder is a table of its own; one job writes both, so the
-    input is scanned and validated once and nothing is cached.
+    input is scanned and validated once and nothing is cached.  ``out_dir``
+    must be a new folder.
     Returns the schema to read the folders back with.
     """
     rows = with_outcome(validated, clean_cols)
-    rows.write.mode("overwrite").partitionBy(OUTCOME).parquet(out_dir)
+    rows.write.partitionBy(OUTCOME).parquet(out_dir)
     return rows.schema
 
 
@@ -177,9 +178,10 @@ def truck_history_archive(
 ) -> DataFrame:
     """Archive clean statuses partitioned by event date and city; return the archive.
 
-    Dynamic partition overwrite replaces only the (date, city) partitions a
-    run writes, so rewriting a day's input replaces that day and nothing
-    else, and writing the same input twice leaves the same archive.
+    Dynamic partition overwrite replaces only the archive's own (date, city)
+    partitions that a run writes again, so rewriting a day's input replaces
+    that day and nothing else, and writing the same input twice leaves the
+    same archive.
     """
     clean = clean_status(truck_reports, city_dim).withColumn("event_date", F.to_date("ts"))
     (

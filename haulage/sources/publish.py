@@ -41,9 +41,9 @@ def outgoing_status_records(truck_reports: DataFrame) -> DataFrame:
 
 
 def write_records(records: DataFrame, path: str | None = None, kafka_options: dict | None = None) -> None:
-    """Send records to a folder (Parquet, by partition) and/or a Kafka topic."""
+    """Send records to a new folder (Parquet, by partition) and/or a Kafka topic."""
     if path:
-        records.write.mode("overwrite").partitionBy("partition").parquet(path)
+        records.write.partitionBy("partition").parquet(path)
     if kafka_options:
         records.select("key", "value", "headers", "partition").write.format("kafka").options(
             **kafka_options
@@ -56,6 +56,6 @@ def read_records(spark: SparkSession, path: str, schema) -> DataFrame:
 
 def topic_roundtrip(spark: SparkSession, truck_reports: DataFrame, path: str) -> DataFrame:
     """Write truck records with envelope and headers to ``path``; read them back as declared."""
-    distinct_records(truck_reports).write.mode("overwrite").partitionBy("partition").parquet(path)
+    distinct_records(truck_reports).write.partitionBy("partition").parquet(path)
     back = read_table(spark, path, TRUCK_REPORTS)
     return back.select(*[f.name for f in TRUCK_REPORTS.fields])

@@ -117,3 +117,20 @@ def read_kafka(spark: SparkSession, options: dict[str, str], stream: bool = True
     reader = spark.readStream if stream else spark.read
     raw = reader.format("kafka").options(**options).option("includeHeaders", "true").load()
     return kafka_envelope(raw)
+
+
+def write_committed(df: DataFrame, path: str, partition_by: list[str] | None = None) -> None:
+    """Write one batch or version folder of a library-kept table, once.
+
+    Its rows are a deterministic function of the batch and of earlier
+    folders, so when a committed write (``_SUCCESS``) is already there — a
+    batch replayed after a failure — nothing is written again.  Otherwise
+    only an uncommitted attempt at this same folder can be present, and it is
+    replaced.
+    """
+    if path_exists(df.sparkSession, f"{path}/_SUCCESS"):
+        return
+    writer = df.write.mode("overwrite")
+    if partition_by:
+        writer = writer.partitionBy(*partition_by)
+    writer.parquet(path)

@@ -20,7 +20,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import LongType, StringType, StructField, StructType, TimestampType
 
 from haulage.operators import joins
-from haulage.sources.topics import path_exists, read_stream
+from haulage.sources.topics import path_exists, read_stream, write_committed
 from haulage.streaming import windows as sw
 
 #: State partitions of the join and totals queries.  Their inputs are window
@@ -67,9 +67,7 @@ def run_pairs(spark: SparkSession, supply_dir: str, demand_dir: str, out_dir: st
 
 def _append_changelog(out_dir: str):
     def write(batch: DataFrame, batch_id: int) -> None:
-        batch.withColumn("batch_id", F.lit(batch_id).cast("bigint")).write.mode("overwrite").parquet(
-            f"{out_dir}/batch={batch_id}"
-        )
+        write_committed(batch.withColumn("batch_id", F.lit(batch_id).cast("bigint")), f"{out_dir}/batch={batch_id}")
 
     return write
 

@@ -12,7 +12,7 @@ from haulage.operators import windows
 from haulage.plans import ingest, state
 from haulage.schemas import POSITION_FEED, STATUS_FRAMES, TASK_RECORDS, TRUCK_REPORTS
 from haulage.sources import frames, positions
-from haulage.sources.topics import read_stream
+from haulage.sources.topics import read_stream, write_committed
 from haulage.streaming import merges
 
 
@@ -183,7 +183,7 @@ def merge_supply_batch(spark: SparkSession, table_dir: str, batch: DataFrame, ba
         merges.write_batch(fresh.select("partition", "offset"), log, batch_id)
         prior = [v for v in versions.versions(spark, results) if v < batch_id]
         prev = versions.read_version(spark, results, prior[-1]) if prior else None
-        merge_supply(prev, supply_delta(fresh)).write.mode("overwrite").parquet(f"{results}/v={batch_id}")
+        write_committed(merge_supply(prev, supply_delta(fresh)), f"{results}/v={batch_id}")
     finally:
         fresh.unpersist()
 

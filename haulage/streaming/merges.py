@@ -14,7 +14,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from haulage.operators import latest
-from haulage.sources.topics import RECORD_ID, distinct_records, path_exists
+from haulage.sources.topics import RECORD_ID, distinct_records, path_exists, write_committed
 
 BATCH = "batch"
 
@@ -59,10 +59,7 @@ def new_records(spark: SparkSession, batch: DataFrame, seen_dirs: list[str], bat
 
 
 def write_batch(df: DataFrame, table_dir: str, batch_id: int, partition_by: list[str] | None = None) -> None:
-    writer = df.write.mode("overwrite")
-    if partition_by:
-        writer = writer.partitionBy(*partition_by)
-    writer.parquet(f"{table_dir}/{BATCH}={batch_id}")
+    write_committed(df, f"{table_dir}/{BATCH}={batch_id}", partition_by)
 
 
 def read_batches(spark: SparkSession, table_dir: str, schema_ddl: str) -> DataFrame:
