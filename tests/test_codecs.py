@@ -58,6 +58,7 @@ def _frame(body: bytes, schema_id: int = 1, magic: int = 0) -> bytes:
 
 
 def test_decode_quarantines_with_reasons(spark):
+    # made-up frames, deliberately corrupted one way each
     good = encode_record(["T1", 200.5, True, "", "Arvenia"], TRUCK_STATUS_FIELDS)
     rows = [
         (0, 0, at(0), None, _frame(good)),
@@ -164,6 +165,7 @@ def test_topic_roundtrip_is_stable(spark, scratch):
 
 
 def test_kafka_rows_decode_like_landed_frames(spark):
+    # a made-up record shaped like a row of Spark's Kafka source
     good = encode_record(["T9", 300.25, True, "VELMORA", "Estovia"], TRUCK_STATUS_FIELDS)
     kafka_rows = spark.createDataFrame(
         [(None, _frame(good), "trucks_status", 3, 41, at(5000), 0, [])],
