@@ -141,10 +141,16 @@ def start_supply_windows(
     checkpoint: str,
     max_files_per_trigger: int | None = None,
     partitions: int | None = None,
+    available_now: bool = True,
 ) -> StreamingQuery:
-    """Start appending closed supply windows of everything landed in ``source``."""
+    """Start appending closed supply windows of what lands in ``source``.
+
+    With ``available_now`` the query processes what has landed and stops;
+    otherwise it keeps running on a processing-time trigger.
+    """
     stream = supply_stream(read_stream(spark, source, TRUCK_REPORTS, max_files_per_trigger))
-    return start_append(stream, out_dir, checkpoint, partitions=partitions or default_state_partitions(spark))
+    n = partitions or default_state_partitions(spark)
+    return start_append(stream, out_dir, checkpoint, available_now=available_now, partitions=n)
 
 
 def start_demand_windows(
@@ -154,10 +160,12 @@ def start_demand_windows(
     checkpoint: str,
     max_files_per_trigger: int | None = None,
     partitions: int | None = None,
+    available_now: bool = True,
 ) -> StreamingQuery:
-    """Start appending closed demand windows of everything landed in ``source``."""
+    """Start appending closed demand windows of what lands in ``source`` (see the supply counter)."""
     stream = demand_stream(read_stream(spark, source, TASK_RECORDS, max_files_per_trigger))
-    return start_append(stream, out_dir, checkpoint, partitions=partitions or default_state_partitions(spark))
+    n = partitions or default_state_partitions(spark)
+    return start_append(stream, out_dir, checkpoint, available_now=available_now, partitions=n)
 
 
 def run_supply_windows(
