@@ -191,3 +191,18 @@ def test_live_counter_reports_records_per_batch(spark, scratch):
     q = sw.run_supply_windows(spark, f"{land}/*", f"{scratch}/out", f"{scratch}/ck")
     seen = [p.observedMetrics["supply_records"]["rows"] for p in q.recentProgress if p.numInputRows]
     assert seen == [11]
+
+
+def test_continuous_counter_emits_closed_windows(spark, scratch):
+    land = f"{scratch}/land"
+    rows = _truck_rows()
+    trucks(spark, rows[:9]).write.parquet(f"{land}/a")
+    q = sw.start_supply_windows(spark, f"{land}/*", f"{scratch}/out", f"{scratch}/ck", available_now=False)
+    try:
+        q.processAllAvailable()
+        trucks(spark, rows[9:12]).write.parquet(f"{land}/b")
+        q.processAllAvailable()
+    finally:
+        q.stop()
+    got = {(r.city, r.fleetSize) for r in spark.read.parquet(f"{scratch}/out").collect()}
+    assert got == {("BERLIN", 3), ("GDANSK", 2), ("KRAKOW", 1), ("WARSAW", 2)}
