@@ -471,3 +471,9 @@ _STATUS_DDL = (
 )
 _CLEAN_STATUS_DDL = _STATUS_DDL + ", sent_country string"
 
+
+
+def late_lag_by_city_window(spark: SparkSession, landing_dir: str) -> DataFrame:
+    """Late records per source, city and window, with how far past the close they came."""
+    trucks, tasks = _tables(spark, landing_dir, "truck_reports", "task_records")
+    return replay.late_lag_by_city_window(trucks, tasks)

@@ -101,3 +101,24 @@ def dispatch_end_to_end_replay(truck_reports: DataFrame, task_records: DataFrame
         F.sum("requiredFleet").alias("requiredFleet"), F.max("ts").alias("ts")
     )
     return totals(joins.interval_join(s, d))
+
+
+def late_lag_by_city_window(truck_reports: DataFrame, task_records: DataFrame) -> DataFrame:
+    """Per source, city and window: late records and how far past the window's close they came.
+
+    A record's lag is its stream time minus the moment its window closed
+    (window end plus grace), in milliseconds; the spread per city shows how
+    much grace each city would need to keep its late records.
+    """
+    late = late_records(truck_reports, task_records)
+    closes = F.unix_millis("window_start") + windows.WINDOW_MS + windows.GRACE_MS
+    lag = (F.unix_millis("stream_time") - closes).alias("lag")
+    return (
+        late.select("source", "city", "window_start", lag)
+        .groupBy("source", "city", "window_start")
+        .agg(
+            F.count(F.lit(1)).alias("late_records"),
+            F.max("lag").alias("max_lag_ms"),
+            F.avg("lag").alias("avg_lag_ms"),
+        )
+    )
