@@ -477,3 +477,9 @@ def late_lag_by_city_window(spark: SparkSession, landing_dir: str) -> DataFrame:
     """Late records per source, city and window, with how far past the close they came."""
     trucks, tasks = _tables(spark, landing_dir, "truck_reports", "task_records")
     return replay.late_lag_by_city_window(trucks, tasks)
+
+
+def fleet_utilisation_by_country(spark: SparkSession, landing_dir: str) -> DataFrame:
+    """Share of available truck reports per country and hour whose window met demand."""
+    trucks, tasks, dim = _tables(spark, landing_dir, "truck_reports", "task_records", "city_dim")
+    return analysis.fleet_utilisation_by_country(trucks, tasks, dim)

@@ -125,6 +125,15 @@ def unmatched(rows: DataFrame, other: DataFrame, tolerance_ms: int = TOLERANCE_M
     A bucketed left-anti join: ``other`` is offered to its bucket and both
     neighbours, so each probe looks at a bounded number of candidates.
     """
+    return _bucketed_probe(rows, other, tolerance_ms, key, "left_anti")
+
+
+def matched(rows: DataFrame, other: DataFrame, tolerance_ms: int = TOLERANCE_MS, key: str = "city") -> DataFrame:
+    """Rows of ``rows`` with at least one row of ``other`` of the same key within the tolerance."""
+    return _bucketed_probe(rows, other, tolerance_ms, key, "left_semi")
+
+
+def _bucketed_probe(rows: DataFrame, other: DataFrame, tolerance_ms: int, key: str, how: str) -> DataFrame:
     width = max(int(tolerance_ms), 1)
     r = rows.withColumn("_bucket", F.floor(F.unix_millis("ts") / width))
     ob = F.floor(F.unix_millis("ts") / width)
@@ -138,4 +147,4 @@ def unmatched(rows: DataFrame, other: DataFrame, tolerance_ms: int = TOLERANCE_M
         & (F.col("_bucket") == F.col("_obucket"))
         & (F.abs(F.unix_millis("ts") - F.unix_millis("_ots")) <= tolerance_ms)
     )
-    return r.join(o, cond, "left_anti").drop("_bucket")
+    return r.join(o, cond, how).drop("_bucket")

@@ -174,3 +174,22 @@ def city_hourly_summary(truck_reports: DataFrame, task_records: DataFrame) -> Da
     rows = parts[0].unionByName(parts[1]).unionByName(parts[2]).withColumn("hour_start", hour)
     measures = ["supply_records", "supply_windows", "demand_records", "demand_windows", "pairs", "servable_tasks"]
     return rows.groupBy("city", "hour_start").agg(*[F.sum(m).alias(m) for m in measures])
+
+
+def fleet_utilisation_by_country(truck_reports: DataFrame, task_records: DataFrame, city_dim: DataFrame) -> DataFrame:
+    """Per dimension country and UTC hour: available reports, those in supply windows that met demand, and the share.
+
+    A supply window result counts as used when a demand result of the same
+    city lies within five seconds of it (the pairing rule of the flow).
+    Only cities equal to a dimension city count; the hour is that of the
+    window start.
+    """
+    s = dispatch.available_trucks(truck_reports).select("city", "window_start", "fleetSize", "ts")
+    d = dispatch.aggregated_tasks(task_records).select("city", "window_start", "ts")
+    used = joins.matched(s, d).select("city", "window_start", F.lit(True).alias("used"))
+    flagged = s.join(used, ["city", "window_start"], "left").join(dimension(city_dim), "city")
+    per_hour = flagged.groupBy("country", F.date_trunc("hour", "window_start").alias("hour_start")).agg(
+        F.sum("fleetSize").alias("supply_records"),
+        F.sum(F.when(F.col("used"), F.col("fleetSize")).otherwise(0)).cast("bigint").alias("used_records"),
+    )
+    return per_hour.withColumn("used_share", F.col("used_records") / F.col("supply_records"))

@@ -28,6 +28,7 @@ BATCH_JOBS = [
     "distinct_available_trucks",
     "required_fleet_distinct",
     "city_hourly_summary",
+    "fleet_utilisation_by_country",
 ]
 
 
