@@ -296,9 +296,9 @@ def publish_records(spark: SparkSession, landing_dir: str) -> DataFrame:
     """Truck statuses as outgoing records with a Timestamp header, written to a folder."""
     (trucks,) = _tables(spark, landing_dir, "truck_reports")
     out = run_folder(spark, "publish_records")
-    publish.write_records(publish.outgoing_status_records(trucks), out)
-    back = spark.read.parquet(out)
-    return back.select("partition", "offset", "key", "value", "headers")
+    records = publish.outgoing_status_records(trucks)
+    publish.write_records(records, out)
+    return spark.read.schema(records.schema).parquet(out).select("partition", "offset", "key", "value", "headers")
 
 
 def topic_roundtrip(spark: SparkSession, landing_dir: str) -> DataFrame:

@@ -80,10 +80,23 @@ def run(spark: SparkSession, truck_reports: DataFrame, task_records: DataFrame,
     write(changelog.totals(p), "totals")
     result = FlowResult(out_dir)
     if stage_counts:
-        result.stage_rows = {name: int(obs[name].get["rows"]) for name in STAGES}
+        result.stage_rows = {name: _observed_rows(obs[name]) for name in STAGES}
     return result
 
 
+def _observed_rows(observation: Observation) -> int:
+    """The row count an observation collected.
+
+    Adaptive execution drops a plan branch whose input turned out empty, so
+    its observation never runs and has no row: that stage saw no rows.
+    """
+    try:
+        metrics = observation.get
+    except Exception:
+        return 0
+    return int(metrics.get("rows", 0) or 0)
+
+
 def stage_counts_frame(spark: SparkSession, result: FlowResult) -> DataFrame:
     """Observed stage counts as rows (stage, rows)."""
     rows = [(name, result.stage_rows[name]) for name in STAGES]

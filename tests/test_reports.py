@@ -107,3 +107,18 @@ def test_replayed_flow_equals_brute_force_join(spark):
             if city == city2 and abs(ts - ts2) <= 5.0 + 1e-9:
                 want[city] = want.get(city, 0) + min(n, m)
     assert got == want
+
+
+def test_empty_landing_folder(spark, scratch):
+    from haulage import jobs
+    from haulage.schemas import TOPIC_SCHEMAS
+
+    land = f"{scratch}/landing"
+    src = landing("sf0.001")
+    for name in TOPIC_SCHEMAS:
+        df = spark.read.parquet(f"{src}/{name}.parquet")
+        (df if name == "city_dim" else df.limit(0)).coalesce(1).write.parquet(f"{land}/{name}.parquet")
+    counts = {r.stage: r.rows for r in jobs.stage_counts(spark, land).collect()}
+    assert set(counts.values()) == {0} and len(counts) == 8
+    assert jobs.publish_records(spark, land).count() == 0
+    assert jobs.possible_tasks(spark, land).count() == 0
