@@ -209,3 +209,21 @@ def test_scans_read_only_needed_columns(spark):
     for schema in schemas:
         for unused in ("truckId", "mileage", "headers", "record_key"):
             assert unused not in schema, schema
+
+
+def test_archive_rewrite_replaces_only_that_date(spark, scratch):
+    from haulage.plans import ingest
+    from haulage.schemas import CITY_DIM
+    from tests.rows import trucks
+
+    dim = spark.createDataFrame([(0, "VELMORA", "Estovia")], CITY_DIM)
+    day = 86_400_000
+    # made-up reports on two days: (partition, offset, ms, city, available, country, truckId, mileage)
+    first = trucks(spark, [(0, 1, day + 1000, "VELMORA", True, "Estovia", "T1", 200.0),
+                           (0, 2, 2 * day + 1000, "VELMORA", True, "Estovia", "T2", 200.0)])
+    archive = f"{scratch}/archive"
+    ingest.truck_history_archive(spark, first, dim, archive)
+    second = trucks(spark, [(0, 3, 2 * day + 5000, "velmora", False, "Estovia", "T3", 300.0)])
+    got = ingest.truck_history_archive(spark, second, dim, archive)
+    rows = sorted((str(r.event_date), r.offset) for r in got.collect())
+    assert rows == [("1970-01-02", 1), ("1970-01-03", 3)]
