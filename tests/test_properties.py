@@ -227,3 +227,19 @@ def test_archive_rewrite_replaces_only_that_date(spark, scratch):
     got = ingest.truck_history_archive(spark, second, dim, archive)
     rows = sorted((str(r.event_date), r.offset) for r in got.collect())
     assert rows == [("1970-01-02", 1), ("1970-01-03", 3)]
+
+
+def test_replay_clock_shuffles_raw_records_once(spark):
+    import re
+
+    from haulage.operators import windows
+
+    src = landing("sf0.001")
+    records = windows.supply_records(spark.read.parquet(f"{src}/truck_reports.parquet"), dedup=False)
+    clocked = clock.with_stream_time(records)
+    clocked.collect()
+    plan = clocked._jdf.queryExecution().executedPlan().toString()
+    keys = re.findall(r"hashpartitioning\(([^)]*)\)", plan)
+    assert keys, plan
+    # deduplication rides on the (partition, block) shuffle: nothing is hashed on the record columns
+    assert not any("offset" in k or "city" in k for k in keys), keys
