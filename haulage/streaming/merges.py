@@ -2,9 +2,10 @@
 
 Each micro-batch writes only its own folder ``batch=<id>`` (or state version
 ``v=<id>``), computed from the batch and from what batches before it wrote.
-A batch replayed after a failure therefore rewrites the same folder with the
-same rows.  Record ids already written by earlier batches are skipped, so a
-copy landing in a later micro-batch is not written twice.
+A batch replayed after a failure therefore finds its folder already
+committed and leaves it, or writes the same rows there.  Record ids already
+written by earlier batches are skipped, so a copy landing in a later
+micro-batch is not written twice.
 """
 
 from __future__ import annotations
