@@ -4,9 +4,9 @@ The state table is a folder of versions ``v=<n>``; a merge reads the newest
 version below ``n``, folds the batch in with the same ordering rule and
 writes version ``n`` once.  Replaying batch ``n`` finds version ``n``
 committed (or writes it from the same inputs), so a replay after a failure
-changes nothing, and because the
-fold keeps the greatest order per key, an older record never replaces a
-newer one and merging a record twice is a no-op.
+changes nothing; and because the fold keeps the greatest order per key, an
+older record never replaces a newer one and merging a record twice is a
+no-op.
 """
 
 from __future__ import annotations
