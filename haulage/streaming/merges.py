@@ -10,6 +10,8 @@ micro-batch is not written twice.
 
 from __future__ import annotations
 
+from functools import reduce
+
 from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -38,11 +40,18 @@ def earlier_batches(spark: SparkSession, table_dir: str, batch_id: int) -> DataF
     return None if table is None else table.where(F.col(BATCH) < batch_id)
 
 
+#: Topic partitions up to which a batch's offset ranges become a scan filter.
+MAX_RANGE_FILTER_PARTITIONS = 1_000
+
+
 def new_records(spark: SparkSession, batch: DataFrame, seen_dirs: list[str], batch_id: int) -> DataFrame:
     """Records of ``batch`` (one per id) that no earlier batch wrote to ``seen_dirs``.
 
-    Earlier output is read only within the offset range each topic partition
-    spans in this batch, so a batch probes a slice of history, not all of it.
+    Earlier output is probed only within the offset range each topic
+    partition spans in this batch.  The ranges are one row per topic
+    partition; up to ``MAX_RANGE_FILTER_PARTITIONS`` of them become a filter
+    pushed to the Parquet scan, whose offset statistics let it skip row
+    groups of other offsets, and beyond that they are joined.
     """
     recs = distinct_records(batch)
     ranges = recs.groupBy("partition").agg(F.min("offset").alias("_lo"), F.max("offset").alias("_hi"))
@@ -55,7 +64,18 @@ def new_records(spark: SparkSession, batch: DataFrame, seen_dirs: list[str], bat
         seen = ids if seen is None else seen.unionByName(ids)
     if seen is None:
         return recs
-    in_range = seen.join(ranges, "partition").where(F.col("offset").between(F.col("_lo"), F.col("_hi")))
+    bounds = ranges.limit(MAX_RANGE_FILTER_PARTITIONS + 1).collect()
+    if len(bounds) <= MAX_RANGE_FILTER_PARTITIONS:
+        if not bounds:
+            return recs
+        in_range = seen.where(
+            reduce(
+                lambda a, b: a | b,
+                [(F.col("partition") == r["partition"]) & F.col("offset").between(r["_lo"], r["_hi"]) for r in bounds],
+            )
+        )
+    else:
+        in_range = seen.join(ranges, "partition").where(F.col("offset").between(F.col("_lo"), F.col("_hi")))
     return recs.join(in_range.select(*RECORD_ID), RECORD_ID, "left_anti")
 
 
