@@ -206,3 +206,11 @@ def test_continuous_counter_emits_closed_windows(spark, scratch):
         q.stop()
     got = {(r.city, r.fleetSize) for r in spark.read.parquet(f"{scratch}/out").collect()}
     assert got == {("BERLIN", 3), ("GDANSK", 2), ("KRAKOW", 1), ("WARSAW", 2)}
+
+
+def test_late_lag_of_the_dropped_row(spark):
+    got = replay.late_lag_by_city_window(trucks(spark, _truck_rows()), tasks(spark, _task_rows())).collect()
+    assert sorted((r.source, r.city, r.late_records, r.max_lag_ms, r.avg_lag_ms) for r in got) == [
+        ("status", "BERLIN", 1, 0, 0.0),
+        ("task", "BERLIN", 1, 0, 0.0),
+    ]
