@@ -124,12 +124,17 @@ def start_append(
     available_now: bool = True,
     name: str | None = None,
     partitions: int | None = None,
+    interval: str = "10 seconds",
 ) -> StreamingQuery:
-    """Append a streaming result to a Parquet folder with its own checkpoint."""
+    """Append a streaming result to a Parquet folder with its own checkpoint.
+
+    With ``available_now`` the query processes what has landed and stops;
+    otherwise it runs a micro-batch every ``interval``.
+    """
     writer = df.writeStream.format("parquet").outputMode("append").option("checkpointLocation", checkpoint)
     if name:
         writer = writer.queryName(name)
-    writer = writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime="10 seconds")
+    writer = writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime=interval)
     with state_partitions(df.sparkSession, partitions):
         return writer.start(out_dir)
 
@@ -142,6 +147,7 @@ def start_supply_windows(
     max_files_per_trigger: int | None = None,
     partitions: int | None = None,
     available_now: bool = True,
+    interval: str = "10 seconds",
 ) -> StreamingQuery:
     """Start appending closed supply windows of what lands in ``source``.
 
@@ -150,7 +156,7 @@ def start_supply_windows(
     """
     stream = supply_stream(read_stream(spark, source, TRUCK_REPORTS, max_files_per_trigger))
     n = partitions or default_state_partitions(spark)
-    return start_append(stream, out_dir, checkpoint, available_now=available_now, partitions=n)
+    return start_append(stream, out_dir, checkpoint, available_now=available_now, partitions=n, interval=interval)
 
 
 def start_demand_windows(
@@ -161,11 +167,12 @@ def start_demand_windows(
     max_files_per_trigger: int | None = None,
     partitions: int | None = None,
     available_now: bool = True,
+    interval: str = "10 seconds",
 ) -> StreamingQuery:
     """Start appending closed demand windows of what lands in ``source`` (see the supply counter)."""
     stream = demand_stream(read_stream(spark, source, TASK_RECORDS, max_files_per_trigger))
     n = partitions or default_state_partitions(spark)
-    return start_append(stream, out_dir, checkpoint, available_now=available_now, partitions=n)
+    return start_append(stream, out_dir, checkpoint, available_now=available_now, partitions=n, interval=interval)
 
 
 def run_supply_windows(

@@ -197,7 +197,9 @@ def test_continuous_counter_emits_closed_windows(spark, scratch):
     land = f"{scratch}/land"
     rows = _truck_rows()
     trucks(spark, rows[:9]).write.parquet(f"{land}/a")
-    q = sw.start_supply_windows(spark, f"{land}/*", f"{scratch}/out", f"{scratch}/ck", available_now=False)
+    q = sw.start_supply_windows(
+        spark, f"{land}/*", f"{scratch}/out", f"{scratch}/ck", available_now=False, interval="1 second"
+    )
     try:
         q.processAllAvailable()
         trucks(spark, rows[9:12]).write.parquet(f"{land}/b")
