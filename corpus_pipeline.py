@@ -9,7 +9,7 @@ import os
 
 from pyspark.sql import DataFrame, SparkSession
 
-from haulage.llm import exact_duplicates, packing, quality_rules
+from haulage.llm import exact_duplicates, ngram_join, packing, quality_rules, repeated_passages
 from haulage.llm.tables import documents, saved
 
 
@@ -23,6 +23,16 @@ def one_of_each_text(spark: SparkSession, docs: DataFrame, folder: str) -> DataF
     return exact_duplicates.keep_first(docs)
 
 
+def one_of_near_copies(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
+    """Keep one document of each component of near duplicates."""
+    return ngram_join.keep_one(docs)
+
+
+def without_repeated_passages(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
+    """Cut passages out of texts that occur more than once."""
+    return repeated_passages.remove_repeats(docs)
+
+
 def packed(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """Token pieces in training sequences."""
     return packing.pack(docs, os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json"))
@@ -31,6 +41,8 @@ def packed(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
 STAGES = [
     ("quality rules", good_quality),
     ("exact duplicates", one_of_each_text),
+    ("n-gram Jaccard join", one_of_near_copies),
+    ("suffix-array dedup", without_repeated_passages),
     ("packing", packed),
 ]
 
