@@ -43,7 +43,7 @@ REACH = LENGTH - GRAM
 MEMORY_ROWS = 100_000
 
 KEY = [("key", pa.int64()), ("text_hash", pa.int64())]
-ANCHORS = pa.schema([*KEY, ("gram", pa.int64()), ("context", pa.int64()), ("at", pa.int32()), ("low", pa.int16()), ("high", pa.int16())])
+ANCHORS = pa.schema([*KEY, ("gram", pa.int64()), ("context", pa.int64()), ("at", pa.int32()), ("low", pa.int16()), ("high", pa.int16()), ("copied", pa.bool_()), ("copy", pa.int16())])
 SUFFIXES = pa.schema([*KEY, ("gram", pa.int64()), ("at", pa.int32()), ("low", pa.int16()), ("high", pa.int16()), ("right", pa.binary()), ("left", pa.binary())])
 SPANS = pa.schema([*KEY, ("start", pa.int32()), ("end", pa.int32())])
 RESULT = pa.schema([("doc_id", pa.int64()), ("n_bytes", pa.int64()), ("n_removed", pa.int64()), ("n_spans", pa.int64()), ("kept", pa.binary())])
@@ -80,11 +80,20 @@ def anchors(offsets: np.ndarray, data: np.ndarray) -> tuple[np.ndarray, ...]:
 
 
 def _anchor_rows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Anchors of whole texts.
+
+    Those that agree whole with another of the same batch need no comparing:
+    ``copied`` says so, and ``copy`` numbers all but the first of them, so that
+    a passage found everywhere is not sent to one task.
+    """
     for batch in batches:
-        for row, end, offsets, data in blocks(batch["text"]):
+        for row, end, offsets, data in blocks(batch["text"], 8_000_000):
             text, *columns = anchors(offsets, data)
             own = pa.array(text)
-            yield record_batch(ANCHORS, *(batch[c][row:end].take(own) for c in ("key", "text_hash")), *columns)
+            _, first, group, sizes = np.unique(columns[1], return_index=True, return_inverse=True, return_counts=True)
+            copy = 1 + np.arange(len(text)) % 10_000
+            copy[first] = 0
+            yield record_batch(ANCHORS, *(batch[c][row:end].take(own) for c in ("key", "text_hash")), *columns, sizes[group] > 1, copy)
 
 
 def _suffixes(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -300,11 +309,13 @@ def with_spans(docs: DataFrame) -> DataFrame:
     keyed = docs.withColumn("text", F.coalesce("text", F.lit(""))).withColumn("key", F.coalesce(F.col("doc_id").cast("long"), F.lit(0)))
     keyed = keyed.withColumn("text_hash", F.xxhash64("doc_id", "text"))
     found = map_arrow(keyed.select("key", "text_hash", "text"), _anchor_rows, ANCHORS)
-    group = Window.partitionBy("gram")
-    order = group.orderBy("context")
+    order = Window.partitionBy("gram", "copy").orderBy("context")
     before, after = (F.coalesce(f("context").over(order) == F.col("context"), F.lit(False)) for f in (F.lag, F.lead))
-    found = found.select("*", before.alias("copy"), (before | after).alias("whole"), F.lag("gram").over(order).isNotNull().alias("second"), F.lead("gram").over(order).isNotNull().alias("followed"))
-    found = saved(found.where("second or followed").drop("second", "followed"), "shared-anchors")
+    found = found.select(
+        "key", "text_hash", "gram", "context", "at", "low", "high",
+        (F.col("copied") | before | after).alias("whole"), ((F.col("copy") > 0) | before).alias("copy"),
+        (F.lag("gram").over(order).isNotNull() | F.lead("gram").over(order).isNotNull()).alias("shared"))
+    found = saved(found.where("whole or shared").drop("shared"), "shared-anchors")
     whole = found.where("whole").select(
         "key", "text_hash", (F.col("at") - F.col("high")).alias("start"), (F.col("at") - F.col("low") + LENGTH).cast("int").alias("end"))
     # Groups of which all members agree are done.
