@@ -39,8 +39,8 @@ WORDS = 5
 SIMILAR, OF = 4, 5
 #: Slots that count how often shingles occur; the table of counts has this size for any input.
 SLOT_BITS = 18
-#: Leaders that a group is compared with before what is left is compared directly.
-LEADER_ROUNDS = 4
+#: Rounds in which groups are compared with a leader, before what is left is compared directly.
+LEADER_ROUNDS = 1
 
 COUNTS = pa.schema([("slot", pa.int64()), ("n", pa.int64())])
 PROFILES = pa.schema([("doc_id", pa.int64()), ("set_id", pa.int64()), ("n", pa.int32()), ("prefix", pa.list_(pa.int64()))])
@@ -154,37 +154,36 @@ def similar_classes(docs: DataFrame, known: DataFrame) -> DataFrame:
     shared = saved(shared.where("shared").drop("shared"), "shared-shingles")
     links = labels = None
     for turn in range(LEADER_ROUNDS + 1):
-        open_, crossing = _open_groups(shared, labels)
-        direct = turn == LEADER_ROUNDS or crossing <= 2 * shared.count()
-        pairs = saved(_all_pairs(open_) if direct else _leader_pairs(open_, turn), "candidate-pairs")
+        rows = _open_groups(shared, labels)
+        pairs = saved(_leader_pairs(rows) if turn < LEADER_ROUNDS else _all_pairs(rows), "candidate-pairs")
         if not pairs.isEmpty():
             new = verified(pairs, docs, owners)
             links = new if links is None else links.union(new)
             labels = connected_components(links)
-        if direct:
-            break
     return labels if labels is not None else docs.sparkSession.createDataFrame([], "node long, component long")
 
 
-def _open_groups(shared: DataFrame, labels: DataFrame | None) -> tuple[DataFrame, int]:
-    """The shingles whose sets are not all in one component yet, and how many pairs lie between components there."""
-    rows = shared.withColumn("component", F.col("set_id"))
-    if labels is not None:
-        rows = shared.join(labels.withColumnRenamed("node", "set_id"), "set_id", "left").withColumn("component", F.coalesce("component", "set_id"))
-        rows = saved(rows, "labelled-shingles")
-    sizes = rows.groupBy("shingle", "component").agg(F.count("*").cast("double").alias("n"))
-    sizes = sizes.groupBy("shingle").agg(F.count("*").alias("components"), ((F.sum("n") ** 2 - F.sum(F.col("n") ** 2)) / 2).alias("crossing"))
-    sizes = saved(sizes.where("components > 1"), "open-shingles")
-    return rows.join(sizes.select("shingle"), "shingle", "left_semi"), sizes.agg(F.sum("crossing")).first()[0] or 0
+def _open_groups(shared: DataFrame, labels: DataFrame | None) -> DataFrame:
+    """The sets at each shingle with their components, where there is more than one."""
+    if labels is None:
+        return shared.withColumn("component", F.col("set_id"))
+    rows = shared.join(labels.withColumnRenamed("node", "set_id"), "set_id", "left").withColumn("component", F.coalesce("component", "set_id"))
+    several = rows.groupBy("shingle").agg(F.min("component").alias("a"), F.max("component").alias("b")).where("a <> b")
+    return saved(rows.join(several.select("shingle"), "shingle", "left_semi"), "open-shingles")
 
 
 def _member(name: str) -> Column:
     return F.struct("set_id", "n", "p").alias(name)
 
 
-def _leader_pairs(rows: DataFrame, turn: int) -> DataFrame:
-    """One set of each group, the same for groups with the same sets, against the group's other components."""
-    leaders = rows.groupBy("shingle").agg(F.min_by(F.struct("component", _member("x")), F.xxhash64("set_id", F.lit(turn))).alias("lead"))
+def _leader_pairs(rows: DataFrame) -> DataFrame:
+    """One set of each group against the group's other components.
+
+    Copies with changes have shingles of their own, which are rare and push the
+    shared ones back; the set with the shared shingle foremost is nearest to all.
+    """
+    foremost = F.struct(F.col("p") / F.col("n"), "set_id")
+    leaders = rows.groupBy("shingle").agg(F.min(F.struct(foremost, "component", _member("x"))).alias("lead"))
     return _candidates(rows.select("shingle", "component", _member("y")).join(
         leaders.select("shingle", F.col("lead.component").alias("other"), F.col("lead.x").alias("x")), "shingle").where("component <> other"))
 

@@ -44,7 +44,7 @@ def texts(rng):
     return out
 
 
-@pytest.mark.parametrize("rounds", [0, 3])
+@pytest.mark.parametrize("rounds", [0, 1])
 def test_components(spark, monkeypatch, rounds):
     monkeypatch.setattr(ngram_join, "LEADER_ROUNDS", rounds)
     found = texts(random.Random(11))
