@@ -11,8 +11,10 @@
    one leader.  Links found join them into components, and only classes in
    different components are compared from then on: a group of a thousand near
    copies costs a thousand comparisons, and no link between components is missed.
-4. A pair is verified once, on the whole sets, after a suffix filter has compared
-   how many shingles the two have in each of 64 ranges.
+4. The suffix filter bounds what two sets differ in: each set carries one bit for
+   each of 256 hash ranges, whether it has an odd number of shingles there, and
+   every bit that differs is a shingle that only one set has.
+5. A pair that is left is verified once, on the whole sets.
 
 Defined results for odd input: a document without words has an empty set and
 links with nothing; a document of fewer than five words has one shingle;
@@ -42,8 +44,9 @@ SLOT_BITS = 18
 #: Rounds in which groups are compared with a leader, before what is left is compared directly.
 LEADER_ROUNDS = 1
 
+ODD = pa.struct([(f"w{k}", pa.int64()) for k in range(4)])
 COUNTS = pa.schema([("slot", pa.int64()), ("n", pa.int64())])
-PROFILES = pa.schema([("doc_id", pa.int64()), ("set_id", pa.int64()), ("n", pa.int32()), ("prefix", pa.list_(pa.int64()))])
+PROFILES = pa.schema([("doc_id", pa.int64()), ("set_id", pa.int64()), ("n", pa.int32()), ("prefix", pa.list_(pa.int64())), ("odd", ODD)])
 SETS = pa.schema([("set_id", pa.int64()), ("shingles", pa.binary())])
 LINKS = pa.schema([("a", pa.int64()), ("b", pa.int64())])
 
@@ -86,18 +89,21 @@ def _profiles(classes: np.ndarray) -> Callable[[Iterator[pa.RecordBatch]], Itera
 
     def profile(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            ids, sizes, prefixes = [], [], []
+            ids, sizes, prefixes, odd = [], [], [], [np.zeros((0, 32), np.uint8)]
             for found in shingle_sets(batch["text"]):
                 n = len(found)
                 ids.append(set_id(found))
                 sizes.append(n)
+                odd.append(np.packbits(np.bincount((found & np.uint64(255)).view(np.int64), minlength=256) & 1)[None])
                 least = -(-SIMILAR * n // OF)
                 # The frequency class stands above the hash, so that numbers sort in the common order.
                 order = classes[found >> np.uint64(64 - SLOT_BITS)] | found >> np.uint64(8)
                 prefixes.append(np.sort(order)[: n - least + 1].view(np.int64) if n else order.view(np.int64))
             bounds = np.cumsum([0, *map(len, prefixes)])
             values = np.concatenate(prefixes) if prefixes else np.zeros(0, np.int64)
-            yield record_batch(PROFILES, batch["doc_id"], ids, sizes, pa.ListArray.from_arrays(pa.array(bounds, pa.int32()), pa.array(values)))
+            yield record_batch(
+                PROFILES, batch["doc_id"], ids, sizes, pa.ListArray.from_arrays(pa.array(bounds, pa.int32()), pa.array(values)),
+                pa.StructArray.from_arrays([pa.array(w) for w in np.concatenate(odd).view(np.int64).T], fields=list(ODD)))
 
     return profile
 
@@ -118,17 +124,12 @@ def _sets(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
 
 def _similar(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """The pairs whose sets are similar enough."""
-    ranges = np.arange(1, 64, dtype=np.uint64) << np.uint64(58)
     for batch in batches:
         links = []
         for a, b, x, y in zip(*(batch[c].to_pylist() for c in ("a", "b", "set_a", "set_b"))):
             x, y = np.frombuffer(x, np.uint64), np.frombuffer(y, np.uint64)
-            both = len(x) + len(y)
-            apart = np.abs(np.diff(np.searchsorted(x, ranges), prepend=0, append=len(x)) - np.diff(np.searchsorted(y, ranges), prepend=0, append=len(y))).sum()
-            if (SIMILAR + OF) * (both - apart) < 2 * SIMILAR * both:
-                continue
             shared = len(np.intersect1d(x, y, assume_unique=True))
-            if OF * shared >= SIMILAR * (both - shared):
+            if OF * shared >= SIMILAR * (len(x) + len(y) - shared):
                 links.append((a, b))
         yield record_batch(LINKS, [a for a, _ in links], [b for _, b in links])
 
@@ -146,12 +147,18 @@ def verified(pairs: DataFrame, docs: DataFrame, owners: DataFrame) -> DataFrame:
 
 def similar_classes(docs: DataFrame, known: DataFrame) -> DataFrame:
     """``node`` (a set) and ``component`` for each set that is linked with another."""
-    classes = known.where("n > 0").groupBy("set_id").agg(F.min_by("prefix", "doc_id").alias("prefix"), F.first("prefix").alias("any"), F.min("doc_id").alias("doc_id"), F.first("n").alias("n"))
-    owners = classes.select("set_id", "doc_id")
-    prefixes = classes.select("set_id", "n", F.posexplode(F.coalesce("prefix", "any")).alias("p", "shingle"))
-    order = Window.partitionBy("shingle").orderBy("set_id")
-    shared = prefixes.withColumn("shared", F.lag("n").over(order).isNotNull() | F.lead("n").over(order).isNotNull())
-    shared = saved(shared.where("shared").drop("shared"), "shared-shingles")
+    classes = known.where("n > 0").groupBy("set_id").agg(
+        F.first("n").alias("n"), F.first("prefix").alias("prefix"))
+    shingle = Window.partitionBy("shingle")
+    order = shingle.orderBy("set_id")
+    shared = classes.select("set_id", "n", F.posexplode("prefix").alias("p", "shingle")).select(
+        "set_id", "n", "p", F.bit_xor(F.xxhash64("set_id")).over(shingle).alias("group"),
+        (F.lag("n").over(order).isNotNull() | F.lead("n").over(order).isNotNull()).alias("shared"))
+    # Of shingles that the same sets share, the first one in the common order stands for all.
+    shared = shared.where("shared").groupBy("group", "set_id", "n").agg(F.min("p").alias("p"))
+    bits = known.select("set_id", "odd").dropDuplicates(["set_id"])
+    shared = saved(shared.join(bits, "set_id"), "shared-shingles")
+    owners = known.where("n > 0").groupBy("set_id").agg(F.min("doc_id").alias("doc_id"))
     links = labels = None
     for turn in range(LEADER_ROUNDS + 1):
         rows = _open_groups(shared, labels)
@@ -164,16 +171,16 @@ def similar_classes(docs: DataFrame, known: DataFrame) -> DataFrame:
 
 
 def _open_groups(shared: DataFrame, labels: DataFrame | None) -> DataFrame:
-    """The sets at each shingle with their components, where there is more than one."""
+    """The sets of each group with their components, where there is more than one."""
     if labels is None:
         return shared.withColumn("component", F.col("set_id"))
     rows = shared.join(labels.withColumnRenamed("node", "set_id"), "set_id", "left").withColumn("component", F.coalesce("component", "set_id"))
-    several = rows.groupBy("shingle").agg(F.min("component").alias("a"), F.max("component").alias("b")).where("a <> b")
-    return saved(rows.join(several.select("shingle"), "shingle", "left_semi"), "open-shingles")
+    several = rows.groupBy("group").agg(F.min("component").alias("a"), F.max("component").alias("b")).where("a <> b")
+    return saved(rows.join(several.select("group"), "group", "left_semi"), "open-shingles")
 
 
 def _member(name: str) -> Column:
-    return F.struct("set_id", "n", "p").alias(name)
+    return F.struct("set_id", "n", "p", "odd").alias(name)
 
 
 def _leader_pairs(rows: DataFrame) -> DataFrame:
@@ -183,23 +190,25 @@ def _leader_pairs(rows: DataFrame) -> DataFrame:
     shared ones back; the set with the shared shingle foremost is nearest to all.
     """
     foremost = F.struct(F.col("p") / F.col("n"), "set_id")
-    leaders = rows.groupBy("shingle").agg(F.min(F.struct(foremost, "component", _member("x"))).alias("lead"))
-    return _candidates(rows.select("shingle", "component", _member("y")).join(
-        leaders.select("shingle", F.col("lead.component").alias("other"), F.col("lead.x").alias("x")), "shingle").where("component <> other"))
+    leaders = rows.groupBy("group").agg(F.min(F.struct(foremost, "component", _member("x"))).alias("lead"))
+    return _candidates(rows.select("group", "component", _member("y")).join(
+        leaders.select("group", F.col("lead.component").alias("other"), F.col("lead.x").alias("x")), "group").where("component <> other"))
 
 
 def _all_pairs(rows: DataFrame) -> DataFrame:
     """All pairs that share a shingle and lie in different components."""
-    return _candidates(rows.select("shingle", "component", _member("y")).join(
-        rows.select("shingle", F.col("component").alias("other"), _member("x")), "shingle").where("component < other"))
+    return _candidates(rows.select("group", "component", _member("y")).join(
+        rows.select("group", F.col("component").alias("other"), _member("x")), "group").where("component < other"))
 
 
 def _candidates(pairs: DataFrame) -> DataFrame:
-    """Apply the length and positional filters to sets that share a shingle at position ``p`` of ``n``."""
+    """Apply the length, positional and suffix filters to sets that share a shingle at position ``p`` of ``n``."""
     x, y = F.col("x"), F.col("y")
     shorter, longer = F.least(x["n"], y["n"]), F.greatest(x["n"], y["n"])
     most = F.least(x["n"] - x["p"], y["n"] - y["p"])  # the shared shingle and all that can follow it
     room = (OF * shorter >= SIMILAR * longer) & ((SIMILAR + OF) * most >= SIMILAR * (x["n"] + y["n"]))
+    differ = sum((F.bit_count(x["odd"][f.name].bitwiseXOR(y["odd"][f.name])) for f in ODD), F.lit(0))
+    room = room & ((SIMILAR + OF) * differ <= (OF - SIMILAR) * (x["n"] + y["n"]))
     return pairs.where(room).select(F.least("x.set_id", "y.set_id").alias("a"), F.greatest("x.set_id", "y.set_id").alias("b")).distinct()
 
 
