@@ -59,13 +59,17 @@ def span_hash(sums: np.ndarray, start: np.ndarray, end: np.ndarray) -> np.ndarra
     return mixed((sums[end] - sums[start]) * _power(pow(_BASE, -1, 2**64), len(sums))[start])
 
 
-def word_hashes(offsets: np.ndarray, data: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """Hash of every word (A-Z lower-cased, split at ASCII white space), and the words before each text."""
+def word_bounds(offsets: np.ndarray, data: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Start and end of every word, split at ASCII white space and between texts."""
     blank = np.ones(len(data) + 2, bool)
     blank[1:-1] = _BLANK[data]
-    ink = ~blank
+    ink = ~blank[1:-1]
     first = np.zeros(len(data) + 1, bool)
     first[offsets] = True
-    start = np.flatnonzero(ink[1:-1] & (blank[:-2] | first[:-1]))
-    end = np.flatnonzero(ink[1:-1] & (blank[2:] | first[1:])) + 1
+    return np.flatnonzero(ink & (blank[:-2] | first[:-1])), np.flatnonzero(ink & (blank[2:] | first[1:])) + 1
+
+
+def word_hashes(offsets: np.ndarray, data: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Hash of every word, A-Z lower-cased, and the number of words before each text."""
+    start, end = word_bounds(offsets, data)
     return span_hash(running_hash(data, fold_case=True), start, end), np.searchsorted(start, offsets)
