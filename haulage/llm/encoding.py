@@ -4,23 +4,27 @@ from __future__ import annotations
 
 import os
 import re
+import string
 from collections.abc import Callable, Iterator
+from functools import lru_cache
 from itertools import filterfalse
 
 import numpy as np
 
 #: Known stretches; past that many the encoder starts afresh, so its memory is bounded.
-MOST_KNOWN = 500_000
+MOST_KNOWN = 1_000_000
 #: Characters of text looked at together.
 BLOCK_CHARACTERS = 2_000_000
 
 #: White space other than the space and the newline.
 _OTHER_BLANKS = "".join(c for c in map(chr, range(0x3001)) if c.isspace() and c not in " \n")
+_MARKS = (",", ".")
+_LETTERS = frozenset(string.ascii_letters)
 _LONE_SPACE = re.compile(r"(?<=\S) (?=\S)")
 
 
 def _stretches(text: str) -> list[str]:
-    """Cut ``text`` at every single space between two visible characters.
+    """Cut ``text`` at every single space, and before every single newline, between two visible characters.
 
     No token of a tokenizer that splits words before their space, or drops
     white space, crosses such a place.  The first stretch is marked by a space
@@ -29,7 +33,7 @@ def _stretches(text: str) -> list[str]:
     if "  " in text or " \n" in text or "\n " in text or text[:1] == " " or text[-1:] == " " or any(c in text for c in _OTHER_BLANKS):
         found = _LONE_SPACE.split(text)
     else:
-        found = text.split(" ")
+        found = text.replace("\n", " \n").split(" ")
     found[0] = " " + found[0]
     return found
 
@@ -40,6 +44,7 @@ class StretchEncoder:
     def __init__(self, encode: Callable[[list[str]], list[bytes]], most: int = MOST_KNOWN):
         self.encode, self.most = encode, most
         self.known: dict[str, bytes] = {}
+        self.marks: dict[str, bytes] | None = None
 
     def __call__(self, texts: list[str]) -> Iterator[bytes]:
         block, size = [], 0
@@ -58,8 +63,15 @@ class StretchEncoder:
         new: set[str] = set()
         for found in cut:
             new.update(filterfalse(self.known.__contains__, found))
+        # A comma or full stop after a letter is a token of its own.
+        marked = [s for s in new if s[-1:] in _MARKS and s[-2:-1] in _LETTERS and len(s) > 2]
+        new.difference_update(marked)
+        new.update(filterfalse(self.known.__contains__, [s[:-1] for s in marked]))
         order = list(new)
-        self.known.update(zip(order, self.encode([s[1:] if s[0:1] == " " else " " + s for s in order])))
+        self.known.update(zip(order, self.encode([s[1:] if s[0] == " " else s if s[0] == "\n" else " " + s for s in order])))
+        if self.marks is None:
+            self.marks = dict(zip(_MARKS, self.encode(list(_MARKS))))
+        self.known.update([(s, self.known[s[:-1]] + self.marks[s[-1]]) for s in marked])
         return [b"".join(map(self.known.__getitem__, found)) for found in cut]
 
 
@@ -93,3 +105,9 @@ def tokenizer_encode(definition: str) -> Callable[[list[str]], list[bytes]]:
         return out
 
     return encode
+
+
+@lru_cache(maxsize=1)
+def tokenizer_encoder(definition: str) -> StretchEncoder:
+    """The encoder of a tokenizer file's content; a Python worker keeps it from task to task."""
+    return StretchEncoder(tokenizer_encode(definition))

@@ -26,7 +26,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from haulage.config import run_folder
-from haulage.llm.encoding import StretchEncoder, tokenizer_encode
+from haulage.llm.encoding import tokenizer_encoder
 from haulage.llm.tables import documents, id_and_text, map_arrow, record_batch, sized_join
 
 END_ID = 2
@@ -46,7 +46,7 @@ READ = pa.schema([("doc_id", pa.int64()), ("start", pa.int64()), ("n_tokens", pa
 
 
 def _encoded(definition: str, id_bytes: int, end_id: int) -> Callable[[list[str]], Iterator[bytes]]:
-    encoder = StretchEncoder(tokenizer_encode(definition))
+    encoder = tokenizer_encoder(definition)
     end = end_id.to_bytes(4, "little")
 
     def encode(texts: list[str]) -> Iterator[bytes]:

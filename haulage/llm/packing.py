@@ -24,7 +24,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from haulage.llm.encoding import StretchEncoder, tokenizer_encode
+from haulage.llm.encoding import tokenizer_encoder
 from haulage.llm.tables import documents, id_and_text, map_arrow, record_batch, saved
 
 WINDOW = 2048
@@ -46,7 +46,7 @@ def powers_of_two(length: int) -> list[int]:
 
 def _pieces(definition: str, window: int) -> Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBatch]]:
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        encoder = StretchEncoder(tokenizer_encode(definition))
+        encoder = tokenizer_encoder(definition)
         end = END_ID.to_bytes(4, "little")
         for batch in batches:
             rows = []
