@@ -26,7 +26,7 @@ MIN_WORDS = 50
 UPPER_QUANTILE = 0.9
 SPREAD = 3.0
 #: Rates up to these are ordinary in any text, however uniform its group is.
-FLOORS = {"symbol_rate": 0.05, "dup_line_rate": 0.3, "repeat_rate": 0.3, "word_length": 15.0}
+FLOORS = {"symbol_rate": 0.05, "dup_line_rate": 0.5, "repeat_rate": 0.4, "word_length": 15.0}
 #: Groups with fewer documents are judged by their language's sketch or, failing that, by that of all documents.
 MIN_GROUP = 200
 SKETCH_SIZE = 400
