@@ -20,6 +20,8 @@ SESSION_SETTINGS = {
     "spark.sql.adaptive.skewJoin.enabled": "true",
     "spark.sql.autoBroadcastJoinThreshold": "-1",
     "spark.sql.adaptive.autoBroadcastJoinThreshold": "32MB",
+    # A JSON record may repeat a field that no job reads.
+    "spark.sql.variant.allowDuplicateKeys": "true",
 }
 
 

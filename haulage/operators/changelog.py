@@ -1,4 +1,4 @@
-"""Running totals per key and the latest value of a changelog."""
+"""Running totals per key."""
 
 from __future__ import annotations
 
@@ -25,9 +25,3 @@ def running_total(
     """
     w = Window.partitionBy(key).orderBy(*order).rowsBetween(Window.unboundedPreceding, Window.currentRow)
     return pairs.withColumn(out, F.sum(F.col(value).cast("bigint")).over(w))
-
-
-def latest_per_key(changelog: DataFrame, key: str, order: list[str], values: list[str]) -> DataFrame:
-    """Last changelog row per key in ``order``; a partial aggregate per key."""
-    last = F.max_by(F.struct(*values), F.struct(*order)).alias("_last")
-    return changelog.groupBy(key).agg(last).select(key, *[F.col(f"_last.{v}").alias(v) for v in values])

@@ -57,10 +57,10 @@ def interval_join(
         "requiredFleet",
         F.explode(F.sequence(d_bucket - 1, d_bucket + 1)).alias("_dbucket"),
     )
-    gap = F.abs(F.unix_millis("supply_ts") - F.unix_millis("demand_ts"))
+    gap = F.abs(F.unix_micros("supply_ts") - F.unix_micros("demand_ts"))
     joined = s.join(
         d,
-        (F.col("_k") == F.col("_dk")) & (F.col("_bucket") == F.col("_dbucket")) & (gap <= tolerance_ms),
+        (F.col("_k") == F.col("_dk")) & (F.col("_bucket") == F.col("_dbucket")) & (gap <= tolerance_ms * 1000),
         "inner",
     )
     return joined.select(
@@ -145,6 +145,6 @@ def _bucketed_probe(rows: DataFrame, other: DataFrame, tolerance_ms: int, key: s
     cond = (
         (F.col(key) == F.col("_ok"))
         & (F.col("_bucket") == F.col("_obucket"))
-        & (F.abs(F.unix_millis("ts") - F.unix_millis("_ots")) <= tolerance_ms)
+        & (F.abs(F.unix_micros("ts") - F.unix_micros("_ots")) <= tolerance_ms * 1000)
     )
     return r.join(o, cond, how).drop("_bucket")

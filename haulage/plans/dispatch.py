@@ -85,8 +85,9 @@ def possible_tasks_changelog(truck_reports: DataFrame, task_records: DataFrame)
 
 def latest_per_key(truck_reports: DataFrame, task_records: DataFrame) -> DataFrame:
     """Last changelog value per city, as a consumer of the totals topic sees it."""
-    log = full_changelog(truck_reports, task_records).withColumnRenamed("total", "numberOfTasks")
-    return changelog.latest_per_key(log, "city", CHANGELOG_ORDER, ["numberOfTasks", "ts"])
+    # The last total is the sum of all pairs, stamped with the latest of them.
+    return pairs(truck_reports, task_records).groupBy("city").agg(
+        F.sum("possible").cast("bigint").alias("numberOfTasks"), F.max("ts").alias("ts"))
 
 
 def possible_tasks_same_window(truck_reports: DataFrame, task_records: DataFrame) -> DataFrame:

@@ -14,7 +14,7 @@ from haulage.sources.topics import distinct_records
 PERCENTILE_ACCURACY = 10_000
 
 #: Text of a send-time header: ISO-8601 in UTC with up to nine fraction digits.
-ISO_UTC = r"^(\d{4}-\d{2}-\d{2}T\d{2}:\d{2}:\d{2})(?:\.(\d{1,9}))?Z$"
+ISO_UTC = r"^(\d{4}-\d{2}-\d{2}T\d{2}:\d{2}:\d{2})(?:\.(\d{1,9}))?Z\z"
 
 
 def _envelopes(tables: dict[str, DataFrame]) -> DataFrame:
@@ -83,11 +83,11 @@ def partition_lateness_summary(tables: dict[str, DataFrame]) -> DataFrame:
 def send_time_micros(headers) -> F.Column:
     """Send time in epoch micros from the first ``Timestamp`` header, else null.
 
-    Fraction digits beyond the sixth are dropped; text that is not an
-    ISO-8601 UTC instant gives null.
+    Fraction digits beyond the sixth are dropped; text that is not UTF-8
+    or not an ISO-8601 UTC instant gives null.
     """
     first = F.try_element_at(F.filter(headers, lambda h: h["key"] == F.lit("Timestamp")), F.lit(1))
-    text = F.decode(first["value"], "UTF-8")
+    text = F.try_validate_utf8(first["value"].cast("string"))
     whole = F.regexp_extract(text, ISO_UTC, 1)
     frac = F.regexp_extract(text, ISO_UTC, 2)
     seconds = F.unix_micros(F.try_to_timestamp(whole, F.lit("yyyy-MM-dd'T'HH:mm:ss")))

@@ -82,7 +82,8 @@ def _decoder(fields):
             rows.append(values + [values[i] != values[i] for i in doubles] + [None])
         return pd.DataFrame(rows, columns=columns)
 
-    return F.pandas_udf(decode_bodies, _decoded_type(fields))
+    # Marked so that a filter on the outcome does not run the decoder a second time.
+    return F.pandas_udf(decode_bodies, _decoded_type(fields)).asNondeterministic()
 
 
 def decoded_field(struct_col: str, name: str, kind: str) -> Column:
@@ -125,7 +126,7 @@ def parsed_frames(status_frames: DataFrame, schema_id: int = TRUCK_STATUS_SCHEMA
     v = F.col("value")
     header_ok = (F.length(v) >= 5) & (F.hex(F.substring(v, 1, 1)) == "00")
     good_header = header_ok & (schema_id_of(v) == schema_id)
-    body = F.when(good_header, F.substring(v, 6, 1 << 30))
+    body = F.when(good_header, F.substr(v, F.lit(6)))
     recs = recs.withColumn("_d", decode_truck_status(body))
     reason = first_failure(
         [

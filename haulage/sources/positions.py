@@ -28,6 +28,15 @@ def parsed_positions(position_feed: DataFrame) -> DataFrame:
     """Every record once with truckId, latitude, longitude and a reject ``reason``."""
     recs = distinct_records(position_feed.select("partition", "offset", "ts", "value"))
     v = F.try_parse_json("value")
+    # The parser stops after the first JSON value.  Text after it shows when the
+    # value stands inside an array and inside an object.
+    listed = F.try_parse_json(F.concat(F.lit("["), "value", F.lit("]")))
+    ended = F.try_parse_json(F.concat(F.lit('{"v":'), "value", F.lit(',"end":true}')))
+    alone = (
+        F.variant_get(listed, "$[0]", "variant").isNotNull()
+        & F.variant_get(listed, "$[1]", "variant").isNull()
+        & F.variant_get(ended, "$.end", "variant").isNotNull()
+    )
     tid = F.variant_get(v, "$.truckId", "variant")
     loc = F.variant_get(v, "$.location", "variant")
     recs = recs.select(
@@ -35,7 +44,7 @@ def parsed_positions(position_feed: DataFrame) -> DataFrame:
         "offset",
         "ts",
         F.col("value").isNull().alias("_null"),
-        F.coalesce(_json_type(v).startswith("OBJECT"), F.lit(False)).alias("_obj"),
+        F.coalesce(_json_type(v).startswith("OBJECT") & alone, F.lit(False)).alias("_obj"),
         (_json_type(tid) == "STRING").alias("_tid_str"),
         F.variant_get(v, "$.truckId", "string").alias("truckId"),
         (_json_type(loc) == "STRING").alias("_loc_str"),
@@ -44,8 +53,8 @@ def parsed_positions(position_feed: DataFrame) -> DataFrame:
     lat_txt = strip_unicode_space(F.try_element_at("_parts", F.lit(1)))
     lon_txt = strip_unicode_space(F.try_element_at("_parts", F.lit(2)))
     recs = recs.withColumn("_lat_txt", lat_txt).withColumn("_lon_txt", lon_txt)
-    lat = F.col("_lat_txt").cast("double")
-    lon = F.col("_lon_txt").cast("double")
+    lat = F.col("_lat_txt").try_cast("double")
+    lon = F.col("_lon_txt").try_cast("double")
     two_numbers = (
         (F.size("_parts") == 2) & F.col("_lat_txt").rlike(PLAIN_DECIMAL) & F.col("_lon_txt").rlike(PLAIN_DECIMAL)
     )

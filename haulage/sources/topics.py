@@ -5,7 +5,8 @@ from __future__ import annotations
 import os
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql.types import StructType
+from pyspark.sql import functions as F
+from pyspark.sql.types import DoubleType, StructType
 
 from haulage.config import landing_file
 from haulage.schemas import TOPIC_SCHEMAS
@@ -60,9 +61,12 @@ def distinct_records(df: DataFrame) -> DataFrame:
     hash aggregate keyed on those columns (map-side, then one shuffle hashed
     on them, which includes the record id so no hot city or partition skews
     it), whereas keeping "one row per id" would need ``first()`` buffers
-    that force a sort of every row on both sides of the shuffle.
+    that force a sort of every row on both sides of the shuffle.  Grouping
+    turns -0.0 into 0.0, so the sign of a zero travels beside it.
     """
-    return df.distinct()
+    doubles = [f.name for f in df.schema if f.dataType == DoubleType()]
+    signed = df.withColumns({f"_negative_{c}": F.col(c).cast("string") == "-0.0" for c in doubles}).distinct()
+    return signed.select(*(F.when(F.col(f"_negative_{c}"), F.lit(-0.0)).otherwise(F.col(c)).alias(c) if c in doubles else c for c in df.columns))
 
 
 def _is_dir(spark: SparkSession, path: str) -> bool:

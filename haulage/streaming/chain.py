@@ -23,12 +23,6 @@ from haulage.operators import joins
 from haulage.sources.topics import path_exists, read_stream, write_committed
 from haulage.streaming import windows as sw
 
-#: State partitions of the join and totals queries.  Their inputs are window
-#: results, a few rows per city and 10-second window, and their state is
-#: bounded by the watermark (join) or by the number of cities (totals), not
-#: by data volume, so a few partitions hold it at any scale.
-RESULT_STATE_PARTITIONS = 4
-
 PAIRS = StructType(
     [
         StructField("city", StringType()),
@@ -57,12 +51,17 @@ class ChainFolders:
         return f"{self.root}/checkpoints/{name}"
 
 
-def run_pairs(spark: SparkSession, supply_dir: str, demand_dir: str, out_dir: str, checkpoint: str) -> None:
-    """Join everything landed in the two window-result tables so far; append pairs."""
+def run_pairs(
+    spark: SparkSession, supply_dir: str, demand_dir: str, out_dir: str, checkpoint: str, partitions: int | None = None
+) -> None:
+    """Join everything landed in the two window-result tables so far; append pairs.
+
+    ``partitions`` is the number of state partitions, fixed by the first run; one for each core by default.
+    """
     supply = read_stream(spark, supply_dir, sw.SUPPLY_RESULT)
     demand = read_stream(spark, demand_dir, sw.DEMAND_RESULT)
     pairs = joins.stream_interval_join(supply, demand).select(*PAIRS.fieldNames())
-    sw.start_append(pairs, out_dir, checkpoint, partitions=RESULT_STATE_PARTITIONS).awaitTermination()
+    sw.start_append(pairs, out_dir, checkpoint, partitions=partitions or sw.default_state_partitions(spark)).awaitTermination()
 
 
 def _append_changelog(out_dir: str):
@@ -72,8 +71,8 @@ def _append_changelog(out_dir: str):
     return write
 
 
-def run_totals(spark: SparkSession, pairs_dir: str, out_dir: str, checkpoint: str) -> None:
-    """Running total per city over the pairs table, appended as a changelog."""
+def run_totals(spark: SparkSession, pairs_dir: str, out_dir: str, checkpoint: str, partitions: int | None = None) -> None:
+    """Running total per city over the pairs table, appended as a changelog; ``partitions`` as in ``run_pairs``."""
     pairs = read_stream(spark, pairs_dir, PAIRS)
     totals = pairs.groupBy("city").agg(F.sum("possible").cast("bigint").alias("numberOfTasks"))
     writer = (
@@ -82,7 +81,7 @@ def run_totals(spark: SparkSession, pairs_dir: str, out_dir: str, checkpoint: st
         .foreachBatch(_append_changelog(out_dir))
         .trigger(availableNow=True)
     )
-    with sw.state_partitions(spark, RESULT_STATE_PARTITIONS):
+    with sw.state_partitions(spark, partitions or sw.default_state_partitions(spark)):
         q = writer.start()
     q.awaitTermination()
 

@@ -101,14 +101,13 @@ def run_task_dedup(
     source: str,
     out_dir: str,
     checkpoint: str,
-    horizon: timedelta = timedelta(hours=1),
+    horizon: timedelta | None = None,
     max_files_per_trigger: int | None = None,
 ) -> None:
     """Pass each task on once: its earliest record in the micro-batch, unless already passed.
 
-    Earlier output is probed only back to ``horizon`` before the batch's
-    earliest task, so the probe stays bounded; copies further apart than the
-    horizon may pass twice.
+    All earlier output is probed.  With a ``horizon`` the probe goes back only so
+    far before the batch's earliest task, and copies further apart may pass twice.
     """
 
     def each(batch: DataFrame, batch_id: int) -> None:
@@ -116,7 +115,7 @@ def run_task_dedup(
         try:
             prior = merges.earlier_batches(spark, out_dir, batch_id)
             if prior is not None:
-                since = cand.agg(F.min("ts")).first()[0]
+                since = cand.agg(F.min("ts")).first()[0] if horizon else None
                 if since is not None:
                     prior = prior.where(F.col("ts") >= F.lit(since - horizon))
                 cand_new = cand.join(prior.select("taskId"), "taskId", "left_anti")

@@ -12,6 +12,7 @@ from pyspark.sql.types import BinaryType, IntegerType, LongType, StructField, St
 from haulage import jobs
 from haulage.functions.avro_binary import decode_record, encode_record, zigzag_varint
 from haulage.schemas import POSITION_FEED, TRUCK_STATUS_FIELDS
+from haulage.plans import topic_health
 from haulage.sources import frames, positions, publish
 from tests.conftest import landing, landing_folders
 from tests.rows import at, trucks
@@ -50,7 +51,21 @@ def test_record_round_trip_keeps_bits_and_text():
     assert math.isnan(back[1])
     nan_bytes = encode_record(["", float("nan"), False, "", ""], TRUCK_STATUS_FIELDS)[1:9]
     assert nan_bytes.hex() == "000000000000f87f"
-    assert struct.unpack("<d", encode_record(["", -0.0, False, "", ""], TRUCK_STATUS_FIELDS)[1:9])[0] == 0.0
+    assert encode_record(["", -0.0, False, "", ""], TRUCK_STATUS_FIELDS)[1:9].hex() == "0000000000000080"
+
+
+def test_published_zero_keeps_its_sign(spark):
+    rows = [(0, k, 1000, "BERLIN", True, "Arvenia", "T1", zero) for k, zero in enumerate([-0.0, 0.0, -0.0])]
+    out = publish.outgoing_status_records(trucks(spark, rows)).collect()
+    zeros = [struct.pack("<d", decode_record(bytes(r.value)[5:], TRUCK_STATUS_FIELDS)[1]).hex() for r in out]
+    assert sorted(zeros) == ["0000000000000000"] + ["0000000000000080"] * 2
+
+
+def test_send_time_headers_that_are_not_instants(spark):
+    # made-up header values: one good, one not UTF-8, one with a newline after it
+    values = [b"1970-01-01T00:00:02.5Z", b"\xff1970-01-01T00:00:02Z", b"1970-01-01T00:00:02Z\n"]
+    rows = spark.createDataFrame([([("Timestamp", bytearray(v))],) for v in values], "headers array<struct<key: string, value: binary>>")
+    assert [r[0] for r in rows.coalesce(1).select(topic_health.send_time_micros(F.col("headers"))).collect()] == [2_500_000, None, None]
 
 
 def _frame(body: bytes, schema_id: int = 1, magic: int = 0) -> bytes:
@@ -130,9 +145,15 @@ def test_positions_decode_and_reject(spark):
         None,
         '{ "truckId": "", "location": "1,2" }',
         '{ "truckId": "10", "location": "1e3,2" }',
+        '{ "truckId": "11", "location": "1,2" } more',
+        '{ "truckId": "12", "location": "1,2" }{}',
+        '{ "truckId": "13", "location": "1,2" }}',
+        '{ "truckId": "14", "location": "1,2" }, {}',
+        '{ "truckId": "15", "location": "1,2", "x": 1, "x": 2 }',
     ]
     got = {r.offset: (r.reason, r.latitude, r.longitude) for r in positions.parsed_positions(_feed(spark, values)).collect()}
     assert got[0] == (None, 52.23, 21.0)
+    assert [got[k][0] for k in range(11, 16)] == ["bad_json"] * 4 + [None]
     assert got[1][0] == "bad_location"
     assert got[2] == (None, -12.5, 7.0)
     assert got[3][0] == "bad_location"

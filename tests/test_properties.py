@@ -155,6 +155,15 @@ def test_task_dedup_stream_over_several_files(spark, scratch):
     assert len(ids) == len(set(ids)) == jobs.task_dedup(spark, src).count()
 
 
+def test_task_copy_two_hours_later_is_dropped(spark, scratch):
+    df = spark.read.parquet(f"{landing('sf0.001')}/task_records.parquet").limit(1)
+    df.write.parquet(f"{scratch}/land/a")
+    later = df.withColumn("ts", F.expr("ts + interval 2 hours")).withColumn("offset", F.col("offset") + 10_000)
+    later.write.parquet(f"{scratch}/land/b")
+    live.run_task_dedup(spark, f"{scratch}/land/*", f"{scratch}/out", f"{scratch}/ck", max_files_per_trigger=1)
+    assert spark.read.parquet(f"{scratch}/out").count() == 1
+
+
 def test_status_ingest_stream_writes_each_record_once(spark, scratch):
     src = landing("sf0.001")
     df = spark.read.parquet(f"{src}/truck_reports.parquet")
