@@ -3,9 +3,12 @@
 A batch of documents becomes one row: its distinct words, and for each document
 the numbers of its words.  Each distinct word is then encoded once, by folding
 merges over its bytes: the neighbours whose union ranks first are joined until no
-union has a rank.  Ranks are a literal; since Spark looks through a map entry by
-entry, it is cut into many small maps by checksum.  Decoding looks up each id's
-bytes and concatenates them.  Bytes are written in hexadecimal on the way.
+union has a rank.  Ranks are a literal: a table that gives the union's rank at the
+place of its left part plus the rank of its right part.  Decoding looks up each
+id's bytes and concatenates them.  Bytes are written in hexadecimal on the way.
+
+Every token of the vocabulary must be reachable by merges, as those of a trained
+one are.
 
 Defined results for odd input: a missing or empty text has no ids; repeated rows
 are encoded alike; a ``doc_id`` may be missing.
@@ -16,8 +19,7 @@ from __future__ import annotations
 import base64
 import json
 import os
-import zlib
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 
 import numpy as np
 import pyarrow as pa
@@ -29,11 +31,13 @@ from haulage.llm.tables import documents, id_and_text, map_arrow
 
 #: How the vocabulary's tokenizer splits text into words.
 PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
-MAPS = 1 << 15
-NO_RANK = 2**31 - 1
+#: Ranks lie below two to this power.
+RANK_BITS = 20
+#: An empty place of the table, above every entry.
+EMPTY = 1 << 62
 
 BATCH = pa.schema([
-    ("words", pa.list_(pa.string())), ("docs", pa.list_(pa.struct([("doc_id", pa.int64()), ("words", pa.list_(pa.int32()))])))])
+    ("words", pa.list_(pa.list_(pa.int16()))), ("docs", pa.list_(pa.struct([("doc_id", pa.int64()), ("words", pa.list_(pa.int32()))])))])
 
 
 def _split(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -50,9 +54,10 @@ def _split(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         ids = [np.frombuffer(b, np.int32) for b in StretchEncoder(number)(batch["text"].to_pylist())]
         lists = pa.ListArray.from_arrays(pa.array(np.cumsum([0, *map(len, ids)]), pa.int32()), pa.array(np.concatenate([np.zeros(0, np.int32), *ids])))
         docs = pa.StructArray.from_arrays([batch["doc_id"], lists], fields=list(BATCH.field("docs").type.value_type))
-        words = [w.encode().hex().upper() for w in numbers]
-        yield pa.RecordBatch.from_arrays(
-            [pa.ListArray.from_arrays(pa.array([0, n], pa.int32()), v) for n, v in ((len(words), pa.array(words, pa.string())), (len(docs), docs))], schema=BATCH)
+        words = [w.encode() for w in numbers]
+        content = np.frombuffer(b"".join(words), np.uint8).astype(np.int16)
+        words = pa.ListArray.from_arrays(pa.array(np.cumsum([0, *map(len, words)]), pa.int32()), pa.array(content))
+        yield pa.RecordBatch.from_arrays([pa.ListArray.from_arrays(pa.array([0, len(v)], pa.int32()), v) for v in (words, docs)], schema=BATCH)
 
 
 def read_ranks(path: str) -> dict[bytes, int]:
@@ -60,71 +65,103 @@ def read_ranks(path: str) -> dict[bytes, int]:
         return {base64.b64decode(token): int(rank) for token, rank in map(bytes.split, lines)}
 
 
-def _literals(ranks: dict[bytes, int]) -> tuple[Column, Column]:
-    """Ranks by hexadecimal bytes in small maps, and the bytes by rank."""
-    maps: list[dict[str, int]] = [{} for _ in range(MAPS)]
-    tokens = [""] * (max(ranks.values()) + 1)
-    for token, rank in ranks.items():
-        name = token.hex().upper()
-        maps[zlib.crc32(name.encode()) % MAPS][name] = rank
-        tokens[rank] = name
-    return F.from_json(F.lit(json.dumps(maps)), "array<map<string,int>>"), F.from_json(F.lit(json.dumps(tokens)), "array<string>")
-
+def union_table(ranks: dict[bytes, int]) -> tuple[np.ndarray, np.ndarray]:
+    """``places`` and ``table``: the union of ``a`` and ``b`` is listed at ``places[a] + b``.
 
-def _encoded(word: Column, maps: Column) -> Column:
-    """The ids of a word given in hexadecimal."""
-
-    def rank(token: Column) -> Column:
-        return F.coalesce(F.element_at(F.get(maps, (F.crc32(token) % MAPS).cast("int")), token), F.lit(NO_RANK))
+    An entry is ``a`` and the union's rank, so an entry of another left part shows.
+    """
+    rows: dict[int, list[tuple[int, int]]] = {}
+    for token, rank in ranks.items():
+        for cut in range(1, len(token)):
+            left, right = ranks.get(token[:cut]), ranks.get(token[cut:])
+            if left is not None and right is not None:
+                rows.setdefault(left, []).append((right, rank))
+    end = max(ranks.values()) + 1  # stands for the ends of a word, which join with nothing
+    places = np.zeros(end + 1, np.int64)
+    spread = 4 * sum(map(len, rows.values())) + 1
+    table = np.full(spread + end + 1, EMPTY)
+    tries = np.random.default_rng(1)
+    # Long rows first, while there is most room; a row that finds none goes to the end.
+    for left, row in sorted(rows.items(), key=lambda r: -len(r[1])):
+        right, union = np.array(row, np.int64).T
+        for _ in range(1000):
+            some = tries.integers(0, spread, 64)
+            free = some[(table[some[:, None] + right] == EMPTY).all(axis=1)]
+            if len(free):
+                places[left] = free[0]
+                break
+        else:
+            places[left] = len(table)
+            table = np.concatenate([table, np.full(end + 1, EMPTY)])
+        table[places[left] + right] = (left << RANK_BITS) + union
+    return places, table
+
+
+def _literal(values: list, kind: str) -> Column:
+    return F.from_json(F.lit(json.dumps(values)), f"array<{kind}>")
+
+
+def _with(value: Column, use: Callable[[Column], Column]) -> Column:
+    """``use(value)``, with ``value`` computed once."""
+    return F.get(F.transform(F.array(value), use), F.lit(0))
+
+
+def _encoded(word: Column, places: Column, table: Column, ranks: dict[bytes, int]) -> Column:
+    """The ids of a word given as an array of bytes, between two end marks."""
+    single = _literal([ranks[bytes([b])] for b in range(256)], "bigint")
+    end = F.array(F.lit(max(ranks.values()) + 1).cast("bigint"))
+
+    def union(a: Column, b: Column) -> Column:
+        """The rank of the union of two pieces; a number past all ranks if it has none."""
+        return F.get(table, F.get(places, a) + b).bitwiseXOR(F.shiftleft(a, RANK_BITS))
 
     def merged(state: Column, k: Column) -> Column:
         """``state`` after joining pieces ``k`` and ``k + 1``, counted from 1."""
-        pieces, ranks = state["pieces"], state["ranks"]
-        at = lambda i: F.get(pieces, i - 1)
-        joined = F.concat(at(k), at(k + 1))
-        none = F.array().cast("array<int>")
+        pieces, unions = state["pieces"], state["unions"]
+        joined = F.get(unions, k - 1)
+        rest = F.size(pieces)
         return F.struct(
-            F.concat(F.slice(pieces, 1, k - 1), F.array(joined), F.slice(pieces, k + 2, F.size(pieces))).alias("pieces"),
+            F.concat(F.slice(pieces, 1, k - 1), F.array(joined), F.slice(pieces, k + 2, rest)).alias("pieces"),
             F.concat(
-                F.slice(ranks, 1, F.greatest(k - 2, F.lit(0))),
-                F.when(k > 1, F.array(rank(F.concat(at(k - 1), joined)))).otherwise(none),
-                F.when(k + 1 < F.size(pieces), F.array(rank(F.concat(joined, at(k + 2))))).otherwise(none),
-                F.slice(ranks, k + 2, F.size(pieces))).alias("ranks"))
+                F.slice(unions, 1, k - 2), F.array(union(F.get(pieces, k - 2), joined), union(joined, F.get(pieces, k + 1))),
+                F.slice(unions, k + 2, rest)).alias("unions"))
 
     def step(state: Column, _: Column) -> Column:
-        first = F.array_min(state["ranks"])
-        return F.when(F.coalesce(first, F.lit(NO_RANK)) == NO_RANK, state).otherwise(
-            F.get(F.transform(F.array(F.array_position(state["ranks"], first).cast("int")), lambda k: merged(state, k)), F.lit(0)))
+        first = F.array_min(state["unions"])
+        return F.when(first < 1 << RANK_BITS, _with(
+            F.array_position(state["unions"], first).cast("int"), lambda k: merged(state, k))).otherwise(state)
 
-    size = (F.length(word) / 2).cast("int")
-    single = F.transform(F.sequence(F.lit(0), size - 1), lambda i: F.substring(word, 2 * i + 1, F.lit(2)))
-    pairs = F.when(size > 1, F.transform(F.sequence(F.lit(0), size - 2), lambda i: rank(F.substring(word, 2 * i + 1, F.lit(4))))).otherwise(F.array().cast("array<int>"))
-    folded = F.aggregate(F.sequence(F.lit(1), size), F.struct(single.alias("pieces"), pairs.alias("ranks")), step, lambda state: F.transform(state["pieces"], rank))
-    return F.when(rank(word) != NO_RANK, F.array(rank(word))).otherwise(folded)
+    def start(pieces: Column) -> Column:
+        return F.struct(pieces.alias("pieces"), F.transform(pieces, lambda a, i: union(a, F.get(pieces, i + 1))).alias("unions"))
 
-
-def _little_endian(number: Column) -> Column:
-    digits = F.lpad(F.hex(number), 8, "0")
-    return F.concat(*(F.substring(digits, k, 2) for k in (7, 5, 3, 1)))
+    pieces = F.concat(end, F.transform(word, lambda b: F.get(single, b)), end)
+    return F.aggregate(word, _with(pieces, start), step, lambda state: state["pieces"])
 
 
 def encoded(docs: DataFrame, ranks: dict[bytes, int]) -> DataFrame:
     """``ids`` (little-endian 32-bit integers) and ``decoded`` bytes of every document, as hexadecimal checksums."""
-    maps, tokens = _literals(ranks)
+    tokens = [""] * (max(ranks.values()) + 2)  # the last one is the end mark, which is not written
+    numbers = list(tokens)
+    for token, rank in ranks.items():
+        tokens[rank], numbers[rank] = token.hex(), rank.to_bytes(4, "little").hex()
     rows = map_arrow(id_and_text(docs), _split, BATCH)
-    rows = rows.select("docs", F.transform("words", lambda w: _encoded(w, maps)).alias("ids"))
-    rows = rows.select("docs", F.transform("ids", lambda ids: F.struct(
-        F.array_join(F.transform(ids, _little_endian), "").alias("ids"),
-        F.array_join(F.transform(ids, lambda i: F.get(tokens, i)), "").alias("bytes"))).alias("words"))
+    places, table = (_literal(a.tolist(), "bigint") for a in union_table(ranks))
+    ids = _with(places, lambda p: _with(table, lambda t: F.transform("words", lambda w: _encoded(w, p, t, ranks))))
+    rows = rows.select("docs", ids.alias("ids"))
+
+    def written(names: list[str]) -> Column:
+        names = _literal(names, "string")
+        return F.transform("ids", lambda ids: F.array_join(F.transform(ids, lambda i: F.get(names, i)), ""))
+
+    rows = rows.select("docs", written(numbers).alias("numbers"), written(tokens).alias("tokens"))
 
     def joined(doc: Column, part: str) -> Column:
-        return F.unhex(F.array_join(F.transform(doc["words"], lambda w: F.get("words", w)[part]), ""))
+        return F.array_join(F.transform(doc["words"], lambda w: F.get(part, w)), "").alias(part)
 
-    return rows.select(F.inline(F.transform("docs", lambda d: F.struct(
-        d["doc_id"].alias("doc_id"),
-        F.aggregate(d["words"], F.lit(0), lambda n, w: n + (F.length(F.get("words", w)["ids"]) / 8).cast("int")).cast("long").alias("n_tokens"),
-        F.sha2(joined(d, "ids"), 256).alias("ids_sha256"),
-        F.sha2(joined(d, "bytes"), 256).alias("decoded_sha256")))))
+    rows = rows.select(F.inline(F.transform("docs", lambda d: F.struct(d["doc_id"].alias("doc_id"), joined(d, "numbers"), joined(d, "tokens")))))
+    return rows.select(
+        "doc_id", (F.length("numbers") / 8).cast("long").alias("n_tokens"), F.sha2(F.unhex("numbers"), 256).alias("ids_sha256"),
+        F.sha2(F.unhex("tokens"), 256).alias("decoded_sha256"))
 
 
 def encoded_documents(spark: SparkSession, folder: str) -> DataFrame:
