@@ -13,7 +13,7 @@ from pyspark.sql.types import StructType
 
 from haulage.functions.cities import canonical_key, dimension, strip_unicode_space
 from haulage.operators.validation import first_failure
-from haulage.sources.topics import distinct_records
+from haulage.sources.topics import distinct_records, path_exists
 
 CLEAN_STATUS_COLUMNS = [
     "partition", "offset", "ts", "truckId", "mileage", "available", "city", "country", "sent_country",
@@ -178,15 +178,22 @@ def truck_history_archive(
 ) -> DataFrame:
     """Archive clean statuses partitioned by event date and city; return the archive.
 
-    Dynamic partition overwrite replaces only the archive's own (date, city)
-    partitions that a run writes again, so rewriting a day's input replaces
-    that day and nothing else, and writing the same input twice leaves the
-    same archive.
+    Dynamic partition overwrite replaces only the (date, city) partitions that
+    a run writes.  A city that had rows on a rewritten date and has none now
+    gets one row without an offset, which takes the place of its old rows and
+    which ``read_archive`` skips.  So rewriting a date replaces that date and
+    nothing else, and writing the same input twice leaves the same archive.
     """
     clean = clean_status(truck_reports, city_dim).withColumn("event_date", F.to_date("ts"))
+    clean = clean.select(*CLEAN_STATUS_COLUMNS[:-1], "event_date")
+    rows = clean
+    if path_exists(spark, archive_dir):
+        written = clean.select("event_date", "city").distinct()
+        old = _archived(spark, archive_dir).select("event_date", "city").distinct()
+        gone = old.join(written.select("event_date").distinct(), "event_date", "left_semi").join(written, ["event_date", "city"], "left_anti")
+        rows = clean.unionByName(gone, allowMissingColumns=True)
     (
-        clean.select(*CLEAN_STATUS_COLUMNS[:-1], "event_date")
-        .repartition("event_date", "city", "partition", F.floor(F.col("offset") / ARCHIVE_BLOCK_OFFSETS))
+        rows.repartition("event_date", "city", "partition", F.floor(F.col("offset") / ARCHIVE_BLOCK_OFFSETS))
         .write.mode("overwrite")
         .option("partitionOverwriteMode", "dynamic")
         .partitionBy("event_date", "city")
@@ -196,6 +203,11 @@ def truck_history_archive(
 
 
 def read_archive(spark: SparkSession, archive_dir: str) -> DataFrame:
+    """The archived statuses."""
+    return _archived(spark, archive_dir).where(F.col("offset").isNotNull())
+
+
+def _archived(spark: SparkSession, archive_dir: str) -> DataFrame:
     from pyspark.sql.types import DateType, StringType, StructField, StructType
 
     from haulage.schemas import TRUCK_REPORTS

@@ -40,43 +40,22 @@ def earlier_batches(spark: SparkSession, table_dir: str, batch_id: int) -> DataF
     return None if table is None else table.where(F.col(BATCH) < batch_id)
 
 
-#: Topic partitions up to which a batch's offset ranges become a scan filter.
-MAX_RANGE_FILTER_PARTITIONS = 1_000
-
-
 def new_records(spark: SparkSession, batch: DataFrame, seen_dirs: list[str], batch_id: int) -> DataFrame:
     """Records of ``batch`` (one per id) that no earlier batch wrote to ``seen_dirs``.
 
-    Earlier output is probed only within the offset range each topic
-    partition spans in this batch.  The ranges are one row per topic
-    partition; up to ``MAX_RANGE_FILTER_PARTITIONS`` of them become a filter
-    pushed to the Parquet scan, whose offset statistics let it skip row
-    groups of other offsets, and beyond that they are joined.
+    Earlier output is probed only between the batch's lowest and highest
+    offset.  Those two numbers become a filter pushed to the Parquet scan,
+    whose offset statistics let it skip row groups of other offsets.
     """
     recs = distinct_records(batch)
-    ranges = recs.groupBy("partition").agg(F.min("offset").alias("_lo"), F.max("offset").alias("_hi"))
-    seen = None
-    for d in seen_dirs:
-        prior = earlier_batches(spark, d, batch_id)
-        if prior is None:
-            continue
-        ids = prior.select(*RECORD_ID)
-        seen = ids if seen is None else seen.unionByName(ids)
-    if seen is None:
+    prior = [p for p in (earlier_batches(spark, d, batch_id) for d in seen_dirs) if p is not None]
+    if not prior:
+        return recs
+    low, high = batch.agg(F.min("offset"), F.max("offset")).first()
+    if low is None:
         return recs
-    bounds = ranges.limit(MAX_RANGE_FILTER_PARTITIONS + 1).collect()
-    if len(bounds) <= MAX_RANGE_FILTER_PARTITIONS:
-        if not bounds:
-            return recs
-        in_range = seen.where(
-            reduce(
-                lambda a, b: a | b,
-                [(F.col("partition") == r["partition"]) & F.col("offset").between(r["_lo"], r["_hi"]) for r in bounds],
-            )
-        )
-    else:
-        in_range = seen.join(ranges, "partition").where(F.col("offset").between(F.col("_lo"), F.col("_hi")))
-    return recs.join(in_range.select(*RECORD_ID), RECORD_ID, "left_anti")
+    seen = reduce(DataFrame.unionByName, [p.select(*RECORD_ID) for p in prior])
+    return recs.join(seen.where(F.col("offset").between(low, high)), RECORD_ID, "left_anti")
 
 
 def write_batch(df: DataFrame, table_dir: str, batch_id: int, partition_by: list[str] | None = None) -> None:

@@ -225,11 +225,12 @@ def test_archive_rewrite_replaces_only_that_date(spark, scratch):
     from haulage.schemas import CITY_DIM
     from tests.rows import trucks
 
-    dim = spark.createDataFrame([(0, "VELMORA", "Estovia")], CITY_DIM)
+    dim = spark.createDataFrame([(0, "VELMORA", "Estovia"), (1, "TARNBY", "Estovia")], CITY_DIM)
     day = 86_400_000
     # made-up reports on two days: (partition, offset, ms, city, available, country, truckId, mileage)
     first = trucks(spark, [(0, 1, day + 1000, "VELMORA", True, "Estovia", "T1", 200.0),
-                           (0, 2, 2 * day + 1000, "VELMORA", True, "Estovia", "T2", 200.0)])
+                           (0, 2, 2 * day + 1000, "VELMORA", True, "Estovia", "T2", 200.0),
+                           (0, 4, 2 * day + 2000, "TARNBY", True, "Estovia", "T4", 200.0)])
     archive = f"{scratch}/archive"
     ingest.truck_history_archive(spark, first, dim, archive)
     second = trucks(spark, [(0, 3, 2 * day + 5000, "velmora", False, "Estovia", "T3", 300.0)])
