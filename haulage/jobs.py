@@ -340,8 +340,8 @@ def truck_state_upsert(spark: SparkSession, landing_dir: str) -> DataFrame:
     """Current state of every truck merged into a state table."""
     (trucks,) = _tables(spark, landing_dir, "truck_reports")
     table = run_folder(spark, "truck_state_upsert")
-    version = state.merge_truck_state(spark, table, trucks)
-    return latest.read_version(spark, table, version).select(*state.TRUCK_STATE_COLUMNS)
+    state.merge_truck_state(spark, table, trucks)
+    return state.read_truck_state(spark, table)
 
 
 def stage_counts(spark: SparkSession, landing_dir: str) -> DataFrame:
@@ -429,7 +429,7 @@ def truck_state_upsert_stream(spark: SparkSession, landing_dir: str) -> DataFram
     configure(spark)
     f = chain.ChainFolders(run_folder(spark, "truck_state_upsert_stream"))
     live.run_truck_state(spark, _source(landing_dir, "truck_reports"), f.table("state"), f.checkpoint("state"))
-    return latest.read_current(spark, f.table("state")).select(*state.TRUCK_STATE_COLUMNS)
+    return state.read_truck_state(spark, f.table("state"))
 
 
 def position_latest_stream(spark: SparkSession, landing_dir: str) -> DataFrame:
@@ -437,7 +437,7 @@ def position_latest_stream(spark: SparkSession, landing_dir: str) -> DataFrame:
     configure(spark)
     f = chain.ChainFolders(run_folder(spark, "position_latest_stream"))
     live.run_position_latest(spark, _source(landing_dir, "position_feed"), f.table("positions"), f.checkpoint("positions"))
-    return latest.read_current(spark, f.table("positions") + "/state").select("truckId", "ts", "latitude", "longitude")
+    return live.read_positions(spark, f.table("positions"))
 
 
 def avro_decode_stream(spark: SparkSession, landing_dir: str) -> DataFrame:

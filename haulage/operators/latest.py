@@ -1,12 +1,14 @@
-"""Latest record per key, in batch and as merges into a versioned state table.
-
-The state table is a folder of versions ``v=<n>``; a merge reads the newest
-version below ``n``, folds the batch in with the same ordering rule and
-writes version ``n`` once.  Replaying batch ``n`` finds version ``n``
-committed (or writes it from the same inputs), so a replay after a failure
-changes nothing; and because the fold keeps the greatest order per key, an
-older record never replaces a newer one and merging a record twice is a
-no-op.
+"""Latest record per key, in batch and as merges into a state table.
+
+A merge writes only the newest record of each key in its batch, as a folder
+``changes=<n>``.  Readers fold these together by the same ordering rule.
+After ``FOLD_AFTER`` such folders a merge writes the whole state instead, as
+``full=<n>``, and readers start from there.  Replaying batch ``n`` finds its
+folder committed and leaves it; and because the fold keeps the greatest order
+per key, an older record never replaces a newer one and merging a record twice
+is a no-op.
+
+Tables whose every version is whole are kept in folders ``v=<n>``.
 """
 
 from __future__ import annotations
@@ -16,6 +18,9 @@ from pyspark.sql import functions as F
 
 from haulage.sources.topics import list_subfolders, path_exists, write_committed
 
+#: Folders of changes that a reader folds at most, and one more.
+FOLD_AFTER = 20
+
 
 def latest(df: DataFrame, key: list[str], order: list[str], values: list[str], smallest: bool = False) -> DataFrame:
     """One row per key: the values of the row with the greatest (or smallest) order."""
@@ -39,6 +44,26 @@ def read_current(spark: SparkSession, table_dir: str) -> DataFrame | None:
     return read_version(spark, table_dir, vs[-1]) if vs else None
 
 
+def _current_folders(spark: SparkSession, table_dir: str, before: int | None = None) -> dict[int, str]:
+    """Committed folders by version, from the last whole state on."""
+    named = [name.partition("=") for name in list_subfolders(spark, table_dir)]
+    found = {int(n): kind for kind, _, n in named if kind in ("changes", "full") and (before is None or int(n) < before)}
+    current: dict[int, str] = {}
+    for n in sorted(found, reverse=True):
+        folder = f"{table_dir}/{found[n]}={n}"
+        if path_exists(spark, f"{folder}/_SUCCESS"):
+            current[n] = folder
+            if found[n] == "full":
+                break
+    return current
+
+
+def read_latest(spark: SparkSession, table_dir: str, key: list[str], order: list[str], columns: list[str]) -> DataFrame:
+    """The state table after all its merges."""
+    rows = spark.read.parquet(*_current_folders(spark, table_dir).values())
+    return latest(rows, key, order, [c for c in columns if c not in key]).select(*columns)
+
+
 def merge_latest(
     spark: SparkSession,
     table_dir: str,
@@ -48,15 +73,13 @@ def merge_latest(
     columns: list[str],
     version: int | None = None,
 ) -> int:
-    """Fold ``batch`` into the state table as version ``version``; return it."""
-    vs = versions(spark, table_dir)
+    """Merge ``batch`` into the state table as version ``version``; return it."""
     if version is None:
-        version = (vs[-1] + 1) if vs else 0
-    prior = [v for v in vs if v < version]
-    rows = batch.select(*columns)
-    if prior:
-        rows = rows.unionByName(read_version(spark, table_dir, prior[-1]).select(*columns))
-    values = [c for c in columns if c not in key]
-    merged = latest(rows, key, order, values).select(*columns)
-    write_committed(merged, f"{table_dir}/v={version}")
+        version = max(_current_folders(spark, table_dir), default=-1) + 1
+    earlier = _current_folders(spark, table_dir, before=version)
+    rows, kind = batch.select(*columns), "changes"
+    if len(earlier) >= FOLD_AFTER:
+        rows, kind = rows.unionByName(spark.read.parquet(*earlier.values()).select(*columns)), "full"
+    merged = latest(rows, key, order, [c for c in columns if c not in key]).select(*columns)
+    write_committed(merged, f"{table_dir}/{kind}={version}")
     return version

@@ -40,6 +40,11 @@ def merge_truck_state(spark: SparkSession, table_dir: str, truck_reports: DataFr
     )
 
 
+def read_truck_state(spark: SparkSession, table_dir: str) -> DataFrame:
+    """The truck state table after all its merges."""
+    return latest.read_latest(spark, table_dir, ["truckId"], TRUCK_ORDER, TRUCK_STATE_COLUMNS)
+
+
 def task_dedup(task_records: DataFrame) -> DataFrame:
     """One row per taskId: its earliest record (ts, partition, offset) and the copy count.
 

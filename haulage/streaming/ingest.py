@@ -8,7 +8,7 @@ from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from haulage.operators import windows
+from haulage.operators import latest, windows
 from haulage.plans import ingest, state
 from haulage.schemas import POSITION_FEED, STATUS_FRAMES, TASK_RECORDS, TRUCK_REPORTS
 from haulage.sources import frames, positions
@@ -93,6 +93,12 @@ def run_position_latest(
     _run(read_stream(spark, source, POSITION_FEED, max_files_per_trigger), each, checkpoint)
 
 
+def read_positions(spark: SparkSession, out_dir: str) -> DataFrame:
+    """The latest-position table that ``run_position_latest`` keeps."""
+    state = latest.read_latest(spark, f"{out_dir}/state", ["truckId"], ["ts", "partition", "offset"], POSITION_STATE)
+    return state.select("truckId", "ts", "latitude", "longitude")
+
+
 TASK_COLUMNS = ["taskId", "city", "ts", "partition", "offset"]
 
 
@@ -172,16 +178,14 @@ def merge_supply_batch(spark: SparkSession, table_dir: str, batch: DataFrame, ba
     ``table_dir/log`` remembers supply record ids already merged, so copies
     change nothing; ``table_dir/results`` holds one version per batch.
     """
-    from haulage.operators import latest as versions
-
     log, results = f"{table_dir}/log", f"{table_dir}/results"
     fresh = merges.new_records(
         spark, windows.supply_records(batch, dedup=False).select("partition", "offset", "ts", "city", "country"), [log], batch_id
     ).persist(StorageLevel.MEMORY_AND_DISK)
     try:
         merges.write_batch(fresh.select("partition", "offset"), log, batch_id)
-        prior = [v for v in versions.versions(spark, results) if v < batch_id]
-        prev = versions.read_version(spark, results, prior[-1]) if prior else None
+        prior = [v for v in latest.versions(spark, results) if v < batch_id]
+        prev = latest.read_version(spark, results, prior[-1]) if prior else None
         write_committed(merge_supply(prev, supply_delta(fresh)), f"{results}/v={batch_id}")
     finally:
         fresh.unpersist()

@@ -108,13 +108,25 @@ def test_truck_state_merge_is_order_free_and_idempotent(spark, scratch):
     state.merge_truck_state(spark, f"{scratch}/x", b)
     state.merge_truck_state(spark, f"{scratch}/y", b)
     state.merge_truck_state(spark, f"{scratch}/y", a)
-    x = latest.read_current(spark, f"{scratch}/x").select(*state.TRUCK_STATE_COLUMNS)
-    y = latest.read_current(spark, f"{scratch}/y").select(*state.TRUCK_STATE_COLUMNS)
+    x = state.read_truck_state(spark, f"{scratch}/x")
+    y = state.read_truck_state(spark, f"{scratch}/y")
     whole = state.truck_state(df)
     key = _key
     assert sorted(map(key, x.collect())) == sorted(map(key, y.collect())) == sorted(map(key, whole.collect()))
 
 
+def test_state_merge_writes_only_changes_and_folds_them(spark, scratch, monkeypatch):
+    monkeypatch.setattr(latest, "FOLD_AFTER", 2)
+    table, args = f"{scratch}/state", (["k"], ["t"], ["k", "t"])
+    for version, rows in enumerate([[("a", 1), ("b", 5)], [("a", 3)], [("b", 2)], [("c", 1)]]):
+        batch = spark.createDataFrame(rows, "k string, t int")
+        latest.merge_latest(spark, table, batch, *args, version=version)
+        latest.merge_latest(spark, table, batch, *args, version=version)
+    sizes = {name: spark.read.parquet(f"{table}/{name}").count() for name in ("changes=0", "changes=1", "full=2", "changes=3")}
+    assert sizes == {"changes=0": 2, "changes=1": 1, "full=2": 2, "changes=3": 1}
+    assert sorted(map(tuple, latest.read_latest(spark, table, *args).collect())) == [("a", 3), ("b", 5), ("c", 1)]
+
+
 def test_supply_upsert_over_batches_equals_whole_history(spark, scratch):
     src = landing("sf0.001")
     df = spark.read.parquet(f"{src}/truck_reports.parquet")

@@ -5,7 +5,6 @@ from __future__ import annotations
 from pyspark.sql import functions as F
 
 from haulage import jobs
-from haulage.operators import latest
 from haulage.plans import ingest, state
 from haulage.streaming import ingest as live
 from tests.conftest import landing, landing_folders
@@ -57,7 +56,7 @@ def test_truck_state_stream_ignores_older_reports(spark, scratch):
     trucks.where(F.unix_micros("ts") < median).write.parquet(f"{land}/older")
     trucks.write.parquet(f"{land}/again")
     live.run_truck_state(spark, f"{land}/*", table, ck, max_files_per_trigger=1)
-    got = latest.read_current(spark, table).select(*state.TRUCK_STATE_COLUMNS)
+    got = state.read_truck_state(spark, table)
     assert _rows(got) == _rows(state.truck_state(trucks))
 
 
@@ -68,5 +67,5 @@ def test_position_stream_over_batches_equals_batch(spark, scratch):
     feed.where("partition = 1").write.parquet(f"{land}/a")
     feed.where("partition <> 1").write.parquet(f"{land}/b")
     live.run_position_latest(spark, f"{land}/*", out, ck, max_files_per_trigger=1)
-    got = latest.read_current(spark, f"{out}/state").select("truckId", "ts", "latitude", "longitude")
+    got = live.read_positions(spark, out)
     assert _rows(got) == _rows(jobs.position_latest(spark, src))
