@@ -13,7 +13,8 @@
    copies costs a thousand comparisons, and no link between components is missed.
 4. The suffix filter bounds what two sets differ in: each set carries one bit for
    each of 256 hash ranges, whether it has an odd number of shingles there, and
-   every bit that differs is a shingle that only one set has.
+   every bit that differs is a shingle that only one set has.  Pairs that pass
+   are compared again with more bits, in proportion to the size of the sets.
 5. A pair that is left is verified once, on the whole sets.
 
 Defined results for odd input: a document without words has an empty set and
@@ -46,7 +47,9 @@ LEADER_ROUNDS = 1
 
 ODD = pa.struct([(f"w{k}", pa.int64()) for k in range(4)])
 COUNTS = pa.schema([("slot", pa.int64()), ("n", pa.int64())])
-PROFILES = pa.schema([("doc_id", pa.int64()), ("set_id", pa.int64()), ("n", pa.int32()), ("prefix", pa.list_(pa.int64())), ("odd", ODD)])
+PROFILES = pa.schema([
+    ("doc_id", pa.int64()), ("set_id", pa.int64()), ("n", pa.int32()), ("prefix", pa.list_(pa.int64())), ("odd", ODD),
+    ("parity", pa.binary())])
 SETS = pa.schema([("set_id", pa.int64()), ("shingles", pa.binary())])
 LINKS = pa.schema([("a", pa.int64()), ("b", pa.int64())])
 
@@ -84,17 +87,30 @@ def set_id(shingles: np.ndarray) -> int:
     return int(mixed(mixed(shingles).sum(keepdims=True) ^ np.uint64(len(shingles))).view(np.int64)[0])
 
 
+def parity_bits(shingles: np.ndarray) -> np.ndarray:
+    """Packed bits that tell whether a hash range has an odd number of shingles; two to four ranges for each shingle, 256 at least."""
+    ranges = 1 << max(8, len(shingles).bit_length() + 1)
+    return np.packbits(np.bincount((shingles & np.uint64(ranges - 1)).view(np.int64), minlength=ranges) & 1)
+
+
+def folded(parity: np.ndarray, size: int) -> np.ndarray:
+    """``parity`` as it is for fewer ranges, in ``size`` bytes."""
+    return np.bitwise_xor.reduce(parity.reshape(-1, size))
+
+
 def _profiles(classes: np.ndarray) -> Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBatch]]:
     """Each document's set, and its prefix: the rarest shingles, one more than may be missing."""
 
     def profile(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            ids, sizes, prefixes, odd = [], [], [], [np.zeros((0, 32), np.uint8)]
+            ids, sizes, prefixes, odd, parities = [], [], [], [np.zeros((0, 32), np.uint8)], []
             for found in shingle_sets(batch["text"]):
                 n = len(found)
                 ids.append(set_id(found))
                 sizes.append(n)
-                odd.append(np.packbits(np.bincount((found & np.uint64(255)).view(np.int64), minlength=256) & 1)[None])
+                parity = parity_bits(found)
+                parities.append(parity.tobytes())
+                odd.append(folded(parity, 32)[None])
                 least = -(-SIMILAR * n // OF)
                 # The frequency class stands above the hash, so that numbers sort in the common order.
                 order = classes[found >> np.uint64(64 - SLOT_BITS)] | found >> np.uint64(8)
@@ -103,7 +119,7 @@ def _profiles(classes: np.ndarray) -> Callable[[Iterator[pa.RecordBatch]], Itera
             values = np.concatenate(prefixes) if prefixes else np.zeros(0, np.int64)
             yield record_batch(
                 PROFILES, batch["doc_id"], ids, sizes, pa.ListArray.from_arrays(pa.array(bounds, pa.int32()), pa.array(values)),
-                pa.StructArray.from_arrays([pa.array(w) for w in np.concatenate(odd).view(np.int64).T], fields=list(ODD)))
+                pa.StructArray.from_arrays([pa.array(w) for w in np.concatenate(odd).view(np.int64).T], fields=list(ODD)), parities)
 
     return profile
 
@@ -122,6 +138,17 @@ def _sets(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         yield record_batch(SETS, [set_id(s) for s in found], [s.tobytes() for s in found])
 
 
+def _near(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """The pairs whose parity bits leave room for enough similarity."""
+    for batch in batches:
+        near = []
+        for x, y, n in zip(*(batch[c].to_pylist() for c in ("parity_a", "parity_b", "n"))):
+            size = min(len(x), len(y))
+            differ = folded(np.frombuffer(x, np.uint8), size) ^ folded(np.frombuffer(y, np.uint8), size)
+            near.append((SIMILAR + OF) * int(np.bitwise_count(differ).sum()) <= (OF - SIMILAR) * n)
+        yield batch.select(["a", "b"]).filter(pa.array(near, pa.bool_()))
+
+
 def _similar(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """The pairs whose sets are similar enough."""
     for batch in batches:
@@ -134,12 +161,21 @@ def _similar(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         yield record_batch(LINKS, [a for a, _ in links], [b for _, b in links])
 
 
+def near_pairs(pairs: DataFrame, known: DataFrame) -> DataFrame:
+    """The ``pairs`` that pass the suffix filter at full length."""
+    sets = known.select("set_id", "n", "parity").dropDuplicates(["set_id"])
+    joined = pairs.join(sets.select(F.col("set_id").alias("a"), F.col("n").alias("n_a"), F.col("parity").alias("parity_a")), "a")
+    joined = joined.join(sets.select(F.col("set_id").alias("b"), F.col("n").alias("n_b"), F.col("parity").alias("parity_b")), "b")
+    return map_arrow(joined.select("a", "b", (F.col("n_a") + F.col("n_b")).alias("n"), "parity_a", "parity_b"), _near, LINKS)
+
+
 def verified(pairs: DataFrame, docs: DataFrame, owners: DataFrame) -> DataFrame:
     """The links among stored ``pairs``; sets are taken from one document of each class."""
     needed = pairs.select(F.explode(F.array("a", "b")).alias("set_id")).distinct()
     ids = saved(needed.join(owners, "set_id").select("doc_id").distinct(), "needed-documents")
     texts = sized_join(id_and_text(docs).withColumn("key", F.coalesce("doc_id", F.lit(0))), ids.select(F.coalesce("doc_id", F.lit(0)).alias("key")).distinct(), ["key"])
-    sets = saved(map_arrow(texts.select("text"), _sets, SETS).join(needed, "set_id", "left_semi").dropDuplicates(["set_id"]), "shingle-sets")
+    # Not stored: both joins below then read what one shuffle has written.
+    sets = map_arrow(texts.select("text"), _sets, SETS).join(needed, "set_id", "left_semi").dropDuplicates(["set_id"])
     joined = pairs.join(sets.select(F.col("set_id").alias("a"), F.col("shingles").alias("set_a")), "a")
     joined = joined.join(sets.select(F.col("set_id").alias("b"), F.col("shingles").alias("set_b")), "b")
     return saved(map_arrow(joined.select("a", "b", "set_a", "set_b"), _similar, LINKS), "links")
@@ -162,7 +198,7 @@ def similar_classes(docs: DataFrame, known: DataFrame) -> DataFrame:
     links = labels = None
     for turn in range(LEADER_ROUNDS + 1):
         rows = _open_groups(shared, labels)
-        pairs = saved(_leader_pairs(rows) if turn < LEADER_ROUNDS else _all_pairs(rows), "candidate-pairs")
+        pairs = saved(near_pairs(_leader_pairs(rows) if turn < LEADER_ROUNDS else _all_pairs(rows), known), "candidate-pairs")
         if not pairs.isEmpty():
             new = verified(pairs, docs, owners)
             links = new if links is None else links.union(new)

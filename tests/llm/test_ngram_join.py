@@ -3,6 +3,7 @@
 import random
 import re
 
+import numpy as np
 import pytest
 
 from haulage.llm import components, ngram_join
@@ -59,6 +60,19 @@ def test_components(spark, monkeypatch, rounds):
         assert {r.doc_id for r in kept.collect()} == {i for i, n, c in got if i == c}
 
 
+def test_parity_never_differs_more_than_the_sets():
+    rng = np.random.default_rng(5)
+    for n in (0, 1, 60, 127, 128, 1500):
+        base = rng.integers(0, 2**63, n, dtype=np.uint64)
+        for cut in (0, n // 9, n):
+            other = np.concatenate([base[cut:], rng.integers(0, 2**63, n // 3, dtype=np.uint64)])
+            bits = [ngram_join.parity_bits(s) for s in (base, other)]
+            x, y = (ngram_join.folded(b, min(map(len, bits))) for b in bits)
+            differ = int(np.bitwise_count(x ^ y).sum())
+            assert differ <= len(np.setxor1d(base, other))
+            assert differ > 0 or n < 3
+
+
 def test_no_documents(spark):
     docs = spark.createDataFrame([], "doc_id long, text string")
     assert ngram_join.near_duplicates(docs).count() == 0
