@@ -21,17 +21,21 @@ _OTHER_BLANKS = "".join(c for c in map(chr, range(0x3001)) if c.isspace() and c
 _MARKS = (",", ".")
 _LETTERS = frozenset(string.ascii_letters)
 _LONE_SPACE = re.compile(r"(?<=\S) (?=\S)")
+_NEWLINES = re.compile(r"\n+")
 
 
 def _stretches(text: str) -> list[str]:
-    """Cut ``text`` at every single space, and before every single newline, between two visible characters.
+    """Cut ``text`` at every single space between two visible characters, and before newlines.
 
     No token of a tokenizer that splits words before their space, or drops
-    white space, crosses such a place.  The first stretch is marked by a space
-    in front, which no other one has.
+    white space, crosses such a place.  Newlines in a row can be one token and
+    stay together.  The first stretch is marked by a space in front, which no
+    other one has.
     """
     if "  " in text or " \n" in text or "\n " in text or text[:1] == " " or text[-1:] == " " or any(c in text for c in _OTHER_BLANKS):
         found = _LONE_SPACE.split(text)
+    elif "\n\n" in text:
+        found = _NEWLINES.sub(r" \g<0>", text).split(" ")
     else:
         found = text.replace("\n", " \n").split(" ")
     found[0] = " " + found[0]
