@@ -22,9 +22,10 @@ INK = r"[^\x20\x09-\x0D]"
 SYMBOLS = r"[#*$%&|<>]"
 
 MIN_WORDS = 50
-#: A rate fails when it is over both its floor and ``upper + SPREAD * (upper - median)`` of its group.
-UPPER_QUANTILE = 0.9
-SPREAD = 3.0
+#: A rate fails when it is over both its floor and ``median + SPREAD * (median - lower)`` of its group.
+#: Junk has high rates: short of half a group, it leaves both quantiles among those of good documents.
+LOWER_QUANTILE = 0.1
+SPREAD = 4.0
 #: Rates up to these are ordinary in any text, however uniform its group is.
 FLOORS = {"symbol_rate": 0.05, "dup_line_rate": 0.5, "repeat_rate": 0.4, "word_length": 15.0}
 #: Groups with fewer documents are judged by their language's sketch or, failing that, by that of all documents.
@@ -103,9 +104,9 @@ def cutoffs(rows: DataFrame) -> DataFrame:
 
     def limits(table: DataFrame, prefix: str) -> list[Column]:
         def limit(rate: str) -> Column:
-            upper = F.kll_sketch_get_quantile_double(rate, F.lit(UPPER_QUANTILE))
+            lower = F.kll_sketch_get_quantile_double(rate, F.lit(LOWER_QUANTILE))
             middle = F.kll_sketch_get_quantile_double(rate, F.lit(0.5))
-            return F.greatest(F.lit(FLOORS[rate]), upper + SPREAD * (upper - middle))
+            return F.greatest(F.lit(FLOORS[rate]), middle + SPREAD * (middle - lower))
 
         return [F.col("n").alias(f"{prefix}_n"), *(limit(r).alias(f"{prefix}_{r}") for r in FLOORS)]
 

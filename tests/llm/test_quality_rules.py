@@ -39,6 +39,14 @@ def test_measures_and_verdicts(spark):
     assert kept.columns == docs.columns and kept.count() == 302
 
 
+def test_much_junk_in_one_source(spark):
+    # Invented texts: three in ten are full of symbols.
+    words = [[f"w{(i * 7 + k * k) % 997}" for k in range(80)] for i in range(400)]
+    rows = [(i, (" # " if i % 10 < 3 else " ").join(w), "en", "web") for i, w in enumerate(words)]
+    docs = spark.createDataFrame(rows, "doc_id long, text string, lang string, source string")
+    assert {r.doc_id for r in quality_rules.keep_good(docs).collect()} == {i for i in range(400) if i % 10 >= 3}
+
+
 def test_no_documents(spark):
     docs = spark.createDataFrame([], "doc_id long, text string, lang string, source string")
     assert quality_rules.keep_good(docs).count() == 0
