@@ -48,7 +48,7 @@ LEADER_ROUNDS = 1
 ODD = pa.struct([(f"w{k}", pa.int64()) for k in range(4)])
 COUNTS = pa.schema([("slot", pa.int64()), ("n", pa.int64())])
 PROFILES = pa.schema([
-    ("doc_id", pa.int64()), ("set_id", pa.int64()), ("n", pa.int32()), ("prefix", pa.list_(pa.int64())), ("odd", ODD),
+    ("doc_id", pa.int64()), ("text_hash", pa.int64()), ("set_id", pa.int64()), ("n", pa.int32()), ("prefix", pa.list_(pa.int64())), ("odd", ODD),
     ("parity", pa.binary())])
 SETS = pa.schema([("set_id", pa.int64()), ("shingles", pa.binary())])
 LINKS = pa.schema([("a", pa.int64()), ("b", pa.int64())])
@@ -118,7 +118,7 @@ def _profiles(classes: np.ndarray) -> Callable[[Iterator[pa.RecordBatch]], Itera
             bounds = np.cumsum([0, *map(len, prefixes)])
             values = np.concatenate(prefixes) if prefixes else np.zeros(0, np.int64)
             yield record_batch(
-                PROFILES, batch["doc_id"], ids, sizes, pa.ListArray.from_arrays(pa.array(bounds, pa.int32()), pa.array(values)),
+                PROFILES, batch["doc_id"], batch["text_hash"], ids, sizes, pa.ListArray.from_arrays(pa.array(bounds, pa.int32()), pa.array(values)),
                 pa.StructArray.from_arrays([pa.array(w) for w in np.concatenate(odd).view(np.int64).T], fields=list(ODD)), parities)
 
     return profile
@@ -129,7 +129,7 @@ def profiles(docs: DataFrame) -> DataFrame:
     counts = map_arrow(docs, _counts, COUNTS).groupBy("slot").agg(F.sum("n").alias("n")).toArrow()  # one row for each slot at most
     classes = np.zeros(1 << SLOT_BITS, np.uint64)
     classes[counts["slot"].to_numpy()] = np.minimum(127, 4 * np.log2(counts["n"].to_numpy())).astype(np.uint64) << np.uint64(56)
-    return saved(map_arrow(docs, _profiles(classes), PROFILES), "shingle-profiles")
+    return saved(map_arrow(docs.withColumn("text_hash", F.xxhash64("text")), _profiles(classes), PROFILES), "shingle-profiles")
 
 
 def _sets(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -249,20 +249,39 @@ def _candidates(pairs: DataFrame) -> DataFrame:
 
 
 def keep_one(docs: DataFrame) -> DataFrame:
-    """One document of each component, the one with the smallest ``doc_id``, and all documents without words."""
+    """One document of each component, the one with the smallest ``doc_id``, and all documents without words.
+
+    A document is known by its ``doc_id`` and text, since ids can be missing or repeated.
+    """
     rows = docs.select(F.struct(*(F.col(f"`{c}`") for c in docs.columns)).alias("row"))
-    rows = rows.withColumn("doc_id", F.col("row.doc_id").cast("long"))
-    found = near_duplicates(docs)
-    dropped = found.where("n_shingles > 0 and not (doc_id <=> component_id)").select("doc_id").distinct()
-    return sized_join(rows, saved(dropped, "near-copies"), ["doc_id"], "left_anti").select("row.*")
+    rows = rows.withColumn("key", _key(F.col("row.doc_id").cast("long"), F.xxhash64(F.coalesce("row.text", F.lit("")))))
+    members = document_components(docs).where("n > 0").select("component", _key(F.col("doc_id"), F.col("text_hash")).alias("key"))
+    members = members.join(members.groupBy("component").agg(F.min("key").alias("first")), "component")
+    dropped = saved(members.where("key <> first").select("key").distinct(), "near-copies")
+    kept = sized_join(rows, dropped, ["key"], "left_anti")
+    repeated = saved(members.where("key = first").groupBy("key").count().where("count > 1").select("key"), "repeated-documents")
+    if not repeated.isEmpty():
+        one = sized_join(kept, repeated, ["key"], "left_semi").groupBy("key").agg(F.first("row").alias("row"))
+        kept = sized_join(kept, repeated, ["key"], "left_anti").select("key", "row").union(one)
+    return kept.select("row.*")
 
 
-def near_duplicates(docs: DataFrame) -> DataFrame:
-    """Every document with the size of its set and the smallest document it is linked with, itself included."""
+def _key(doc_id: Column, text_hash: Column) -> Column:
+    """Sorts by ``doc_id``, missing ones last; equal also where both are missing."""
+    return F.struct(doc_id.isNull().alias("no_id"), doc_id.alias("doc_id"), text_hash.alias("text_hash"))
+
+
+def document_components(docs: DataFrame) -> DataFrame:
+    """Every document with its set, the set's size ``n`` and its component."""
     known = profiles(docs)
     labels = similar_classes(docs, known)
-    rows = known.select("doc_id", "set_id", "n").join(labels.withColumnRenamed("node", "set_id"), "set_id", "left")
-    rows = saved(rows.withColumn("component", F.coalesce("component", "set_id")), "document-components")
+    rows = known.select("doc_id", "text_hash", "set_id", "n").join(labels.withColumnRenamed("node", "set_id"), "set_id", "left")
+    return saved(rows.withColumn("component", F.coalesce("component", "set_id")), "document-components")
+
+
+def near_duplicates(docs: DataFrame) -> DataFrame:
+    """Every document with the size of its set and the smallest document it is linked with, itself included."""
+    rows = document_components(docs)
     smallest = rows.where("n > 0").groupBy("component").agg(F.min("doc_id").alias("smallest"))
     return rows.join(smallest, "component", "left").select(
         "doc_id", F.col("n").cast("long").alias("n_shingles"), F.when(F.col("n") > 0, F.col("smallest")).otherwise(F.col("doc_id")).alias("component_id"))

@@ -73,6 +73,19 @@ def test_parity_never_differs_more_than_the_sets():
             assert differ > 0 or n < 3
 
 
+def test_one_is_kept_when_ids_are_missing_or_repeated(spark):
+    # Invented texts: five groups of near copies.
+    group = [" ".join(f"{name}{k}" for k in range(60)) for name in "abcde"]
+    rows = [
+        (1, group[0]), (None, group[0] + " more"), (None, group[0]),
+        (None, group[1]), (None, group[1]), (None, group[1] + " more"),
+        (2, group[2]), (3, group[2] + " more"), (3, group[3]),
+        (4, group[4]), (4, group[4]), (None, ""), (None, None)]
+    docs = spark.createDataFrame(rows, "doc_id long, text string").repartition(3)
+    kept = [(r.doc_id, (r.text or "")[:1]) for r in ngram_join.keep_one(docs).collect()]
+    assert sorted(kept, key=str) == sorted([(1, "a"), (None, "b"), (2, "c"), (3, "d"), (4, "e"), (None, ""), (None, "")], key=str)
+
+
 def test_no_documents(spark):
     docs = spark.createDataFrame([], "doc_id long, text string")
     assert ngram_join.near_duplicates(docs).count() == 0
