@@ -12,6 +12,8 @@ a single task; instead offsets are cut into fixed blocks:
 
 Every sort is bounded by the block size, however large a partition grows.
 
+The same table gives the group's final clock, so the records are read twice.
+
 Records may still hold copies (same group and order value): the carry-in
 and the final clock are maxima, which copies do not change, and the rows
 are deduplicated after being hashed by (group, block).  That one shuffle
@@ -28,6 +30,22 @@ from pyspark.sql import functions as F
 BLOCK_OFFSETS = 1 << 18
 
 
+def block_maxima(records: DataFrame, group: str = "partition", order: str = "offset", time: str = "ts", block_offsets: int = BLOCK_OFFSETS) -> DataFrame:
+    """The greatest ``time`` of every block of offsets."""
+    # Joins add this filter; stated here, every use has the same plan and Spark computes it once.
+    blocked = records.where(F.col(group).isNotNull()).withColumn("_block", F.floor(F.col(order) / block_offsets))
+    return blocked.groupBy(group, "_block").agg(F.max(time).alias("_block_max"))
+
+
+def latest_time(records: DataFrame) -> DataFrame:
+    """One row with the greatest ts of all partitions, ``latest``.
+
+    It is taken from the same table of blocks as the clock, so a plan that
+    holds both computes that table once.
+    """
+    return block_maxima(records).agg(F.max("_block_max").alias("latest"))
+
+
 def with_stream_time(
     records: DataFrame,
     out: str = "stream_time",
@@ -36,17 +54,21 @@ def with_stream_time(
     order: str = "offset",
     time: str = "ts",
     block_offsets: int = BLOCK_OFFSETS,
+    final: str | None = None,
 ) -> DataFrame:
     """Records once each, with the clock at each: max ``time`` over its group up to it.
 
+    ``final`` names a further column for the clock after the group's last record.
+
     ``inclusive`` counts the record itself; otherwise only strictly earlier
     offsets count and the first record of a group gets null.  Rows with
     equal (group, order) must be whole-row copies; one of them is kept.
     """
     blocked = records.withColumn("_block", F.floor(F.col(order) / block_offsets))
-    per_block = blocked.groupBy(group, "_block").agg(F.max(time).alias("_block_max"))
+    per_block = block_maxima(records, group, order, time, block_offsets)
     before = Window.partitionBy(group).orderBy("_block").rowsBetween(Window.unboundedPreceding, -1)
-    carry = per_block.select(group, "_block", F.max("_block_max").over(before).alias("_carry"))
+    ends = [F.max("_block_max").over(Window.partitionBy(group)).alias(final)] if final else []
+    carry = per_block.select(group, "_block", F.max("_block_max").over(before).alias("_carry"), *ends)
     upto = -1 if not inclusive else Window.currentRow
     inside = Window.partitionBy(group, "_block").orderBy(order).rowsBetween(Window.unboundedPreceding, upto)
     unique = blocked.repartition(group, "_block").distinct()
@@ -57,7 +79,3 @@ def with_stream_time(
         .drop("_block", "_inside", "_carry")
     )
 
-
-def final_stream_time(records: DataFrame, group: str = "partition", time: str = "ts", out: str = "final_time") -> DataFrame:
-    """The clock of each group after its last record."""
-    return records.groupBy(group).agg(F.max(time).alias(out))

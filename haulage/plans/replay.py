@@ -24,44 +24,51 @@ def _closes_at(start: F.Column) -> F.Column:
 
 
 def marked(records: DataFrame) -> DataFrame:
-    """Records, once each, with window_start, stream_time and a ``late`` flag.
+    """Records, once each, with window_start, stream_time, final_time and a ``late`` flag.
 
     ``records`` may hold copies; the clock deduplicates them in the same
     shuffle that orders each partition's offsets.
     """
-    clocked = clock.with_stream_time(records)
+    clocked = clock.with_stream_time(records, final="final_time")
     start = windows.window_start(F.col("ts"))
     return clocked.withColumn("window_start", start).withColumn(
         "late", _closes_at(start) <= F.col("stream_time")
     )
 
 
-def _closed_windows(kept: DataFrame, records: DataFrame, count_name: str, extra) -> DataFrame:
-    final = clock.final_stream_time(records)
-    counted = kept.groupBy("partition", "city", "window_start").agg(
-        F.count(F.lit(1)).alias(count_name), *extra, F.max("ts").alias("ts")
+def _closed_windows(records: DataFrame, count_name: str, extra) -> DataFrame:
+    """Windows of each partition that its own clock has closed, without late records."""
+    counted = marked(records).where(~F.col("late")).groupBy("partition", "city", "window_start").agg(
+        F.count(F.lit(1)).alias(count_name), *extra, F.max("ts").alias("ts"), F.max("final_time").alias("final_time")
     )
-    return (
-        counted.join(final, "partition")
-        .where(_closes_at(F.col("window_start")) <= F.col("final_time"))
-        .withColumn("window_end", F.timestamp_millis(F.unix_millis("window_start") + windows.WINDOW_MS))
-        .drop("final_time")
+    return counted.where(_closes_at(F.col("window_start")) <= F.col("final_time")).withColumn(
+        "window_end", F.timestamp_millis(F.unix_millis("window_start") + windows.WINDOW_MS)
     )
 
 
+def _merged_windows(records: DataFrame, count_name: str) -> DataFrame:
+    """Windows over the kept records of all partitions, closed by the latest record of any.
+
+    Each partition drops late records by its own clock; what it keeps counts
+    even where that clock has not closed the window yet.
+    """
+    kept = marked(records).where(~F.col("late"))
+    counted = kept.groupBy("city", "window_start").agg(F.count(F.lit(1)).alias(count_name), F.max("ts").alias("ts"))
+    latest = clock.latest_time(records)
+    return counted.join(F.broadcast(latest), _closes_at(F.col("window_start")) <= F.col("latest")).drop("latest")
+
+
 def available_trucks_replay(truck_reports: DataFrame) -> DataFrame:
     """Closed supply windows per (partition, city, window) after per-record late drops."""
     supply = windows.supply_records(truck_reports, dedup=False)
-    kept = marked(supply).where(~F.col("late"))
-    out = _closed_windows(kept, supply, "fleetSize", [windows.last_arrival("country").alias("country")])
+    out = _closed_windows(supply, "fleetSize", [windows.last_arrival("country").alias("country")])
     return out.select("partition", "city", "window_start", "window_end", "fleetSize", "country", "ts")
 
 
 def aggregated_tasks_replay(task_records: DataFrame) -> DataFrame:
     """Closed demand windows per (partition, city, window) after per-record late drops."""
     demand = windows.demand_records(task_records, dedup=False)
-    kept = marked(demand).where(~F.col("late"))
-    out = _closed_windows(kept, demand, "requiredFleet", [])
+    out = _closed_windows(demand, "requiredFleet", [])
     return out.select("partition", "city", "window_start", "window_end", "requiredFleet", "ts")
 
 
@@ -87,22 +94,25 @@ def late_rate_by_city(truck_reports: DataFrame, task_records: DataFrame) -> Data
 
 
 def dispatch_end_to_end_replay(truck_reports: DataFrame, task_records: DataFrame) -> DataFrame:
-    """Servable tasks per city from replayed windows of every partition.
+    """Servable tasks per city when all partitions feed one counter.
 
-    Each partition's closed windows are merged per (city, window): counts
-    add up and the stamp is the latest of them, as the downstream join sees
-    one result per city and window.  Pairs and totals then follow the
-    complete-history flow.
+    Records that are late for their own partition are dropped; the others are
+    counted together, and a window is reported once any partition has passed it.
     """
-    s = available_trucks_replay(truck_reports).groupBy("city", "window_start").agg(
-        F.sum("fleetSize").alias("fleetSize"), F.max("ts").alias("ts")
-    )
-    d = aggregated_tasks_replay(task_records).groupBy("city", "window_start").agg(
-        F.sum("requiredFleet").alias("requiredFleet"), F.max("ts").alias("ts")
-    )
+    s = _merged_windows(windows.supply_records(truck_reports, dedup=False), "fleetSize")
+    d = _merged_windows(windows.demand_records(task_records, dedup=False), "requiredFleet")
     return totals(joins.interval_join(s, d))
 
 
+def possible_tasks_replay_partitioned(truck_reports: DataFrame, task_records: DataFrame) -> DataFrame:
+    """Servable tasks per topic partition and city, each partition replayed alone."""
+    place = F.struct("partition", "city")
+    s = available_trucks_replay(truck_reports).withColumn("place", place)
+    d = aggregated_tasks_replay(task_records).withColumn("place", place)
+    out = totals(joins.interval_join(s, d, key="place"), key="place")
+    return out.select("place.partition", "place.city", "numberOfTasks")
+
+
 def late_lag_by_city_window(truck_reports: DataFrame, task_records: DataFrame) -> DataFrame:
     """Per source, city and window: late records and how far past the window's close they came.
 
