@@ -75,7 +75,7 @@ TOPIC_SCHEMAS = {
     "city_dim": CITY_DIM,
 }
 
-#: Truck status record as framed binary (field order matters for the codec).
+#: Fields of the framed binary records, in the order that the codec needs.
 TRUCK_STATUS_FIELDS = [
     ("truckId", "string"),
     ("mileage", "double"),
@@ -83,6 +83,15 @@ TRUCK_STATUS_FIELDS = [
     ("city", "string"),
     ("country", "string"),
 ]
-
-#: Per-city total as framed binary: numberOfTasks then city.
+SUPPLY_WINDOW_FIELDS = [("fleetSize", "int"), ("city", "string"), ("country", "string")]
 POSSIBLE_TASKS_FIELDS = [("numberOfTasks", "int"), ("city", "string")]
+TASK_FIELDS = [("taskId", "string"), ("city", "string")]
+DEMAND_WINDOW_FIELDS = [("requiredFleet", "int"), ("city", "string")]
+
+#: Schema ids in the frames of each topic, unless the caller names others.
+TRUCK_STATUS_ID, SUPPLY_WINDOW_ID, POSSIBLE_TASKS_ID, TASK_ID, DEMAND_WINDOW_ID = 1, 2, 3, 4, 5
+
+#: An outgoing topic: the record key, its event time and the framed value.
+KEYED_FRAMES = StructType(
+    [StructField("key", StringType()), StructField("ts", TimestampType()), StructField("value", BinaryType())]
+)

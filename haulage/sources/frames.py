@@ -1,33 +1,24 @@
 """Framed binary topic values: magic byte 0, a 4-byte big-endian schema id, an Avro body.
 
-The frame header is checked with Spark expressions; the Avro body is encoded
-and decoded by Arrow-batched pandas UDFs over a small per-record helper,
-since Spark has no built-in for the body without the optional Avro package.
+The frame header is checked with Spark expressions; the Avro bodies of a whole
+Arrow batch are encoded and decoded at once, since Spark has no built-in for
+them without the optional Avro package.
 """
 
 from __future__ import annotations
 
 import sys
 
-import pandas as pd
+import pyarrow as pa
 from pyspark import cloudpickle
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import (
-    BinaryType,
-    BooleanType,
-    DoubleType,
-    IntegerType,
-    LongType,
-    StringType,
-    StructField,
-    StructType,
-)
+from pyspark.sql.types import BinaryType, BooleanType, DoubleType, IntegerType, LongType, StringType, StructField, StructType
 
 from haulage.functions import avro_binary
-from haulage.functions.avro_binary import BodyError, TrailingBytes, decode_record, encode_record
+from haulage.functions.avro_binary import BAD_BODY, INT_MAX, TRAILING_BYTES, decode_batch, encode_batch
 from haulage.operators.validation import first_failure
-from haulage.schemas import POSSIBLE_TASKS_FIELDS, TRUCK_STATUS_FIELDS
+from haulage.schemas import POSSIBLE_TASKS_FIELDS, TASK_FIELDS, TASK_ID, TRUCK_STATUS_FIELDS, TRUCK_STATUS_ID
 from haulage.sources.topics import distinct_records
 
 # Ship the codec to Python workers with the UDFs themselves, so executors
@@ -35,10 +26,9 @@ from haulage.sources.topics import distinct_records
 cloudpickle.register_pickle_by_value(avro_binary)
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
-TRUCK_STATUS_SCHEMA_ID = 1
 STATUS_COLUMNS = ["partition", "offset", "ts", "truckId", "mileage", "available", "city", "country"]
 
-_SPARK_TYPES = {
+SPARK_TYPES = {
     "string": StringType(),
     "double": DoubleType(),
     "boolean": BooleanType(),
@@ -47,63 +37,27 @@ _SPARK_TYPES = {
 }
 
 
-def _nan_flag(name: str) -> str:
-    return f"{name}_is_nan"
+def decoded(body: Column, fields: list[tuple[str, str]]) -> Column:
+    """Binary bodies as structs of their fields and an ``error``."""
+    kind = StructType([*(StructField(n, SPARK_TYPES[k]) for n, k in fields), StructField("error", StringType())])
 
-
-def _decoded_type(fields) -> StructType:
-    # Arrow turns a pandas NaN into null, so each double travels with a NaN flag.
-    flags = [StructField(_nan_flag(n), BooleanType()) for n, k in fields if k == "double"]
-    return StructType(
-        [StructField(n, _SPARK_TYPES[k]) for n, k in fields] + flags + [StructField("error", StringType())]
-    )
-
-
-def _decoder(fields):
-    names = [n for n, _ in fields]
-    doubles = [i for i, (_, k) in enumerate(fields) if k == "double"]
-    columns = names + [_nan_flag(names[i]) for i in doubles] + ["error"]
-    empty = [None] * (len(names) + len(doubles))
-
-    def decode_bodies(bodies: pd.Series) -> pd.DataFrame:
-        rows = []
-        for body in bodies:
-            if body is None:
-                rows.append(empty + [None])
-                continue
-            try:
-                values = decode_record(bytes(body), fields)
-            except TrailingBytes:
-                rows.append(empty + ["trailing_bytes"])
-                continue
-            except BodyError:
-                rows.append(empty + ["bad_body"])
-                continue
-            rows.append(values + [values[i] != values[i] for i in doubles] + [None])
-        return pd.DataFrame(rows, columns=columns)
+    def decode(bodies: pa.Array) -> pa.Array:
+        return decode_batch(bodies, fields)
 
     # Marked so that a filter on the outcome does not run the decoder a second time.
-    return F.pandas_udf(decode_bodies, _decoded_type(fields)).asNondeterministic()
+    return F.arrow_udf(decode, kind).asNondeterministic()(body)
 
 
-def decoded_field(struct_col: str, name: str, kind: str) -> Column:
-    """A decoded field, with NaN restored for doubles."""
-    value = F.col(f"{struct_col}.{name}")
-    if kind == "double":
-        return F.when(F.col(f"{struct_col}.{_nan_flag(name)}"), F.lit(float("nan"))).otherwise(value).alias(name)
-    return value.alias(name)
+def encoded(fields: list[tuple[str, str]], *columns: Column) -> Column:
+    """The binary body of a record with these columns as its fields.
 
+    A 32-bit field given a larger number fails the job.
+    """
 
-def _encoder(fields):
-    def encode_rows(*cols: pd.Series) -> pd.Series:
-        return pd.Series([encode_record(vals, fields) for vals in zip(*cols)], dtype=object)
+    def encode(*values: pa.Array) -> pa.Array:
+        return encode_batch(list(values), fields)
 
-    return F.pandas_udf(encode_rows, BinaryType())
-
-
-decode_truck_status = _decoder(TRUCK_STATUS_FIELDS)
-encode_truck_status = _encoder(TRUCK_STATUS_FIELDS)
-encode_possible_tasks = _encoder(POSSIBLE_TASKS_FIELDS)
+    return F.arrow_udf(encode, BinaryType())(*(columns or [F.col(name) for name, _ in fields]))
 
 
 def frame_header(schema_id: int) -> Column:
@@ -120,30 +74,29 @@ def schema_id_of(value: Column) -> Column:
     return F.conv(F.hex(F.substring(value, 2, 4)), 16, 10).cast("bigint")
 
 
-def parsed_frames(status_frames: DataFrame, schema_id: int = TRUCK_STATUS_SCHEMA_ID) -> DataFrame:
-    """Every frame once with its decoded fields and a quarantine ``reason``."""
-    recs = distinct_records(status_frames.select("partition", "offset", "ts", "value"))
+def parsed_values(
+    records: DataFrame, fields: list[tuple[str, str]], schema_id: int, envelope: tuple[str, ...] = ("partition", "offset", "ts")
+) -> DataFrame:
+    """Records with their ``value`` decoded and a quarantine ``reason``; works on streams too."""
     v = F.col("value")
     header_ok = (F.length(v) >= 5) & (F.hex(F.substring(v, 1, 1)) == "00")
     good_header = header_ok & (schema_id_of(v) == schema_id)
-    body = F.when(good_header, F.substr(v, F.lit(6)))
-    recs = recs.withColumn("_d", decode_truck_status(body))
+    records = records.select(*envelope, "value").withColumn("_d", decoded(F.when(good_header, F.substr(v, F.lit(6))), fields))
     reason = first_failure(
         [
             ("null_value", v.isNull()),
             ("bad_magic", ~header_ok),
             ("bad_schema", schema_id_of(v) != schema_id),
-            ("bad_body", F.col("_d.error") == "bad_body"),
-            ("trailing_bytes", F.col("_d.error") == "trailing_bytes"),
+            *((error, F.col("_d.error") == error) for error in (BAD_BODY, TRAILING_BYTES)),
         ]
     )
-    return recs.select(
-        "partition",
-        "offset",
-        "ts",
-        *[decoded_field("_d", n, k) for n, k in TRUCK_STATUS_FIELDS],
-        reason.alias("reason"),
-    )
+    return records.select(*envelope, *(F.col(f"_d.{n}").alias(n) for n, _ in fields), reason.alias("reason"))
+
+
+def parsed_frames(status_frames: DataFrame, schema_id: int = TRUCK_STATUS_ID) -> DataFrame:
+    """Every truck status frame once with its decoded fields and a quarantine ``reason``."""
+    once = distinct_records(status_frames.select("partition", "offset", "ts", "value"))
+    return parsed_values(once, TRUCK_STATUS_FIELDS, schema_id)
 
 
 def decode_status_frames(status_frames: DataFrame) -> DataFrame:
@@ -171,12 +124,12 @@ def encodable_status(truck_reports: DataFrame) -> DataFrame:
     return recs.withColumn("complete", complete)
 
 
-def status_frame(schema_id: int = TRUCK_STATUS_SCHEMA_ID) -> Column:
+def status_frame(schema_id: int = TRUCK_STATUS_ID) -> Column:
     """Framed binary value of a flattened truck status row."""
-    return frame(schema_id, encode_truck_status(*[F.col(n) for n, _ in TRUCK_STATUS_FIELDS]))
+    return frame(schema_id, encoded(TRUCK_STATUS_FIELDS))
 
 
-def encode_status(truck_reports: DataFrame, schema_id: int = TRUCK_STATUS_SCHEMA_ID) -> tuple[DataFrame, DataFrame]:
+def encode_status(truck_reports: DataFrame, schema_id: int = TRUCK_STATUS_ID) -> tuple[DataFrame, DataFrame]:
     """(encoded records: partition, offset, value; rejects with a null field: partition, offset, reason)."""
     recs = encodable_status(truck_reports)
     encoded = recs.where("complete").select("partition", "offset", status_frame(schema_id).alias("value"))
@@ -184,10 +137,27 @@ def encode_status(truck_reports: DataFrame, schema_id: int = TRUCK_STATUS_SCHEMA
     return encoded, rejects
 
 
-def encode_totals(totals: DataFrame, schema_id: int) -> DataFrame:
-    """Framed per-city totals with a 32-bit count; a total that does not fit fails the job."""
-    n = F.col("numberOfTasks")
-    checked = F.when(
-        n > 2147483647, F.raise_error(F.concat(F.lit("numberOfTasks overflows int32 for city "), F.col("city")))
-    ).otherwise(n).cast("int")
-    return totals.select("city", frame(schema_id, encode_possible_tasks(checked, F.col("city"))).alias("value"))
+def fits_int(name: str) -> Column:
+    """A count that goes into a 32-bit field; one that does not fit fails the job instead of wrapping."""
+    n = F.col(name)
+    problem = F.concat(F.lit(f"{name} overflows int32 for city "), F.coalesce("city", F.lit("null")))
+    return F.when(n > INT_MAX, F.raise_error(problem)).otherwise(n).cast("int")
+
+
+def encode_tasks(task_records: DataFrame, schema_id: int = TASK_ID) -> DataFrame:
+    """Task records with both fields as framed values: partition, offset, ts, value."""
+    recs = distinct_records(task_records.select("partition", "offset", "ts", "taskId", "city"))
+    complete = recs.where(F.col("taskId").isNotNull() & F.col("city").isNotNull())
+    return complete.select("partition", "offset", "ts", frame(schema_id, encoded(TASK_FIELDS)).alias("value"))
+
+
+def encode_windows(windows: DataFrame, fields: list[tuple[str, str]], schema_id: int) -> DataFrame:
+    """Window results as outgoing records: their city as key, ts and the framed value."""
+    body = encoded(fields, *(fits_int(n) if kind == "int" else F.coalesce(n, F.lit("")) for n, kind in fields))
+    return windows.select(F.col("city").alias("key"), "ts", frame(schema_id, body).alias("value"))
+
+
+def encode_totals(totals: DataFrame, schema_id: int, keep: tuple[str, ...] = ()) -> DataFrame:
+    """Framed per-city totals with a 32-bit count, beside the columns to ``keep``."""
+    body = encoded(POSSIBLE_TASKS_FIELDS, fits_int("numberOfTasks"), F.col("city"))
+    return totals.select("city", *keep, frame(schema_id, body).alias("value"))

@@ -50,10 +50,6 @@ def write_records(records: DataFrame, path: str | None = None, kafka_options: di
         ).save()
 
 
-def read_records(spark: SparkSession, path: str, schema) -> DataFrame:
-    return read_table(spark, path, schema)
-
-
 def topic_roundtrip(spark: SparkSession, truck_reports: DataFrame, path: str) -> DataFrame:
     """Write truck records with envelope and headers to ``path``; read them back as declared."""
     distinct_records(truck_reports).write.partitionBy("partition").parquet(path)

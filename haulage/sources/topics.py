@@ -26,15 +26,20 @@ def read_topic(spark: SparkSession, landing_dir: str, table: str) -> DataFrame:
 
 def read_stream(
     spark: SparkSession,
-    path: str,
+    path: str | DataFrame,
     schema: StructType,
     max_files_per_trigger: int | None = None,
 ) -> DataFrame:
     """Streaming read of a landing folder, or of one landed file.
 
+    A stream of the declared schema (from ``read_kafka``, say) is taken as it
+    is, so every job that reads its input here runs over any source.
+
     A file source watches a folder; when ``path`` names a single file the
     source watches its folder and admits only that file name.
     """
+    if isinstance(path, DataFrame):
+        return path
     reader = spark.readStream.schema(schema)
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
@@ -44,15 +49,6 @@ def read_stream(
     return reader.parquet(path)
 
 
-def read_topic_stream(
-    spark: SparkSession, landing_dir: str, table: str, max_files_per_trigger: int | None = None
-) -> DataFrame:
-    """Streaming read of one topic table of a landing folder."""
-    return read_stream(
-        spark, landing_file(landing_dir, table), TOPIC_SCHEMAS[table], max_files_per_trigger
-    )
-
-
 def distinct_records(df: DataFrame) -> DataFrame:
     """One row per record: rows repeating a (partition, offset) are copies.
 
@@ -86,6 +82,13 @@ def list_subfolders(spark: SparkSession, path: str) -> list[str]:
     return sorted(s.getPath().getName() for s in fs.listStatus(hpath) if s.isDirectory())
 
 
+def make_folder(spark: SparkSession, path: str) -> str:
+    """Create ``path`` unless it is there, so that a stream can watch it before anything lands."""
+    hpath = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(path)
+    hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).mkdirs(hpath)
+    return path
+
+
 def path_exists(spark: SparkSession, path: str) -> bool:
     jvm = spark.sparkContext._jvm
     hpath = jvm.org.apache.hadoop.fs.Path(path)

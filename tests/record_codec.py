@@ -1,4 +1,4 @@
-"""Avro binary encoding of flat records of primitive fields.
+"""A plain codec for Avro binary records, one record at a time, to compare the batch codec with.
 
 Supported field types: string, double, boolean, int, long.  Integers are
 zig-zag variable-length; a string is its UTF-8 byte length followed by the

@@ -10,11 +10,11 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import BinaryType, IntegerType, LongType, StructField, StructType, TimestampType
 
 from haulage import jobs
-from haulage.functions.avro_binary import decode_record, encode_record, zigzag_varint
 from haulage.schemas import POSITION_FEED, TRUCK_STATUS_FIELDS
 from haulage.plans import topic_health
 from haulage.sources import frames, positions, publish
 from tests.conftest import landing, landing_folders
+from tests.record_codec import decode_record, encode_record, zigzag_varint
 from tests.rows import at, trucks
 
 FRAMES = StructType(

@@ -4,11 +4,11 @@ from __future__ import annotations
 
 from pyspark.sql import functions as F
 
-from haulage.functions.avro_binary import encode_record
 from haulage.plans import ingest, quality, replay
 from haulage.schemas import CITY_DIM, POSITION_FEED, STATUS_FRAMES, TASK_RECORDS, TRUCK_REPORTS, TRUCK_STATUS_FIELDS
 from haulage.sources import frames, positions
 from tests.conftest import landing, landing_folders
+from tests.record_codec import encode_record
 from tests.rows import at
 
 DIM = [(0, "VELMORA", "Estovia"), (1, "ALDERHEIM", "Arvenia")]
