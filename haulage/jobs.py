@@ -15,10 +15,11 @@ from pyspark.sql import functions as F
 
 from haulage.config import configure, landing_file, run_folder
 from haulage.operators import latest, windows
-from haulage.plans import analysis, dispatch, flow, ingest, quality, replay, state, topic_health
+from haulage.plans import analysis, assignment, dispatch, flow, history, ingest, quality, replay, state, topic_health
+from haulage.schemas import KEYED_FRAMES
 from haulage.sources import frames, positions, publish
 from haulage.sources.topics import read_topic
-from haulage.streaming import alerts, chain, merges
+from haulage.streaming import alerts, chain, framed, merges
 from haulage.streaming import ingest as live
 from haulage.streaming import windows as sw
 
@@ -67,7 +68,9 @@ def possible_tasks(spark: SparkSession, landing_dir: str) -> DataFrame:
 def possible_tasks_changelog(spark: SparkSession, landing_dir: str) -> DataFrame:
     """Running total per city after each pair."""
     trucks, tasks = _tables(spark, landing_dir, "truck_reports", "task_records")
-    return dispatch.possible_tasks_changelog(trucks, tasks)
+    out = run_folder(spark, "possible_tasks_changelog")
+    dispatch.pairs(trucks, tasks).write.parquet(out)
+    return dispatch.possible_tasks_changelog(spark.read.parquet(out))
 
 
 def latest_per_key(spark: SparkSession, landing_dir: str) -> DataFrame:
@@ -180,6 +183,12 @@ def dispatch_end_to_end_replay(spark: SparkSession, landing_dir: str) -> DataFra
     return replay.dispatch_end_to_end_replay(trucks, tasks)
 
 
+def possible_tasks_replay_partitioned(spark: SparkSession, landing_dir: str) -> DataFrame:
+    """Servable tasks per topic partition and city, each partition replayed alone."""
+    trucks, tasks = _tables(spark, landing_dir, "truck_reports", "task_records")
+    return replay.possible_tasks_replay_partitioned(trucks, tasks)
+
+
 # --- topic partition health ----------------------------------------------
 
 TOPICS = ["truck_reports", "task_records", "position_feed", "status_frames"]
@@ -228,7 +237,7 @@ def city_spelling_map(spark: SparkSession, landing_dir: str) -> DataFrame:
 
 def ingest_quality_report(spark: SparkSession, landing_dir: str) -> DataFrame:
     """Rejected records per topic and reason across the four ingest jobs."""
-    trucks, tasks, feed, framed, dim = _tables(
+    trucks, tasks, feed, frames_landed, dim = _tables(
         spark, landing_dir, "truck_reports", "task_records", "position_feed", "status_frames", "city_dim"
     )
     return quality.quality_report(
@@ -236,7 +245,7 @@ def ingest_quality_report(spark: SparkSession, landing_dir: str) -> DataFrame:
             "truck_reports": ingest.validated_status(trucks, dim),
             "task_records": ingest.validated_tasks(tasks, dim),
             "position_feed": positions.parsed_positions(feed),
-            "status_frames": frames.parsed_frames(framed),
+            "status_frames": frames.parsed_frames(frames_landed),
         }
     )
 
@@ -269,9 +278,9 @@ def position_latest(spark: SparkSession, landing_dir: str) -> DataFrame:
 
 def avro_decode(spark: SparkSession, landing_dir: str) -> DataFrame:
     """Typed truck statuses decoded from framed binary values; rejects quarantined."""
-    (framed,) = _tables(spark, landing_dir, "status_frames")
+    (frames_landed,) = _tables(spark, landing_dir, "status_frames")
     out = run_folder(spark, "avro_decode")
-    schema = ingest.write_split(frames.parsed_frames(framed), frames.STATUS_COLUMNS, out)
+    schema = ingest.write_split(frames.parsed_frames(frames_landed), frames.STATUS_COLUMNS, out)
     return ingest.read_outcome(spark, out, schema, ingest.CLEAN, frames.STATUS_COLUMNS)
 
 
@@ -288,8 +297,7 @@ def avro_roundtrip(spark: SparkSession, landing_dir: str) -> DataFrame:
     """Truck statuses encoded to framed binary and decoded again."""
     (trucks,) = _tables(spark, landing_dir, "truck_reports")
     recs = frames.encodable_status(trucks).where("complete")
-    framed = recs.select("partition", "offset", "ts", frames.status_frame().alias("value"))
-    return frames.decode_status_frames(framed)
+    return frames.decode_status_frames(recs.select("partition", "offset", "ts", frames.status_frame().alias("value")))
 
 
 def publish_records(spark: SparkSession, landing_dir: str) -> DataFrame:
@@ -319,9 +327,9 @@ def available_trucks_from_frames(spark: SparkSession, landing_dir: str) -> DataF
     Frames are decoded once: valid and quarantined records are written in
     one pass, and the window counts read the decoded table back.
     """
-    (framed,) = _tables(spark, landing_dir, "status_frames")
+    (frames_landed,) = _tables(spark, landing_dir, "status_frames")
     out = run_folder(spark, "available_trucks_from_frames")
-    schema = ingest.write_split(frames.parsed_frames(framed), frames.STATUS_COLUMNS, out)
+    schema = ingest.write_split(frames.parsed_frames(frames_landed), frames.STATUS_COLUMNS, out)
     statuses = ingest.read_outcome(spark, out, schema, ingest.CLEAN, frames.STATUS_COLUMNS).where(F.col("available"))
     return windows.supply_windows(statuses.select("partition", "offset", "ts", "city", "country")).select(
         "city", "window_start", "window_end", "fleetSize", "country", "ts"
@@ -358,6 +366,29 @@ def dispatch_end_to_end(spark: SparkSession, landing_dir: str) -> DataFrame:
     return result.table(spark, "totals")
 
 
+# --- dispatch plan and truck histories -----------------------------------
+
+def task_assignment(spark: SparkSession, landing_dir: str) -> DataFrame:
+    """Which available truck serves which task, and when."""
+    trucks, tasks, dim = _tables(spark, landing_dir, "truck_reports", "task_records", "city_dim")
+    out = run_folder(spark, "task_assignment")
+    return assignment.assign_tasks(spark, ingest.clean_status(trucks, dim), ingest.clean_tasks(tasks, dim), out)
+
+
+def available_truck_positions(spark: SparkSession, landing_dir: str) -> DataFrame:
+    """Available reports with the truck's last known position at that moment."""
+    trucks, feed = _tables(spark, landing_dir, "truck_reports", "position_feed")
+    out = run_folder(spark, "available_truck_positions")
+    positions.decode_positions(feed).write.parquet(out)
+    return history.available_truck_positions(trucks, spark.read.parquet(out))
+
+
+def truck_status_intervals(spark: SparkSession, landing_dir: str) -> DataFrame:
+    """History table: from when to when each truck was in which city, available or not."""
+    trucks, dim = _tables(spark, landing_dir, "truck_reports", "city_dim")
+    return history.write_status_intervals(spark, ingest.clean_status(trucks, dim), run_folder(spark, "truck_status_intervals"))
+
+
 # --- live (Structured Streaming) jobs -------------------------------------
 # Each runs its queries with an available-now trigger over what has landed,
 # under a fresh run folder, and returns what the sinks hold afterwards.
@@ -448,6 +479,14 @@ def avro_decode_stream(spark: SparkSession, landing_dir: str) -> DataFrame:
     return live.read_split(spark, f.table("statuses"), _STATUS_DDL, ingest.CLEAN, frames.STATUS_COLUMNS)
 
 
+def available_trucks_publish(spark: SparkSession, landing_dir: str) -> DataFrame:
+    """Framed counts of available trucks, keyed by city, published from framed truck statuses."""
+    configure(spark)
+    f = chain.ChainFolders(run_folder(spark, "available_trucks_publish"))
+    framed.publish_supply_windows(spark, _source(landing_dir, "status_frames"), f)
+    return spark.read.schema(KEYED_FRAMES).parquet(f.table("supply_topic"))
+
+
 def truck_status_ingest_stream(spark: SparkSession, landing_dir: str) -> DataFrame:
     """Truck status ingest run continuously; each valid record written once."""
     configure(spark)

@@ -2,9 +2,11 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from haulage.operators.running import DAY_MS, running, time_block
+
 
 def totals(pairs: DataFrame, key: str = "city", value: str = "possible", out: str = "numberOfTasks") -> DataFrame:
     """All-time sum of pair values per key, as a 64-bit integer (never wraps)."""
@@ -20,8 +22,8 @@ def running_total(
 ) -> DataFrame:
     """Changelog: each row with the sum of ``value`` over its key up to it.
 
-    Pairs are window results, a few per key and 10-second window, so one
-    key's changelog stays small even when its raw records are hot.
+    ``order`` starts with the time of a row.  Each day's rows of a key are
+    summed on their own and start from the total of the days before.
     """
-    w = Window.partitionBy(key).orderBy(*order).rowsBetween(Window.unboundedPreceding, Window.currentRow)
-    return pairs.withColumn(out, F.sum(F.col(value).cast("bigint")).over(w))
+    dated = pairs.withColumn("_day", time_block(F.col(order[0]), DAY_MS))
+    return running(dated, [key], "_day", order, {out: ("sum", F.col(value).cast("bigint"))}).drop("_day")

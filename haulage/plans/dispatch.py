@@ -71,14 +71,12 @@ def possible_tasks(truck_reports: DataFrame, task_records: DataFrame) -> DataFra
     return possible_tasks_from_pairs(pairs(truck_reports, task_records))
 
 
-def full_changelog(truck_reports: DataFrame, task_records: DataFrame) -> DataFrame:
-    """Pairs with the running total of their city, ordered by pair, supply, demand ts."""
-    return changelog.running_total(pairs(truck_reports, task_records), CHANGELOG_ORDER)
+def possible_tasks_changelog(p: DataFrame) -> DataFrame:
+    """The changelog of totals that a running sum over the pairs publishes, ordered by pair, supply, demand ts.
 
-
-def possible_tasks_changelog(truck_reports: DataFrame, task_records: DataFrame) -> DataFrame:
-    """The changelog of totals a per-pair running sum publishes."""
-    return full_changelog(truck_reports, task_records).select(
+    ``p`` is read twice, so a caller with raw topics stores the pairs first.
+    """
+    return changelog.running_total(p, CHANGELOG_ORDER).select(
         "city", "supply_window_start", "demand_window_start", "ts", "possible", "total"
     )
 

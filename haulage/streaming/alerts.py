@@ -11,6 +11,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.streaming import StreamingQuery
 
 from haulage.operators import windows
 from haulage.schemas import TASK_RECORDS, TRUCK_REPORTS
@@ -38,8 +39,17 @@ def shortage_alerts(truck_stream: DataFrame, task_stream: DataFrame) -> DataFram
 
 
 def run_shortage_alerts(
-    spark: SparkSession, truck_source: str, task_source: str, out_dir: str, checkpoint: str, partitions: int | None = None
-) -> None:
+    spark: SparkSession,
+    truck_source: str | DataFrame,
+    task_source: str | DataFrame,
+    out_dir: str,
+    checkpoint: str,
+    partitions: int | None = None,
+    interval: str | None = None,
+) -> StreamingQuery:
+    """Append alerts from landing folders or streams; keeps running with an ``interval``."""
     alerts = shortage_alerts(read_stream(spark, truck_source, TRUCK_REPORTS), read_stream(spark, task_source, TASK_RECORDS))
-    n = partitions or sw.default_state_partitions(spark)
-    sw.start_append(alerts, out_dir, checkpoint, partitions=n).awaitTermination()
+    query = sw.start_append(alerts, out_dir, checkpoint, interval, partitions or sw.default_state_partitions(spark))
+    if not interval:
+        query.awaitTermination()
+    return query

@@ -1,4 +1,9 @@
-"""Live ingest and current-state jobs over landing folders, one merge per micro-batch."""
+"""Live ingest and current-state jobs, one merge per micro-batch.
+
+Every ``run_*`` function reads a landing folder or any stream of the topic's
+schema.  It processes what has landed and returns; with an ``interval`` it
+returns at once and the query keeps running until it is stopped.
+"""
 
 from __future__ import annotations
 
@@ -7,6 +12,7 @@ from datetime import timedelta
 from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.streaming import StreamingQuery
 
 from haulage.operators import latest, windows
 from haulage.plans import ingest, state
@@ -14,11 +20,15 @@ from haulage.schemas import POSITION_FEED, STATUS_FRAMES, TASK_RECORDS, TRUCK_RE
 from haulage.sources import frames, positions
 from haulage.sources.topics import read_stream, write_committed
 from haulage.streaming import merges
+from haulage.streaming.windows import triggered
 
 
-def _run(stream: DataFrame, each, checkpoint: str) -> None:
-    q = stream.writeStream.foreachBatch(each).option("checkpointLocation", checkpoint).trigger(availableNow=True).start()
-    q.awaitTermination()
+def _run(stream: DataFrame, each, checkpoint: str, interval: str | None) -> StreamingQuery:
+    """Hand each micro-batch to ``each``: all that has landed, or until stopped with an ``interval``."""
+    q = triggered(stream.writeStream.foreachBatch(each).option("checkpointLocation", checkpoint), interval).start()
+    if not interval:
+        q.awaitTermination()
+    return q
 
 
 def _split_batch(validated: DataFrame, clean_cols: list[str], out_dir: str, batch_id: int) -> None:
@@ -36,44 +46,67 @@ def read_split(spark: SparkSession, out_dir: str, schema_ddl: str, outcome: str,
 
 
 def run_truck_status_ingest(
-    spark: SparkSession, source: str, city_dim: DataFrame, out_dir: str, checkpoint: str, max_files_per_trigger: int | None = None
-) -> None:
+    spark: SparkSession,
+    source: str | DataFrame,
+    city_dim: DataFrame,
+    out_dir: str,
+    checkpoint: str,
+    max_files_per_trigger: int | None = None,
+    interval: str | None = None,
+) -> StreamingQuery:
     """Validate each micro-batch; append new records as ``outcome`` clean or quarantine."""
 
     def each(batch: DataFrame, batch_id: int) -> None:
         fresh = merges.new_records(spark, batch, [out_dir], batch_id)
         _split_batch(ingest.validated_status(fresh, city_dim), ingest.CLEAN_STATUS_COLUMNS, out_dir, batch_id)
 
-    _run(read_stream(spark, source, TRUCK_REPORTS, max_files_per_trigger), each, checkpoint)
+    return _run(read_stream(spark, source, TRUCK_REPORTS, max_files_per_trigger), each, checkpoint, interval)
 
 
 def run_status_frames_decode(
-    spark: SparkSession, source: str, out_dir: str, checkpoint: str, max_files_per_trigger: int | None = None
-) -> None:
+    spark: SparkSession,
+    source: str | DataFrame,
+    out_dir: str,
+    checkpoint: str,
+    max_files_per_trigger: int | None = None,
+    interval: str | None = None,
+) -> StreamingQuery:
     """Decode each micro-batch of framed statuses; append as ``outcome`` clean or quarantine."""
 
     def each(batch: DataFrame, batch_id: int) -> None:
         fresh = merges.new_records(spark, batch, [out_dir], batch_id)
         _split_batch(frames.parsed_frames(fresh), frames.STATUS_COLUMNS, out_dir, batch_id)
 
-    _run(read_stream(spark, source, STATUS_FRAMES, max_files_per_trigger), each, checkpoint)
+    return _run(read_stream(spark, source, STATUS_FRAMES, max_files_per_trigger), each, checkpoint, interval)
 
 
-def run_truck_state(spark: SparkSession, source: str, state_dir: str, checkpoint: str, max_files_per_trigger: int | None = None) -> None:
+def run_truck_state(
+    spark: SparkSession,
+    source: str | DataFrame,
+    state_dir: str,
+    checkpoint: str,
+    max_files_per_trigger: int | None = None,
+    interval: str | None = None,
+) -> StreamingQuery:
     """Fold each micro-batch of status reports into the truck state table."""
 
     def each(batch: DataFrame, batch_id: int) -> None:
         state.merge_truck_state(spark, state_dir, batch, version=batch_id)
 
-    _run(read_stream(spark, source, TRUCK_REPORTS, max_files_per_trigger), each, checkpoint)
+    return _run(read_stream(spark, source, TRUCK_REPORTS, max_files_per_trigger), each, checkpoint, interval)
 
 
 POSITION_STATE = ["truckId", "ts", "latitude", "longitude", "partition", "offset"]
 
 
 def run_position_latest(
-    spark: SparkSession, source: str, out_dir: str, checkpoint: str, max_files_per_trigger: int | None = None
-) -> None:
+    spark: SparkSession,
+    source: str | DataFrame,
+    out_dir: str,
+    checkpoint: str,
+    max_files_per_trigger: int | None = None,
+    interval: str | None = None,
+) -> StreamingQuery:
     """Reject invalid positions; fold valid ones into the latest-position table."""
     rejects, state_dir = f"{out_dir}/rejects", f"{out_dir}/state"
 
@@ -90,7 +123,7 @@ def run_position_latest(
         finally:
             parsed.unpersist()
 
-    _run(read_stream(spark, source, POSITION_FEED, max_files_per_trigger), each, checkpoint)
+    return _run(read_stream(spark, source, POSITION_FEED, max_files_per_trigger), each, checkpoint, interval)
 
 
 def read_positions(spark: SparkSession, out_dir: str) -> DataFrame:
@@ -104,12 +137,13 @@ TASK_COLUMNS = ["taskId", "city", "ts", "partition", "offset"]
 
 def run_task_dedup(
     spark: SparkSession,
-    source: str,
+    source: str | DataFrame,
     out_dir: str,
     checkpoint: str,
     horizon: timedelta | None = None,
     max_files_per_trigger: int | None = None,
-) -> None:
+    interval: str | None = None,
+) -> StreamingQuery:
     """Pass each task on once: its earliest record in the micro-batch, unless already passed.
 
     All earlier output is probed.  With a ``horizon`` the probe goes back only so
@@ -131,7 +165,7 @@ def run_task_dedup(
         finally:
             cand.unpersist()
 
-    _run(read_stream(spark, source, TASK_RECORDS, max_files_per_trigger), each, checkpoint)
+    return _run(read_stream(spark, source, TASK_RECORDS, max_files_per_trigger), each, checkpoint, interval)
 
 
 SUPPLY_STATE = ["city", "window_start", "window_end", "fleetSize", "country", "ts", "c_offset", "c_partition"]
@@ -191,10 +225,17 @@ def merge_supply_batch(spark: SparkSession, table_dir: str, batch: DataFrame, ba
         fresh.unpersist()
 
 
-def run_supply_upsert(spark: SparkSession, source: str, table_dir: str, checkpoint: str, max_files_per_trigger: int | None = None) -> None:
+def run_supply_upsert(
+    spark: SparkSession,
+    source: str | DataFrame,
+    table_dir: str,
+    checkpoint: str,
+    max_files_per_trigger: int | None = None,
+    interval: str | None = None,
+) -> StreamingQuery:
     """Merge each micro-batch of truck reports into the windowed supply results table."""
 
     def each(batch: DataFrame, batch_id: int) -> None:
         merge_supply_batch(spark, table_dir, batch, batch_id)
 
-    _run(read_stream(spark, source, TRUCK_REPORTS, max_files_per_trigger), each, checkpoint)
+    return _run(read_stream(spark, source, TRUCK_REPORTS, max_files_per_trigger), each, checkpoint, interval)

@@ -56,7 +56,8 @@ def windowed_records(records: DataFrame) -> DataFrame:
     return keyed.dropDuplicates(["partition", "offset", "w"])
 
 
-def _closed_counts(records: DataFrame, count_name: str, extra) -> DataFrame:
+def closed_counts(records: DataFrame, count_name: str, extra) -> DataFrame:
+    """Records of a stream counted per city and window, once the window has closed."""
     aggs = [F.count(F.lit(1)).alias(count_name), *extra, F.timestamp_micros(F.max("ts_us")).alias("ts")]
     out = windowed_records(records).groupBy("city", "w").agg(*aggs)
     return out.withColumn("window_start", F.col("w.start")).withColumn("window_end", F.col("w.end"))
@@ -75,14 +76,14 @@ def tap(df: DataFrame, name: str) -> DataFrame:
 def supply_stream(truck_stream: DataFrame) -> DataFrame:
     """Closed supply windows of a truck status stream (append mode)."""
     supply = tap(windows.supply_records(truck_stream, dedup=False), "supply_records")
-    out = _closed_counts(supply, "fleetSize", [windows.last_arrival("country").alias("country")])
+    out = closed_counts(supply, "fleetSize", [windows.last_arrival("country").alias("country")])
     return out.select(*SUPPLY_RESULT.fieldNames())
 
 
 def demand_stream(task_stream: DataFrame) -> DataFrame:
     """Closed demand windows of a task stream (append mode)."""
     demand = tap(windows.demand_records(task_stream, dedup=False), "demand_records")
-    out = _closed_counts(demand, "requiredFleet", [])
+    out = closed_counts(demand, "requiredFleet", [])
     return out.select(*DEMAND_RESULT.fieldNames())
 
 
@@ -121,63 +122,66 @@ def start_append(
     df: DataFrame,
     out_dir: str,
     checkpoint: str,
-    available_now: bool = True,
-    name: str | None = None,
+    interval: str | None = None,
     partitions: int | None = None,
-    interval: str = "10 seconds",
+    partition_by: list[str] | None = None,
+    kafka_options: dict[str, str] | None = None,
 ) -> StreamingQuery:
-    """Append a streaming result to a Parquet folder with its own checkpoint.
+    """Append a streaming result to a Parquet folder, or to a Kafka topic, with its own checkpoint.
 
-    With ``available_now`` the query processes what has landed and stops;
-    otherwise it runs a micro-batch every ``interval``.
+    Without an ``interval`` the query processes what has landed and stops;
+    with one it runs a micro-batch every so often until it is stopped.
     """
-    writer = df.writeStream.format("parquet").outputMode("append").option("checkpointLocation", checkpoint)
-    if name:
-        writer = writer.queryName(name)
-    writer = writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime=interval)
+    writer = df.writeStream.outputMode("append").option("checkpointLocation", checkpoint)
+    if kafka_options:
+        writer = writer.format("kafka").options(**kafka_options)
+    else:
+        writer = writer.format("parquet").option("path", out_dir)
+    if partition_by:
+        writer = writer.partitionBy(*partition_by)
     with state_partitions(df.sparkSession, partitions):
-        return writer.start(out_dir)
+        return triggered(writer, interval).start()
+
+
+def triggered(writer, interval: str | None):
+    """The writer with a trigger: once over all that has landed, or every ``interval``."""
+    return writer.trigger(processingTime=interval) if interval else writer.trigger(availableNow=True)
 
 
 def start_supply_windows(
     spark: SparkSession,
-    source: str,
+    source: str | DataFrame,
     out_dir: str,
     checkpoint: str,
     max_files_per_trigger: int | None = None,
     partitions: int | None = None,
-    available_now: bool = True,
-    interval: str = "10 seconds",
+    interval: str | None = None,
 ) -> StreamingQuery:
-    """Start appending closed supply windows of what lands in ``source``.
+    """Start appending closed supply windows of a truck status stream or landing folder.
 
-    With ``available_now`` the query processes what has landed and stops;
-    otherwise it keeps running on a processing-time trigger.
+    It stops after what has landed, or keeps running with an ``interval``.
     """
     stream = supply_stream(read_stream(spark, source, TRUCK_REPORTS, max_files_per_trigger))
-    n = partitions or default_state_partitions(spark)
-    return start_append(stream, out_dir, checkpoint, available_now=available_now, partitions=n, interval=interval)
+    return start_append(stream, out_dir, checkpoint, interval, partitions or default_state_partitions(spark))
 
 
 def start_demand_windows(
     spark: SparkSession,
-    source: str,
+    source: str | DataFrame,
     out_dir: str,
     checkpoint: str,
     max_files_per_trigger: int | None = None,
     partitions: int | None = None,
-    available_now: bool = True,
-    interval: str = "10 seconds",
+    interval: str | None = None,
 ) -> StreamingQuery:
-    """Start appending closed demand windows of what lands in ``source`` (see the supply counter)."""
+    """Start appending closed demand windows of a task stream or landing folder (see the supply counter)."""
     stream = demand_stream(read_stream(spark, source, TASK_RECORDS, max_files_per_trigger))
-    n = partitions or default_state_partitions(spark)
-    return start_append(stream, out_dir, checkpoint, available_now=available_now, partitions=n, interval=interval)
+    return start_append(stream, out_dir, checkpoint, interval, partitions or default_state_partitions(spark))
 
 
 def run_supply_windows(
     spark: SparkSession,
-    source: str,
+    source: str | DataFrame,
     out_dir: str,
     checkpoint: str,
     max_files_per_trigger: int | None = None,
@@ -191,7 +195,7 @@ def run_supply_windows(
 
 def run_demand_windows(
     spark: SparkSession,
-    source: str,
+    source: str | DataFrame,
     out_dir: str,
     checkpoint: str,
     max_files_per_trigger: int | None = None,

@@ -16,6 +16,8 @@ BATCH_JOBS = [
     "interval_join",
     "possible_tasks",
     "possible_tasks_changelog",
+    "truck_status_intervals",
+    "available_truck_positions",
     "latest_per_key",
     "possible_tasks_same_window",
     "fleet_gap_by_window",

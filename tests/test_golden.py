@@ -198,7 +198,7 @@ def test_continuous_counter_emits_closed_windows(spark, scratch):
     rows = _truck_rows()
     trucks(spark, rows[:9]).write.parquet(f"{land}/a")
     q = sw.start_supply_windows(
-        spark, f"{land}/*", f"{scratch}/out", f"{scratch}/ck", available_now=False, interval="1 second"
+        spark, f"{land}/*", f"{scratch}/out", f"{scratch}/ck", interval="1 second"
     )
     try:
         q.processAllAvailable()
