@@ -39,6 +39,10 @@ LENGTH = 200
 GRAM = 64
 #: Most bytes from the start of a window to its anchor.
 REACH = LENGTH - GRAM
+#: Bytes of text that are hashed at once.
+TEXT_BYTES = 1_000_000
+#: Bits of a hash that give way to its place; the same for all texts, so that equal windows agree.
+PLACE_BITS = np.uint64(31)
 #: Suffix tuples that a task sorts in memory.
 MEMORY_ROWS = 100_000
 
@@ -57,8 +61,7 @@ def anchors(offsets: np.ndarray, data: np.ndarray) -> tuple[np.ndarray, ...]:
     sums = running_hash(data)
     inverse = _power(pow(_BASE, -1, 2**64), len(sums))
     grams = mixed((sums[GRAM:] - sums[:-GRAM]) * inverse[: len(sums) - GRAM])
-    bits = np.uint64(len(data).bit_length())
-    lowest = grams >> bits << bits | np.arange(len(grams), dtype=np.uint64)  # of equal ones the first
+    lowest = grams >> PLACE_BITS << PLACE_BITS | np.arange(len(grams), dtype=np.uint64)  # of equal ones the first
     width, windows = 1, REACH + 1
     while width * 2 <= windows:
         lowest = np.minimum(lowest[:-width], lowest[width:])
@@ -70,7 +73,7 @@ def anchors(offsets: np.ndarray, data: np.ndarray) -> tuple[np.ndarray, ...]:
     np.add.at(inside, offsets[:-1][long], 1)
     np.add.at(inside, offsets[1:][long] - LENGTH + 1, -1)
     start = np.flatnonzero(np.cumsum(inside))
-    anchor = (lowest[start] & (np.uint64(1) << bits) - np.uint64(1)).view(np.int64)
+    anchor = (lowest[start] & (np.uint64(1) << PLACE_BITS) - np.uint64(1)).view(np.int64)
     new = np.flatnonzero(np.diff(anchor, prepend=-1) != 0)
     first, last, anchor = start[new], start[np.append(new[1:], len(start)) - 1] if len(new) else start[:0], anchor[new]
     text = np.searchsorted(offsets, first, "right") - 1
@@ -87,7 +90,7 @@ def _anchor_rows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     a passage found everywhere is not sent to one task.
     """
     for batch in batches:
-        for row, end, offsets, data in blocks(batch["text"], 8_000_000):
+        for row, end, offsets, data in blocks(batch["text"], TEXT_BYTES):
             text, *columns = anchors(offsets, data)
             own = pa.array(text)
             _, first, group, sizes = np.unique(columns[1], return_index=True, return_inverse=True, return_counts=True)
