@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from collections.abc import Callable, Iterator
+from functools import reduce
 
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
@@ -41,6 +42,16 @@ def sized_join(large: DataFrame, small: DataFrame, on: list[str], how: str = "in
     return large.join(small, on, how)
 
 
+def drawn_documents(docs: DataFrame, ids: list[DataFrame], most: int, columns: list[str]) -> DataFrame:
+    """Documents for learning: of each table in ``ids`` the ``most`` whose ``doc_id`` hashes lowest.
+
+    They are chosen by id alone, so only the texts that are learned from are moved.
+    The rows have ``columns`` of ``docs``, the other columns of ``ids``, and ``order``.
+    """
+    chosen = [rows.withColumn("order", F.xxhash64("doc_id")).orderBy("order").limit(most) for rows in ids]
+    return docs.select("doc_id", *columns).join(F.broadcast(reduce(DataFrame.unionByName, chosen)), "doc_id")
+
+
 def map_arrow(df: DataFrame, function: Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBatch]], schema: pa.Schema) -> DataFrame:
     """``mapInArrow`` with the result's Arrow schema."""
     return df.mapInArrow(function, from_arrow_schema(schema))
