@@ -24,7 +24,7 @@ from pyspark.sql import functions as F
 from haulage.config import landing_file
 from haulage.llm.flat_text import blocks, running_hash, span_hash, word_bounds
 from haulage.llm.logistic import calibrate, fit, sigmoid
-from haulage.llm.tables import documents, map_arrow, record_batch
+from haulage.llm.tables import documents, drawn_documents, map_arrow, record_batch
 
 #: Labelled and unlabelled documents that are learned from, and the longest text among them in bytes.
 LABELLED = 3000
@@ -141,7 +141,10 @@ def scored(docs: DataFrame, labelled: DataFrame, unlabelled: DataFrame) -> DataF
 
 def quality_scores(spark: SparkSession, folder: str) -> DataFrame:
     """Quality of all documents, learned from those with a label."""
-    docs = documents(spark, folder).withColumn("order", F.xxhash64("doc_id"))
+    columns = ["text", "source", "lang"]
+    docs = documents(spark, folder).select("doc_id", *columns)
     labels = spark.read.parquet(landing_file(folder, "labels")).where("quality is not null and doc_id is not null")
     labels = labels.select("doc_id", F.col("quality").cast("int").alias("quality")).dropDuplicates(["doc_id"])
-    return scored(docs, docs.join(labels, "doc_id"), docs.join(labels, "doc_id", "left_anti"))
+    short = docs.where(F.octet_length("text") <= SAMPLE_BYTES).select("doc_id")
+    labelled = drawn_documents(docs, [short.join(labels, "doc_id")], LABELLED, columns)
+    return scored(docs, labelled, drawn_documents(docs, [short.join(labels, "doc_id", "left_anti")], UNLABELLED, columns))
