@@ -46,11 +46,28 @@ RADII = (1.0, 0.5, 0.25, 0.125)
 #: Room for rounding in bounds; the last comparison is exact.
 SLACK = 1e-6
 
+UNIT = pa.schema([("vec_id", pa.int64()), ("kind", pa.string()), ("vector", pa.list_(pa.float64()))])
 CELLS = pa.schema([("row", pa.int64()), ("kind", pa.string()), ("copies", pa.int64()), ("vector", pa.list_(pa.float64())), ("cell", pa.int32())])
 BLOCKS = pa.schema([("kind", pa.string()), ("block", pa.int64()), ("centre", pa.list_(pa.float64())), ("radius", pa.float64()), ("rows", pa.binary()), ("copies", pa.binary()), ("vectors", pa.binary())])
 LINKS = pa.schema([("row", pa.int64()), ("n_links", pa.int64()), ("linked", pa.int64())])
 
 
+def _unit(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Vectors scaled to length 1, by ``kind``: their label and size; those that cannot be linked have none."""
+    for batch in batches:
+        size = batch["embedding"].value_lengths().fill_null(0).to_numpy()
+        for n in np.unique(size):
+            own = batch.take(pa.array(np.flatnonzero(size == n)))
+            x = own["embedding"].fill_null([]).flatten().to_numpy(zero_copy_only=False).reshape(len(own), n) + 0.0
+            # Scaled by the largest entry first, so that squares neither vanish nor overflow.
+            most = np.abs(x).max(1, initial=0)
+            usable = np.isfinite(most) & (most > 0) & own["label"].is_valid().to_numpy(zero_copy_only=False)
+            x = x / np.where(usable, most, 1)[:, None]
+            x = x / np.where(usable, np.linalg.norm(x, axis=1), 1)[:, None]
+            kinds = [f"{label}/{n}" for label in own["label"].to_pylist()]
+            yield record_batch(UNIT, own["vec_id"], kinds, [v if u else None for v, u in zip(x, usable)])
+
+
 def _distances(a: np.ndarray, b: np.ndarray) -> np.ndarray:
     return np.sqrt(np.maximum(0, 2 - 2 * (a @ b.T)))
 
@@ -228,18 +245,9 @@ def near_vectors(vectors: DataFrame) -> DataFrame:
     ``component_id`` is the smallest ``vec_id`` within reach, and ``kept`` says
     that this is its own.
     """
-    values = F.transform("embedding", lambda c: c.cast("double") + 0.0)
-    finite = F.forall("embedding", lambda c: c.isNotNull() & ~F.isnan(c) & (F.abs(c) < float("inf")))
-    rows = vectors.select(
-        F.col("vec_id").cast("long").alias("vec_id"), F.when(finite, values).alias("vector"),
-        F.concat_ws("/", F.col("label").cast("string"), F.size("embedding").cast("string")).alias("kind"), F.col("label").isNotNull().alias("labelled"))
-    # Scaled by the largest entry first, so that squares neither vanish nor overflow.
-    most = F.array_max(F.transform("vector", lambda c: F.abs(c)))
-    usable = F.coalesce(F.col("labelled") & (most > 0), F.lit(False))
-    rows = rows.withColumn("vector", F.when(usable, F.transform("vector", lambda c: c / most)))
-    length = F.sqrt(F.aggregate("vector", F.lit(0.0), lambda s, x: s + x * x))
-    rows = rows.withColumn("vector", F.transform("vector", lambda c: c / length)).select("vec_id", "kind", "vector", F.xxhash64("kind", "vector").alias("hash"))
-    rows = saved(rows, "unit-vectors")
+    given = vectors.select(
+        F.col("vec_id").cast("long").alias("vec_id"), F.col("embedding").cast("array<double>").alias("embedding"), F.col("label").cast("string").alias("label"))
+    rows = saved(map_arrow(given, _unit, UNIT).withColumn("hash", F.xxhash64("kind", "vector")), "unit-vectors")
     classes = rows.where("vector is not null").groupBy("kind", "hash", "vector").agg(F.min("vec_id").alias("row"), F.count(F.lit(1)).alias("copies"))
     classes = saved(classes, "distinct-vectors")
     blocks = _in_blocks(classes)
