@@ -27,7 +27,7 @@ from pyspark.sql import functions as F
 
 from haulage.config import run_folder
 from haulage.llm.encoding import tokenizer_encoder
-from haulage.llm.tables import documents, id_and_text, map_arrow, record_batch, sized_join
+from haulage.llm.tables import documents, drawn_documents, id_and_text, map_arrow, record_batch, sized_join
 
 END_ID = 2
 #: The dictionary is trained on the ids of this many documents, those with the lowest text hashes,
@@ -62,9 +62,14 @@ def train_dictionary(docs: DataFrame, definition: str, id_bytes: int, end_id: in
     def sample(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         encode = _encoded(definition, id_bytes, end_id)
         for batch in batches:
-            yield record_batch(IDS, [ids[:SAMPLE_BYTES] for ids in encode(batch["text"].to_pylist())])
-
-    chosen = docs.orderBy(F.xxhash64("text")).limit(SAMPLE_DOCUMENTS)
+            parts = []
+            for ids in encode(batch["text"].to_pylist()):
+                start = zlib.crc32(ids) % max(1, len(ids) - SAMPLE_BYTES + 1) // id_bytes * id_bytes
+                parts.append(ids[start : start + SAMPLE_BYTES])
+            yield record_batch(IDS, parts)
+
+    different = docs.groupBy(F.xxhash64("text")).agg(F.min("doc_id").alias("doc_id")).select("doc_id")
+    chosen = drawn_documents(docs, [different], SAMPLE_DOCUMENTS, ["text"]).select("text")
     samples = [bytes(r["ids"]) for r in map_arrow(chosen, sample, IDS).collect()]
     try:
         return zstandard.train_dictionary(DICTIONARY_BYTES, samples).as_bytes()
