@@ -2,7 +2,8 @@
 
 Each document gets plain text measures.  Their rates are summed up in mergeable
 KLL sketches per (language, source); a document fails when a rate lies far
-above what its own group shows.  Everything is DataFrame functions.
+above what its own group shows.  The smaller a group, the more its language and
+the whole collection count.  Everything is DataFrame functions.
 
 Defined results for odd input: a missing or blank text has no words and fails
 the base rule; a missing language or source counts as an empty one; repeated
@@ -22,14 +23,14 @@ INK = r"[^\x20\x09-\x0D]"
 SYMBOLS = r"[#*$%&|<>]"
 
 MIN_WORDS = 50
-#: A rate fails when it is over both its floor and ``median + SPREAD * (median - lower)`` of its group.
+#: A rate fails when it is above ``median + SPREAD * (median - lower)`` of its group.
 #: Junk has high rates: short of half a group, it leaves both quantiles among those of good documents.
 LOWER_QUANTILE = 0.1
-SPREAD = 4.0
-#: Rates up to these are ordinary in any text, however uniform its group is.
-FLOORS = {"symbol_rate": 0.05, "dup_line_rate": 0.5, "repeat_rate": 0.4, "word_length": 15.0}
-#: Groups with fewer documents are judged by their language's sketch or, failing that, by that of all documents.
-MIN_GROUP = 200
+SPREAD = 8.0
+#: How far above its group's median a rate may lie in any case, however uniform the group is.
+MARGINS = {"symbol_rate": 0.05, "dup_line_rate": 0.5, "repeat_rate": 0.4, "word_length": 2.0}
+#: A group of so many documents weighs as much as its language, and a language as much as all documents.
+EVEN_GROUP = 200
 SKETCH_SIZE = 400
 
 
@@ -100,32 +101,35 @@ def cutoffs(rows: DataFrame) -> DataFrame:
     whole collection are merged from those.
     """
     sketches = saved(rows.where(~F.col("base_failed")).groupBy("lang", "source").agg(
-        F.count("*").alias("n"), *(F.kll_sketch_agg_double(r, SKETCH_SIZE).alias(r) for r in FLOORS)), "rate-sketches")
+        F.count("*").alias("n"), *(F.kll_sketch_agg_double(r, SKETCH_SIZE).alias(r) for r in MARGINS)), "rate-sketches")
 
     def limits(table: DataFrame, prefix: str) -> list[Column]:
         def limit(rate: str) -> Column:
             lower = F.kll_sketch_get_quantile_double(rate, F.lit(LOWER_QUANTILE))
             middle = F.kll_sketch_get_quantile_double(rate, F.lit(0.5))
-            return F.greatest(F.lit(FLOORS[rate]), middle + SPREAD * (middle - lower))
+            return middle + F.greatest(F.lit(MARGINS[rate]), SPREAD * (middle - lower))
 
-        return [F.col("n").alias(f"{prefix}_n"), *(limit(r).alias(f"{prefix}_{r}") for r in FLOORS)]
+        return [F.col("n").alias(f"{prefix}_n"), *(limit(r).alias(f"{prefix}_{r}") for r in MARGINS)]
 
-    merged = [F.sum("n").alias("n"), *(F.kll_merge_agg_double(r, SKETCH_SIZE).alias(r) for r in FLOORS)]
+    merged = [F.sum("n").alias("n"), *(F.kll_merge_agg_double(r, SKETCH_SIZE).alias(r) for r in MARGINS)]
     languages = sketches.groupBy("lang").agg(*merged)
     everything = languages.agg(*merged).where("n > 0").select(F.lit(True).alias("any"), *limits(languages, "all"))
     own = sketches.select("lang", "source", *limits(sketches, "own"))
     groups = own.join(languages.select("lang", *limits(languages, "lang")), "lang", "left")
     groups = groups.withColumn("any", F.lit(True)).join(everything, "any", "left")
+
+    def blended(prefix: str, rate: str, wider: Column) -> Column:
+        weight = F.col(f"{prefix}_n") / (F.col(f"{prefix}_n") + EVEN_GROUP)
+        return weight * F.col(f"{prefix}_{rate}") + (1 - weight) * wider
+
     return groups.select("lang", "source", *(
-        F.when(F.col("own_n") >= MIN_GROUP, F.col(f"own_{r}"))
-        .when(F.col("lang_n") >= MIN_GROUP, F.col(f"lang_{r}"))
-        .otherwise(F.col(f"all_{r}")).alias(f"{r}_cutoff") for r in FLOORS))
+        blended("own", r, blended("lang", r, F.col(f"all_{r}"))).alias(f"{r}_cutoff") for r in MARGINS))
 
 
 def judged(rows: DataFrame) -> DataFrame:
     """Add ``kept`` to stored rows of ``measured``."""
     joined = sized_join(rows, saved(cutoffs(rows), "rate-cutoffs"), ["lang", "source"], "left")
-    over = [F.coalesce(F.col(r) > F.col(f"{r}_cutoff"), F.lit(False)) for r in FLOORS]
+    over = [F.coalesce(F.col(r) > F.col(f"{r}_cutoff"), F.lit(False)) for r in MARGINS]
     failed = F.col("base_failed")
     for check in over:
         failed = failed | check

@@ -3,6 +3,8 @@
 import re
 from collections import Counter
 
+import numpy as np
+
 from haulage.llm import quality_rules
 
 BLANK = r"[^\x20\x09-\x0D]+"
@@ -47,6 +49,26 @@ def test_much_junk_in_one_source(spark):
     assert {r.doc_id for r in quality_rules.keep_good(docs).collect()} == {i for i in range(400) if i % 10 >= 3}
 
 
+def test_cutoffs_follow_exact_quantiles(spark):
+    rng = np.random.default_rng(1)
+    rates = list(quality_rules.MARGINS)
+    # Invented rates: two large groups, one of a single document.
+    groups = {("en", "a"): 3_000, ("en", "b"): 900, ("de", "c"): 1}
+    rows = [(lang, source, False, *map(float, rng.gamma(4, 1 + len(source + lang) + (source == "b"), 4))) for (lang, source), n in groups.items() for _ in range(n)]
+    df = spark.createDataFrame(rows, "lang string, source string, base_failed boolean, " + ", ".join(f"{r} double" for r in rates))
+
+    def limit(own, k):
+        low, middle = np.quantile([r[3 + k] for r in own], [0.1, 0.5])
+        return middle + max(quality_rules.MARGINS[rates[k]], quality_rules.SPREAD * (middle - low))
+
+    for r in quality_rules.cutoffs(df).collect():
+        own, language = [x for x in rows if x[:2] == (r.lang, r.source)], [x for x in rows if x[0] == r.lang]
+        a, b = (len(x) / (len(x) + quality_rules.EVEN_GROUP) for x in (own, language))
+        for k, rate in enumerate(rates):
+            want = a * limit(own, k) + (1 - a) * (b * limit(language, k) + (1 - b) * limit(rows, k))
+            assert abs(r[f"{rate}_cutoff"] / want - 1) < 0.1
+
+
 def test_no_documents(spark):
     docs = spark.createDataFrame([], "doc_id long, text string, lang string, source string")
     assert quality_rules.keep_good(docs).count() == 0
