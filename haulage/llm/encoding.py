@@ -2,12 +2,13 @@
 
 from __future__ import annotations
 
+import json
 import os
 import re
 import string
 from collections.abc import Callable, Iterator
 from functools import lru_cache
-from itertools import filterfalse
+from itertools import compress, filterfalse
 
 import numpy as np
 
@@ -18,8 +19,11 @@ BLOCK_CHARACTERS = 2_000_000
 
 #: White space other than the space and the newline.
 _OTHER_BLANKS = "".join(c for c in map(chr, range(0x3001)) if c.isspace() and c not in " \n")
-_MARKS = (",", ".")
-_LETTERS = frozenset(string.ascii_letters)
+#: The apostrophe is left out: it can start a token that goes on with letters.
+_MARKS = string.punctuation.replace("'", "")
+_LATIN = "A-Za-zÀ-ÖØ-öø-ÿ"
+_LETTERS = frozenset(re.findall(f"[{_LATIN}]", "".join(map(chr, range(256)))))
+_SPACED_WORD = re.compile(f" [{_LATIN}]+")
 _LONE_SPACE = re.compile(r"(?<=\S) (?=\S)")
 _NEWLINES = re.compile(r"\n+")
 
@@ -48,7 +52,7 @@ class StretchEncoder:
     def __init__(self, encode: Callable[[list[str]], list[bytes]], most: int = MOST_KNOWN):
         self.encode, self.most = encode, most
         self.known: dict[str, bytes] = {}
-        self.marks: dict[str, bytes] | None = None
+        self.marks: dict[str, bytes] = {}
 
     def __call__(self, texts: list[str]) -> Iterator[bytes]:
         block, size = [], 0
@@ -63,27 +67,44 @@ class StretchEncoder:
     def _block(self, texts: list[str]) -> list[bytes]:
         if len(self.known) > self.most:
             self.known.clear()
+            self.marks.clear()
         cut = [_stretches(text) for text in texts]
-        new: set[str] = set()
-        for found in cut:
-            new.update(filterfalse(self.known.__contains__, found))
-        # A comma or full stop after a letter is a token of its own.
-        marked = [s for s in new if s[-1:] in _MARKS and s[-2:-1] in _LETTERS and len(s) > 2]
-        new.difference_update(marked)
-        new.update(filterfalse(self.known.__contains__, [s[:-1] for s in marked]))
+        found = [list(map(self.known.get, stretches)) for stretches in cut]
+        gaps = [[k for k, ids in enumerate(pieces) if ids is None] for pieces in found]
+        new = {stretches[k] for stretches, places in zip(cut, gaps) for k in places}
+        # Marks that end a stretch after a letter are tokens of their own.
+        ended = [(s, word, s[len(word):]) for s in new if (word := s.rstrip(_MARKS)) != s and word[-1:] in _LETTERS]
+        new.difference_update([s for s, _, _ in ended])
+        new.update(filterfalse(self.known.__contains__, [word for _, word, _ in ended]))
         order = list(new)
         self.known.update(zip(order, self.encode([s[1:] if s[0] == " " else s if s[0] == "\n" else " " + s for s in order])))
-        if self.marks is None:
-            self.marks = dict(zip(_MARKS, self.encode(list(_MARKS))))
-        self.known.update([(s, self.known[s[:-1]] + self.marks[s[-1]]) for s in marked])
-        return [b"".join(map(self.known.__getitem__, found)) for found in cut]
+        marks = list({marks for _, _, marks in ended if marks not in self.marks})
+        self.marks.update(zip(marks, self.encode(marks)))
+        self.known.update([(s, self.known[word] + self.marks[marks]) for s, word, marks in ended])
+        for stretches, pieces, places in zip(cut, found, gaps):
+            for k in places:
+                pieces[k] = self.known[stretches[k]]
+        return list(map(b"".join, found))
+
+
+def _word_starts(tokenizer, suffix: str | None) -> Callable[[np.ndarray], np.ndarray]:
+    """A function that finds where words start in the ids of Latin words, each after a space.
+
+    The vocabulary marks either the last token of a word by ``suffix`` or the first one by the space in it.
+    """
+    marked = np.zeros(tokenizer.get_vocab_size(), bool)
+    marked[[i for token, i in tokenizer.get_vocab(with_added_tokens=False).items() if (token.endswith(suffix) if suffix else token[0] == "\u0120")]] = True
+    if suffix:
+        return lambda ids: np.concatenate([[0], np.flatnonzero(marked[ids])[:-1] + 1])
+    return lambda ids: np.flatnonzero(marked[ids])
 
 
 def tokenizer_encode(definition: str) -> Callable[[list[str]], list[bytes]]:
     """``encode`` for a tokenizer file's content; names of special tokens in a text are ordinary text.
 
-    Short texts are joined by a special token and encoded in one call, which is
-    several times faster than one call each.
+    Short texts are joined and encoded in one call, which is several times faster
+    than one call each.  Latin words after a space are joined as they are,
+    since their ids show where each one starts; other texts by a special token.
     """
     os.environ["TOKENIZERS_PARALLELISM"] = "false"
     from tokenizers import Tokenizer
@@ -92,21 +113,34 @@ def tokenizer_encode(definition: str) -> Callable[[list[str]], list[bytes]]:
     plain.encode_special_tokens = True
     mark = "<|endoftext|>"
     end = joined.token_to_id(mark)
+    word_starts = _word_starts(joined, json.loads(definition)["model"].get("end_of_word_suffix"))
 
-    def encode(texts: list[str]) -> list[bytes]:
-        out: list[bytes] = []
+    def ids_of(text: str) -> np.ndarray:
+        return np.array(joined.encode_batch_fast([text], add_special_tokens=False)[0].ids, "<u4")
+
+    def encode_words(words: list[str]) -> Iterator[bytes]:
+        for at in range(0, len(words), 10_000):
+            ids = ids_of("".join(words[at : at + 10_000]))
+            data, starts = ids.tobytes(), (word_starts(ids) * 4).tolist()
+            yield from map(data.__getitem__, map(slice, starts, [*starts[1:], len(data)]))
+
+    def encode_others(texts: list[str]) -> Iterator[bytes]:
         for at in range(0, len(texts), 1000):
             some = texts[at : at + 1000]
             special = {k: t for k, t in enumerate(some) if "<|" in t}
-            (found,) = joined.encode_batch_fast([mark.join("" if k in special else t for k, t in enumerate(some))], add_special_tokens=False)
-            ids = np.array(found.ids, "<u4")
+            ids = ids_of(mark.join("" if k in special else t for k, t in enumerate(some)))
             cuts = np.flatnonzero(ids == end) * 4
             data = ids.tobytes()
             pieces = [data[a:b] for a, b in zip([0, *(cuts + 4).tolist()], [*cuts.tolist(), len(data)])]
             for k, text in special.items():
                 pieces[k] = np.array(plain.encode(text, add_special_tokens=False).ids, "<u4").tobytes()
-            out += pieces
-        return out
+            yield from pieces
+
+    def encode(texts: list[str]) -> list[bytes]:
+        lettered = [_SPACED_WORD.fullmatch(t) is not None for t in texts]
+        words = encode_words(list(compress(texts, lettered)))
+        others = encode_others([t for t, is_word in zip(texts, lettered) if not is_word])
+        return [next(words if is_word else others) for is_word in lettered]
 
     return encode
 
