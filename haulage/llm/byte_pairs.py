@@ -11,7 +11,9 @@ Every token of the vocabulary must be reachable by merges, as those of a trained
 one are.
 
 Defined results for odd input: a missing or empty text has no ids; repeated rows
-are encoded alike; a ``doc_id`` may be missing.
+are encoded alike; a ``doc_id`` may be missing.  Very long words are folded in
+parts that no token joins; only one that repeats a few letters throughout has no
+such parts and takes time with the square of its length.
 """
 
 from __future__ import annotations
@@ -20,6 +22,7 @@ import base64
 import json
 import os
 from collections.abc import Callable, Iterator
+from functools import partial
 
 import numpy as np
 import pyarrow as pa
@@ -33,6 +36,12 @@ from haulage.llm.tables import documents, id_and_text, map_arrow
 PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 #: Ranks lie below two to this power.
 RANK_BITS = 20
+#: Stands for the rank of a union that the vocabulary lacks.
+NO_UNION = 1 << RANK_BITS
+#: Places in a word lie below two to this power.
+PLACE_BITS = 31
+#: Longer words, in bytes, are cut where no token can lie across.
+LONG_WORD = 48
 #: An empty place of the table, above every entry.
 EMPTY = 1 << 62
 
@@ -40,21 +49,47 @@ BATCH = pa.schema([
     ("words", pa.list_(pa.list_(pa.int16()))), ("docs", pa.list_(pa.struct([("doc_id", pa.int64()), ("words", pa.list_(pa.int32()))])))])
 
 
-def _split(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+def word_cutter(ranks: dict[bytes, int]) -> Callable[[bytes], list[bytes]]:
+    """A function that cuts a long word wherever no token of the vocabulary lies across the cut.
+
+    Merges join nothing there, so the parts are encoded as the whole word would be.
+    """
+    starts: set[bytes] = set()
+
+    def cut(word: bytes) -> list[bytes]:
+        if len(word) <= LONG_WORD:
+            return [word]
+        if not starts:
+            starts.update(token[:end] for token in ranks for end in range(2, len(token) + 1))
+        cuts, reach = [0], 1
+        for at in range(len(word)):
+            if at == reach:
+                cuts.append(at)
+            reach, end = max(reach, at + 1), at + 2
+            while end <= len(word) and word[at:end] in starts:
+                if end > reach and word[at:end] in ranks:
+                    reach = end
+                end += 1
+        return [word[a:b] for a, b in zip(cuts, [*cuts[1:], len(word)])]
+
+    return cut
+
+
+def _split(batches: Iterator[pa.RecordBatch], ranks: dict[bytes, int]) -> Iterator[pa.RecordBatch]:
     import regex
 
-    pattern = regex.compile(PATTERN)
+    pattern, cut = regex.compile(PATTERN), word_cutter(ranks)
     for batch in batches:
-        numbers: dict[str, int] = {}
+        numbers: dict[bytes, int] = {}
 
         def number(texts: list[str], numbers=numbers) -> list[bytes]:
-            return [np.array([numbers.setdefault(w, len(numbers)) for w in pattern.findall(t)], np.int32).tobytes() for t in texts]
+            return [np.array([numbers.setdefault(p, len(numbers)) for w in pattern.findall(t) for p in cut(w.encode())], np.int32).tobytes() for t in texts]
 
         # What is known about a stretch must last as long as the numbers do.
         ids = [np.frombuffer(b, np.int32) for b in StretchEncoder(number)(batch["text"].to_pylist())]
         lists = pa.ListArray.from_arrays(pa.array(np.cumsum([0, *map(len, ids)]), pa.int32()), pa.array(np.concatenate([np.zeros(0, np.int32), *ids])))
         docs = pa.StructArray.from_arrays([batch["doc_id"], lists], fields=list(BATCH.field("docs").type.value_type))
-        words = [w.encode() for w in numbers]
+        words = list(numbers)
         content = np.frombuffer(b"".join(words), np.uint8).astype(np.int16)
         words = pa.ListArray.from_arrays(pa.array(np.cumsum([0, *map(len, words)]), pa.int32()), pa.array(content))
         yield pa.RecordBatch.from_arrays([pa.ListArray.from_arrays(pa.array([0, len(v)], pa.int32()), v) for v in (words, docs)], schema=BATCH)
@@ -103,39 +138,42 @@ def _literal(values: list, kind: str) -> Column:
 
 def _with(value: Column, use: Callable[[Column], Column]) -> Column:
     """``use(value)``, with ``value`` computed once."""
-    return F.get(F.transform(F.array(value), use), F.lit(0))
+    return F.aggregate(F.array().cast("array<int>"), value, lambda bound, _: bound, use)
+
+
+def _piece(state: Column) -> Column:
+    return state.bitwiseAND((1 << RANK_BITS) - 1)
 
 
 def _encoded(word: Column, places: Column, table: Column, ranks: dict[bytes, int]) -> Column:
-    """The ids of a word given as an array of bytes, between two end marks."""
+    """The pieces of a word given as an array of bytes, between two end marks.
+
+    Each number holds a piece in its low bits, and above them the rank of its union
+    with the next piece, or ``NO_UNION``.
+    """
     single = _literal([ranks[bytes([b])] for b in range(256)], "bigint")
-    end = F.array(F.lit(max(ranks.values()) + 1).cast("bigint"))
-
-    def union(a: Column, b: Column) -> Column:
-        """The rank of the union of two pieces; a number past all ranks if it has none."""
-        return F.get(table, F.get(places, a) + b).bitwiseXOR(F.shiftleft(a, RANK_BITS))
-
-    def merged(state: Column, k: Column) -> Column:
-        """``state`` after joining pieces ``k`` and ``k + 1``, counted from 1."""
-        pieces, unions = state["pieces"], state["unions"]
-        joined = F.get(unions, k - 1)
-        rest = F.size(pieces)
-        return F.struct(
-            F.concat(F.slice(pieces, 1, k - 1), F.array(joined), F.slice(pieces, k + 2, rest)).alias("pieces"),
-            F.concat(
-                F.slice(unions, 1, k - 2), F.array(union(F.get(pieces, k - 2), joined), union(joined, F.get(pieces, k + 1))),
-                F.slice(unions, k + 2, rest)).alias("unions"))
+    end = F.lit(max(ranks.values()) + 1).cast("bigint")
 
-    def step(state: Column, _: Column) -> Column:
-        first = F.array_min(state["unions"])
-        return F.when(first < 1 << RANK_BITS, _with(
-            F.array_position(state["unions"], first).cast("int"), lambda k: merged(state, k))).otherwise(state)
+    def paired(a: Column, b: Column) -> Column:
+        union = F.get(table, F.get(places, a) + b).bitwiseXOR(F.shiftleft(a, RANK_BITS))
+        return F.shiftleft(F.least(union, F.lit(NO_UNION).cast("bigint")), RANK_BITS).bitwiseOR(a)
+
+    def placed(pair: Column, k: Column) -> Column:
+        """The union's rank above the place of its left piece: the least of these is joined next."""
+        return F.shiftleft(F.shiftright(pair, RANK_BITS), PLACE_BITS).bitwiseOR(k.cast("bigint"))
 
-    def start(pieces: Column) -> Column:
-        return F.struct(pieces.alias("pieces"), F.transform(pieces, lambda a, i: union(a, F.get(pieces, i + 1))).alias("unions"))
+    def merged(state: Column, first: Column) -> Column:
+        k, union = first.bitwiseAND((1 << PLACE_BITS) - 1).cast("int"), F.shiftright(first, PLACE_BITS)
+        changed = F.array(paired(_piece(F.get(state, k - 1)), union), paired(union, _piece(F.get(state, k + 2))))
+        return F.concat(F.slice(state, F.lit(1), k - 1), changed, F.slice(state, k + 3, F.size(state)))
+
+    def step(state: Column, _: Column) -> Column:
+        # array_position would be shorter, but takes half of the time of the whole fold.
+        return _with(F.array_min(F.transform(state, placed)), lambda first: F.when(first < NO_UNION << PLACE_BITS, merged(state, first)).otherwise(state))
 
-    pieces = F.concat(end, F.transform(word, lambda b: F.get(single, b)), end)
-    return F.aggregate(word, _with(pieces, start), step, lambda state: state["pieces"])
+    pieces = F.concat(F.array(end), F.transform(word, lambda b: F.get(single, b)), F.array(end))
+    start = _with(pieces, lambda p: F.transform(p, lambda a, i: paired(a, F.coalesce(F.get(p, i + 1), end))))
+    return F.aggregate(word, start, step)
 
 
 def encoded(docs: DataFrame, ranks: dict[bytes, int]) -> DataFrame:
@@ -144,14 +182,14 @@ def encoded(docs: DataFrame, ranks: dict[bytes, int]) -> DataFrame:
     numbers = list(tokens)
     for token, rank in ranks.items():
         tokens[rank], numbers[rank] = token.hex(), rank.to_bytes(4, "little").hex()
-    rows = map_arrow(id_and_text(docs), _split, BATCH)
+    rows = map_arrow(id_and_text(docs), partial(_split, ranks=ranks), BATCH)
     places, table = (_literal(a.tolist(), "bigint") for a in union_table(ranks))
     ids = _with(places, lambda p: _with(table, lambda t: F.transform("words", lambda w: _encoded(w, p, t, ranks))))
     rows = rows.select("docs", ids.alias("ids"))
 
     def written(names: list[str]) -> Column:
         names = _literal(names, "string")
-        return F.transform("ids", lambda ids: F.array_join(F.transform(ids, lambda i: F.get(names, i)), ""))
+        return F.transform("ids", lambda ids: F.array_join(F.transform(ids, lambda i: F.get(names, _piece(i))), ""))
 
     rows = rows.select("docs", written(numbers).alias("numbers"), written(tokens).alias("tokens"))
 

@@ -16,6 +16,7 @@ def test_round_trip(spark):
     library = tiktoken.Encoding("own", pat_str=byte_pairs.PATTERN, mergeable_ranks=ranks, special_tokens={})
     rng = random.Random(4)
     texts = [*odd_texts(n=40), "a" * 300, *("".join(rng.choices("etaoinshr", k=rng.randrange(2, 30))) for _ in range(300))]
+    texts += ["".join(rng.choices(letters, k=100_000)) for letters in ("abcdefghijklmnopqrstuvwxyz", "etaoinshr", "在的是了我不人他有这", "éèàüöß")]
     docs = spark.createDataFrame([(i, t, "x") for i, t in enumerate(texts)] + [(None, "a", "x")], "doc_id long, text string, words string").repartition(2)
     got = {r.doc_id: tuple(r)[1:] for r in byte_pairs.encoded(docs, ranks).collect()}
     assert len(got) == len(texts) + 1
