@@ -8,11 +8,11 @@ import re
 import string
 from collections.abc import Callable, Iterator
 from functools import lru_cache
-from itertools import compress, filterfalse
+from itertools import compress, filterfalse, islice
 
 import numpy as np
 
-#: Known stretches; past that many the encoder starts afresh, so its memory is bounded.
+#: Known stretches; past that many the encoder forgets the newer half, so its memory is bounded.
 MOST_KNOWN = 1_000_000
 #: Characters of text looked at together.
 BLOCK_CHARACTERS = 2_000_000
@@ -66,7 +66,8 @@ class StretchEncoder:
 
     def _block(self, texts: list[str]) -> list[bytes]:
         if len(self.known) > self.most:
-            self.known.clear()
+            # Common stretches are met early, so the older half serves later texts best.
+            self.known = dict(islice(self.known.items(), self.most // 2))
             self.marks.clear()
         cut = [_stretches(text) for text in texts]
         found = [list(map(self.known.get, stretches)) for stretches in cut]
