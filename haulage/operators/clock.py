@@ -18,16 +18,21 @@ Records may still hold copies (same group and order value): the carry-in
 and the final clock are maxima, which copies do not change, and the rows
 are deduplicated after being hashed by (group, block).  That one shuffle
 serves both the deduplication and the per-block window, and a block can
-never grow into a hot key.
+never grow into a hot key.  Its number of tasks grows with the records, so
+that the memory of one task does not.
 """
 
 from __future__ import annotations
 
+import math
+
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 #: Offsets per block; bounds the rows one window task sorts.
-BLOCK_OFFSETS = 1 << 18
+BLOCK_OFFSETS = 1 << 15
+#: Records that one task sorts, on average, once there are too many for the session's number of shuffle partitions.
+TASK_RECORDS = 1 << 18
 
 
 def block_maxima(records: DataFrame, group: str = "partition", order: str = "offset", time: str = "ts", block_offsets: int = BLOCK_OFFSETS) -> DataFrame:
@@ -46,6 +51,13 @@ def latest_time(records: DataFrame) -> DataFrame:
     return block_maxima(records).agg(F.max("_block_max").alias("latest"))
 
 
+def _by_block(blocked: DataFrame, group: str) -> DataFrame:
+    """The records hashed by block, in more partitions than the session's where those would grow too large."""
+    tasks = math.ceil(blocked.count() / TASK_RECORDS)
+    usual = int(blocked.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    return blocked.repartition(*([tasks] if tasks > usual else []), group, "_block")
+
+
 def with_stream_time(
     records: DataFrame,
     out: str = "stream_time",
@@ -71,7 +83,7 @@ def with_stream_time(
     carry = per_block.select(group, "_block", F.max("_block_max").over(before).alias("_carry"), *ends)
     upto = -1 if not inclusive else Window.currentRow
     inside = Window.partitionBy(group, "_block").orderBy(order).rowsBetween(Window.unboundedPreceding, upto)
-    unique = blocked.repartition(group, "_block").distinct()
+    unique = _by_block(blocked, group).distinct()
     clocked = unique.withColumn("_inside", F.max(time).over(inside))
     return (
         clocked.join(carry, [group, "_block"], "left")

@@ -64,6 +64,14 @@ def test_blocked_clock_equals_running_max(spark):
         assert a == b
 
 
+def test_clock_takes_more_tasks_for_more_records(spark, monkeypatch):
+    monkeypatch.setattr(clock, "TASK_RECORDS", 100, raising=False)
+    df = spark.range(4000).select((F.col("id") % 2).alias("partition"), F.col("id").alias("offset"), F.timestamp_millis(F.col("id") % 777).alias("ts"))
+    got = clock.with_stream_time(df, block_offsets=16).groupBy(F.spark_partition_id().alias("task")).count()
+    assert max(r["count"] for r in got.collect()) < 400
+    assert clock.with_stream_time(df, block_offsets=16).count() == 4000
+
+
 def test_approx_distinct_within_bounds(spark):
     src = landing("sf0.01")
     exact = {(r.city, r.window_start): r.trucks for r in jobs.distinct_available_trucks(spark, src).collect()}
