@@ -9,18 +9,18 @@ def sigmoid(x: np.ndarray) -> np.ndarray:
     return 1 / (1 + np.exp(-np.clip(x, -30, 30)))
 
 
-def calibrate(logits: np.ndarray, labels: np.ndarray, steps: int = 30) -> np.ndarray:
+def calibrate(logits: np.ndarray, labels: np.ndarray, counts: np.ndarray | float = 1.0, steps: int = 30) -> np.ndarray:
     """Weights of the columns of ``logits``, and a constant, that turn them into the logit of a probability.
 
-    Newton steps, held near equal weights when the labels say little.
+    Newton steps, held near equal weights when the labels say little.  ``counts`` says how often each row was met.
     """
     x = np.column_stack([logits, np.ones(len(labels))])
     start = np.append(np.full(x.shape[1] - 1, 1 / max(1, x.shape[1] - 1)), 0.0)
     weights = start.copy()
     for _ in range(steps):
         p = sigmoid(x @ weights)
-        hessian = x.T @ (x * (p * (1 - p) + 1e-6)[:, None]) + 0.1 * np.eye(len(weights))
-        weights = weights + np.linalg.solve(hessian, x.T @ (labels - p) - 0.1 * (weights - start))
+        hessian = x.T @ (x * (counts * (p * (1 - p) + 1e-6))[:, None]) + 0.1 * np.eye(len(weights))
+        weights = weights + np.linalg.solve(hessian, x.T @ (counts * (labels - p)) - 0.1 * (weights - start))
     return weights
 
 

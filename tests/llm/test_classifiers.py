@@ -39,6 +39,18 @@ def test_toxicity(spark):
     assert got[9001].score < 0.3
 
 
+def test_toxicity_learns_from_every_labelled_text(spark):
+    """One insult is only in the last of many toxic texts, another only in very long ones; all are made up for this test."""
+    rng = random.Random(6)
+    plain = lambda words=12: " ".join(rng.choices(COMMON, k=words))
+    toxic = [f"{plain()} zungwit" for _ in range(2600)] + [f"{plain()} krampoid {plain()}" for _ in range(100)] + [f"{plain(12_000)} blorgface" for _ in range(25)]
+    texts = [(t, 1) for t in toxic] + [(plain(25), 0) for _ in range(2700)] + [(plain(12_000), 0) for _ in range(25)]
+    seen = spark.createDataFrame([(i, t, "en", label) for i, (t, label) in enumerate(texts)], "order long, text string, lang string, toxic int")
+    new = spark.createDataFrame([(0, plain(), "en"), (1, f"{plain()} krampoid", "en"), (2, f"{plain()} blorgface", "en")], "doc_id long, text string, lang string")
+    scores = {r.doc_id: r.score for r in toxicity.scored(new, seen).collect()}
+    assert scores[0] < 0.3 <= min(scores[1], scores[2]), scores
+
+
 def test_co_training(spark):
     seen, more, new = (spark.createDataFrame(r, SCHEMA) for r in (rows(100, 1), rows(400, 3), rows(200, 2) + ODD))
     got = {r.doc_id: r for r in co_training.scored(new, seen.withColumnRenamed("doc_id", "order"), more.withColumnRenamed("doc_id", "order")).collect()}
