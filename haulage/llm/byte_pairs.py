@@ -1,36 +1,34 @@
-"""Byte-level BPE in Spark's higher-order functions.
+"""Byte-level BPE, vectorised over all words that are new to a task.
 
-A batch of documents becomes one row: its distinct words, and for each document
-the numbers of its words.  Each distinct word is then encoded once, by folding
-merges over its bytes: the neighbours whose union ranks first are joined until no
-union has a rank.  Ranks are a literal: a table that gives the union's rank at the
-place of its left part plus the rank of its right part.  Decoding looks up each
-id's bytes and concatenates them.  Bytes are written in hexadecimal on the way.
+Texts are cut into words, and each different stretch of text is encoded once per
+worker.  Words are encoded together, by merges over their bytes: in each round,
+every word joins the neighbours whose union ranks first, until no union has a rank.
+A table gives the union's rank at the place of its left part plus the rank of its
+right part.  Decoding takes each id's bytes and concatenates them.
 
-Every token of the vocabulary must be reachable by merges, as those of a trained
-one are.
+Every token of the vocabulary must be reachable by merges in the order of their
+ranks, as those of a trained one are.  A merge then never makes room for one of a
+lower rank, and a word can join all places of its first union in one round.
 
 Defined results for odd input: a missing or empty text has no ids; repeated rows
-are encoded alike; a ``doc_id`` may be missing.  Very long words are folded in
-parts that no token joins; only one that repeats a few letters throughout has no
-such parts and takes time with the square of its length.
+are encoded alike; a ``doc_id`` may be missing.  Very long words are cut into parts
+that no token joins.
 """
 
 from __future__ import annotations
 
 import base64
-import json
 import os
 from collections.abc import Callable, Iterator
-from functools import partial
+from functools import lru_cache, partial
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from haulage.llm.encoding import StretchEncoder
-from haulage.llm.tables import documents, id_and_text, map_arrow
+from haulage.llm.tables import documents, id_and_text, map_arrow, record_batch
 
 #: How the vocabulary's tokenizer splits text into words.
 PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
@@ -38,15 +36,12 @@ PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?
 RANK_BITS = 20
 #: Stands for the rank of a union that the vocabulary lacks.
 NO_UNION = 1 << RANK_BITS
-#: Places in a word lie below two to this power.
-PLACE_BITS = 31
 #: Longer words, in bytes, are cut where no token can lie across.
 LONG_WORD = 48
 #: An empty place of the table, above every entry.
 EMPTY = 1 << 62
 
-BATCH = pa.schema([
-    ("words", pa.list_(pa.list_(pa.int16()))), ("docs", pa.list_(pa.struct([("doc_id", pa.int64()), ("words", pa.list_(pa.int32()))])))])
+ENCODED = pa.schema([("doc_id", pa.int64()), ("ids", pa.binary()), ("decoded", pa.binary())])
 
 
 def word_cutter(ranks: dict[bytes, int]) -> Callable[[bytes], list[bytes]]:
@@ -75,26 +70,6 @@ def word_cutter(ranks: dict[bytes, int]) -> Callable[[bytes], list[bytes]]:
     return cut
 
 
-def _split(batches: Iterator[pa.RecordBatch], ranks: dict[bytes, int]) -> Iterator[pa.RecordBatch]:
-    import regex
-
-    pattern, cut = regex.compile(PATTERN), word_cutter(ranks)
-    for batch in batches:
-        numbers: dict[bytes, int] = {}
-
-        def number(texts: list[str], numbers=numbers) -> list[bytes]:
-            return [np.array([numbers.setdefault(p, len(numbers)) for w in pattern.findall(t) for p in cut(w.encode())], np.int32).tobytes() for t in texts]
-
-        # What is known about a stretch must last as long as the numbers do.
-        ids = [np.frombuffer(b, np.int32) for b in StretchEncoder(number)(batch["text"].to_pylist())]
-        lists = pa.ListArray.from_arrays(pa.array(np.cumsum([0, *map(len, ids)]), pa.int32()), pa.array(np.concatenate([np.zeros(0, np.int32), *ids])))
-        docs = pa.StructArray.from_arrays([batch["doc_id"], lists], fields=list(BATCH.field("docs").type.value_type))
-        words = list(numbers)
-        content = np.frombuffer(b"".join(words), np.uint8).astype(np.int16)
-        words = pa.ListArray.from_arrays(pa.array(np.cumsum([0, *map(len, words)]), pa.int32()), pa.array(content))
-        yield pa.RecordBatch.from_arrays([pa.ListArray.from_arrays(pa.array([0, len(v)], pa.int32()), v) for v in (words, docs)], schema=BATCH)
-
-
 def read_ranks(path: str) -> dict[bytes, int]:
     with open(path, "rb") as lines:
         return {base64.b64decode(token): int(rank) for token, rank in map(bytes.split, lines)}
@@ -132,74 +107,80 @@ def union_table(ranks: dict[bytes, int]) -> tuple[np.ndarray, np.ndarray]:
     return places, table
 
 
-def _literal(values: list, kind: str) -> Column:
-    return F.from_json(F.lit(json.dumps(values)), f"array<{kind}>")
-
-
-def _with(value: Column, use: Callable[[Column], Column]) -> Column:
-    """``use(value)``, with ``value`` computed once."""
-    return F.aggregate(F.array().cast("array<int>"), value, lambda bound, _: bound, use)
-
-
-def _piece(state: Column) -> Column:
-    return state.bitwiseAND((1 << RANK_BITS) - 1)
+def merged(words: list[bytes], single: np.ndarray, places: np.ndarray, table: np.ndarray) -> list[bytes]:
+    """The ids of each word, as little-endian 32-bit integers; ``single`` has the ids of single bytes."""
+    ids = single[np.frombuffer(b"".join(words), np.uint8)]
+    ends = np.cumsum([len(w) for w in words], dtype=np.int64)
+    kept = np.ones(len(ids), bool)
+    # The pieces of words that still have unions: where each one starts, its id, and whether it ends a word.
+    at, piece, last = np.arange(len(ids)), ids.copy(), np.zeros(len(ids), bool)
+    last[ends - 1] = True
+    while len(at):
+        union = np.full(len(at), NO_UNION)
+        union[:-1] = np.minimum(table[places[piece[:-1]] + piece[1:]] ^ (piece[:-1] << RANK_BITS), NO_UNION)
+        union[last] = NO_UNION
+        stops = np.flatnonzero(last) + 1
+        sizes = np.diff(stops, prepend=0)
+        first = np.minimum.reduceat(union, stops - sizes)
+        left = np.flatnonzero((union == np.repeat(first, sizes)) & (union < NO_UNION))
+        # Of unions that overlap, every other one is joined, from the left.
+        new_run = np.diff(left, prepend=-2) != 1
+        order = np.arange(len(left))
+        left = left[(order - np.maximum.accumulate(np.where(new_run, order, 0))) % 2 == 0]
+        piece[left] = ids[at[left]] = union[left]
+        last[left] = last[left + 1]
+        kept[at[left + 1]] = False
+        going = np.repeat(first < NO_UNION, sizes)
+        going[left + 1] = False
+        at, piece, last = at[going], piece[going], last[going]
+    data = ids[kept].astype("<u4").tobytes()
+    cuts = (np.cumsum(kept)[ends - 1] * 4).tolist()
+    return [data[a:b] for a, b in zip([0, *cuts], cuts)]
+
+
+@lru_cache(maxsize=1)
+def _encoder(ranks: tuple[tuple[bytes, int], ...]) -> tuple[StretchEncoder, pa.Array]:
+    """The encoder and the bytes of each id; a Python worker keeps both from task to task."""
+    import regex
 
+    by_token = dict(ranks)
+    pattern, cut = regex.compile(PATTERN), word_cutter(by_token)
+    single = np.array([by_token[bytes([b])] for b in range(256)], np.int64)
+    places, table = union_table(by_token)
 
-def _encoded(word: Column, places: Column, table: Column, ranks: dict[bytes, int]) -> Column:
-    """The pieces of a word given as an array of bytes, between two end marks.
+    def encode(texts: list[str]) -> list[bytes]:
+        split = [[p for w in pattern.findall(t) for p in cut(w.encode())] for t in texts]
+        words = list({w for found in split for w in found})
+        known = dict(zip(words, merged(words, single, places, table))) if words else {}
+        return [b"".join(map(known.__getitem__, found)) for found in split]
 
-    Each number holds a piece in its low bits, and above them the rank of its union
-    with the next piece, or ``NO_UNION``.
-    """
-    single = _literal([ranks[bytes([b])] for b in range(256)], "bigint")
-    end = F.lit(max(ranks.values()) + 1).cast("bigint")
+    tokens = [b""] * (max(by_token.values()) + 1)
+    for token, rank in ranks:
+        tokens[rank] = token
+    return StretchEncoder(encode), pa.array(tokens, pa.binary())
 
-    def paired(a: Column, b: Column) -> Column:
-        union = F.get(table, F.get(places, a) + b).bitwiseXOR(F.shiftleft(a, RANK_BITS))
-        return F.shiftleft(F.least(union, F.lit(NO_UNION).cast("bigint")), RANK_BITS).bitwiseOR(a)
 
-    def placed(pair: Column, k: Column) -> Column:
-        """The union's rank above the place of its left piece: the least of these is joined next."""
-        return F.shiftleft(F.shiftright(pair, RANK_BITS), PLACE_BITS).bitwiseOR(k.cast("bigint"))
+def decoded(ids: list[bytes], tokens: pa.Array) -> pa.Array:
+    """The bytes that each row's little-endian 32-bit ids stand for."""
+    found = tokens.take(pa.array(np.frombuffer(b"".join(ids), "<u4")))
+    _, offsets, data = found.buffers()
+    starts = np.frombuffer(offsets, np.int32, len(found) + 1) if len(found) else np.zeros(1, np.int32)
+    rows = starts[np.cumsum([0, *(len(i) // 4 for i in ids)])]
+    return pa.Array.from_buffers(pa.binary(), len(ids), [None, pa.py_buffer(rows), data])
 
-    def merged(state: Column, first: Column) -> Column:
-        k, union = first.bitwiseAND((1 << PLACE_BITS) - 1).cast("int"), F.shiftright(first, PLACE_BITS)
-        changed = F.array(paired(_piece(F.get(state, k - 1)), union), paired(union, _piece(F.get(state, k + 2))))
-        return F.concat(F.slice(state, F.lit(1), k - 1), changed, F.slice(state, k + 3, F.size(state)))
 
-    def step(state: Column, _: Column) -> Column:
-        # array_position would be shorter, but takes half of the time of the whole fold.
-        return _with(F.array_min(F.transform(state, placed)), lambda first: F.when(first < NO_UNION << PLACE_BITS, merged(state, first)).otherwise(state))
-
-    pieces = F.concat(F.array(end), F.transform(word, lambda b: F.get(single, b)), F.array(end))
-    start = _with(pieces, lambda p: F.transform(p, lambda a, i: paired(a, F.coalesce(F.get(p, i + 1), end))))
-    return F.aggregate(word, start, step)
+def _encode(batches: Iterator[pa.RecordBatch], ranks: tuple[tuple[bytes, int], ...]) -> Iterator[pa.RecordBatch]:
+    encoder, tokens = _encoder(ranks)
+    for batch in batches:
+        ids = list(encoder(batch["text"].to_pylist()))
+        yield record_batch(ENCODED, batch["doc_id"], ids, decoded(ids, tokens))
 
 
 def encoded(docs: DataFrame, ranks: dict[bytes, int]) -> DataFrame:
     """``ids`` (little-endian 32-bit integers) and ``decoded`` bytes of every document, as hexadecimal checksums."""
-    tokens = [""] * (max(ranks.values()) + 2)  # the last one is the end mark, which is not written
-    numbers = list(tokens)
-    for token, rank in ranks.items():
-        tokens[rank], numbers[rank] = token.hex(), rank.to_bytes(4, "little").hex()
-    rows = map_arrow(id_and_text(docs), partial(_split, ranks=ranks), BATCH)
-    places, table = (_literal(a.tolist(), "bigint") for a in union_table(ranks))
-    ids = _with(places, lambda p: _with(table, lambda t: F.transform("words", lambda w: _encoded(w, p, t, ranks))))
-    rows = rows.select("docs", ids.alias("ids"))
-
-    def written(names: list[str]) -> Column:
-        names = _literal(names, "string")
-        return F.transform("ids", lambda ids: F.array_join(F.transform(ids, lambda i: F.get(names, _piece(i))), ""))
-
-    rows = rows.select("docs", written(numbers).alias("numbers"), written(tokens).alias("tokens"))
-
-    def joined(doc: Column, part: str) -> Column:
-        return F.array_join(F.transform(doc["words"], lambda w: F.get(part, w)), "").alias(part)
-
-    rows = rows.select(F.inline(F.transform("docs", lambda d: F.struct(d["doc_id"].alias("doc_id"), joined(d, "numbers"), joined(d, "tokens")))))
+    rows = map_arrow(id_and_text(docs), partial(_encode, ranks=tuple(ranks.items())), ENCODED)
     return rows.select(
-        "doc_id", (F.length("numbers") / 8).cast("long").alias("n_tokens"), F.sha2(F.unhex("numbers"), 256).alias("ids_sha256"),
-        F.sha2(F.unhex("tokens"), 256).alias("decoded_sha256"))
+        "doc_id", (F.length("ids") / 4).cast("long").alias("n_tokens"), F.sha2("ids", 256).alias("ids_sha256"), F.sha2("decoded", 256).alias("decoded_sha256"))
 
 
 def encoded_documents(spark: SparkSession, folder: str) -> DataFrame:
