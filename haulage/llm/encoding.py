@@ -8,14 +8,19 @@ import re
 import string
 from collections.abc import Callable, Iterator
 from functools import lru_cache
-from itertools import compress, filterfalse, islice
+from itertools import compress, islice
 
 import numpy as np
+import pyarrow as pa
+import pyarrow.compute as pc
 
 #: Known stretches; past that many the encoder forgets the newer half, so its memory is bounded.
 MOST_KNOWN = 1_000_000
 #: Characters of text looked at together.
-BLOCK_CHARACTERS = 2_000_000
+BLOCK_CHARACTERS = 8_000_000
+
+#: Stands between stretches while a text is cut; a text that has it is encoded as one.
+CUT = "\x1e"
 
 #: White space other than the space and the newline.
 _OTHER_BLANKS = "".join(c for c in map(chr, range(0x3001)) if c.isspace() and c not in " \n")
@@ -28,22 +33,24 @@ _LONE_SPACE = re.compile(r"(?<=\S) (?=\S)")
 _NEWLINES = re.compile(r"\n+")
 
 
-def _stretches(text: str) -> list[str]:
-    """Cut ``text`` at every single space between two visible characters, and before newlines.
+def _cut(text: str) -> str:
+    """``text`` with ``CUT`` at every single space between two visible characters, and before newlines.
 
     No token of a tokenizer that splits words before their space, or drops
     white space, crosses such a place.  Newlines in a row can be one token and
-    stay together.  The first stretch is marked by a space in front, which no
-    other one has.
+    stay together.
     """
     if "  " in text or " \n" in text or "\n " in text or text[:1] == " " or text[-1:] == " " or any(c in text for c in _OTHER_BLANKS):
-        found = _LONE_SPACE.split(text)
-    elif "\n\n" in text:
-        found = _NEWLINES.sub(r" \g<0>", text).split(" ")
-    else:
-        found = text.replace("\n", " \n").split(" ")
-    found[0] = " " + found[0]
-    return found
+        return _LONE_SPACE.sub(CUT, text)
+    if "\n\n" in text:
+        return _NEWLINES.sub(rf"{CUT}\g<0>", text.replace(" ", CUT))
+    return text.replace(" ", CUT).replace("\n", f"{CUT}\n")
+
+
+def _strings(column: pa.Array) -> list[str]:
+    """The strings of a column without ``CUT`` in them; many times faster than one by one."""
+    joined = pc.binary_join(pa.ListArray.from_arrays([0, len(column)], column), pa.scalar(CUT, column.type))
+    return joined[0].as_py().split(CUT) if len(column) else []
 
 
 class StretchEncoder:
@@ -69,43 +76,56 @@ class StretchEncoder:
             # Common stretches are met early, so the older half serves later texts best.
             self.known = dict(islice(self.known.items(), self.most // 2))
             self.marks.clear()
-        cut = [_stretches(text) for text in texts]
-        found = [list(map(self.known.get, stretches)) for stretches in cut]
-        gaps = [[k for k, ids in enumerate(pieces) if ids is None] for pieces in found]
-        new = {stretches[k] for stretches, places in zip(cut, gaps) for k in places}
+        cut = pc.split_pattern(pa.array([_cut(text) if CUT not in text else "" for text in texts], pa.large_string()), CUT)
+        bounds, distinct = cut.offsets.to_numpy(), cut.flatten().dictionary_encode()
+        # The first stretch of a text has no space before it; a space in front, which no other one has, marks it.
+        stretches = _strings(distinct.dictionary)
+        places = np.array(distinct.indices, np.int64)
+        places[bounds[:-1]] = np.arange(len(stretches), len(stretches) + len(texts))
+        stretches += [" " + s for s in _strings(cut.flatten().take(cut.offsets[:-1]))]
+        pieces = list(map(self.known.get, stretches))
+        gaps = [k for k, ids in enumerate(pieces) if ids is None]
+        self._learn(dict.fromkeys(map(stretches.__getitem__, gaps)))
+        for k in gaps:
+            pieces[k] = self.known[stretches[k]]
+        # The ids of all different stretches lie end to end; every stretch of the texts takes its own from there.
+        sizes = np.fromiter(map(len, pieces), np.int64, len(pieces)) // 4
+        starts, sizes = (np.cumsum(sizes) - sizes)[places], sizes[places]
+        ends = np.append(0, np.cumsum(sizes))
+        at = np.repeat(starts - ends[:-1], sizes)
+        at += np.arange(len(at))
+        data, cuts = np.frombuffer(b"".join(pieces), "<u4")[at].tobytes(), (ends[bounds] * 4).tolist()
+        return [self.encode([text])[0] if CUT in text else data[a:b] for text, a, b in zip(texts, cuts, cuts[1:])]
+
+    def _learn(self, new: dict[str, None]) -> None:
         # Marks that end a stretch after a letter are tokens of their own.
-        ended = [(s, word, s[len(word):]) for s in new if (word := s.rstrip(_MARKS)) != s and word[-1:] in _LETTERS]
-        new.difference_update([s for s, _, _ in ended])
-        new.update(filterfalse(self.known.__contains__, [word for _, word, _ in ended]))
-        order = list(new)
-        self.known.update(zip(order, self.encode([s[1:] if s[0] == " " else s if s[0] == "\n" else " " + s for s in order])))
-        marks = list({marks for _, _, marks in ended if marks not in self.marks})
+        words = [s.rstrip(_MARKS) for s in new]
+        ended = [(s, word, s[len(word):]) for s, word in zip(new, words) if len(word) < len(s) and word[-1:] in _LETTERS]
+        for s, _, _ in ended:
+            del new[s]
+        new.update(dict.fromkeys(word for _, word, _ in ended if word not in self.known))
+        self.known.update(zip(new, self.encode([s[1:] if s[:1] == " " else s if s[:1] == "\n" else " " + s for s in new])))
+        marks = list(dict.fromkeys(marks for _, _, marks in ended if marks not in self.marks))
         self.marks.update(zip(marks, self.encode(marks)))
         self.known.update([(s, self.known[word] + self.marks[marks]) for s, word, marks in ended])
-        for stretches, pieces, places in zip(cut, found, gaps):
-            for k in places:
-                pieces[k] = self.known[stretches[k]]
-        return list(map(b"".join, found))
 
 
-def _word_starts(tokenizer, suffix: str | None) -> Callable[[np.ndarray], np.ndarray]:
-    """A function that finds where words start in the ids of Latin words, each after a space.
+def _byte_letters() -> dict[int, str]:
+    """How byte-level vocabularies spell the letters that have two bytes."""
+    from tokenizers import pre_tokenizers
 
-    The vocabulary marks either the last token of a word by ``suffix`` or the first one by the space in it.
-    """
-    marked = np.zeros(tokenizer.get_vocab_size(), bool)
-    marked[[i for token, i in tokenizer.get_vocab(with_added_tokens=False).items() if (token.endswith(suffix) if suffix else token[0] == "\u0120")]] = True
-    if suffix:
-        return lambda ids: np.concatenate([[0], np.flatnonzero(marked[ids])[:-1] + 1])
-    return lambda ids: np.flatnonzero(marked[ids])
+    spell = pre_tokenizers.ByteLevel(add_prefix_space=False, use_regex=False).pre_tokenize_str
+    return {ord(c): spell(c)[0][0] for c in _LETTERS if not c.isascii()}
 
 
 def tokenizer_encode(definition: str) -> Callable[[list[str]], list[bytes]]:
     """``encode`` for a tokenizer file's content; names of special tokens in a text are ordinary text.
 
     Short texts are joined and encoded in one call, which is several times faster
-    than one call each.  Latin words after a space are joined as they are,
-    since their ids show where each one starts; other texts by a special token.
+    than one call each.  Latin words after a space are joined as they are if the
+    vocabulary marks the last token of a word; byte-level ones have no more to cut
+    in such a word, so it goes straight to the model.  Other texts are joined by a
+    special token.
     """
     os.environ["TOKENIZERS_PARALLELISM"] = "false"
     from tokenizers import Tokenizer
@@ -114,16 +134,25 @@ def tokenizer_encode(definition: str) -> Callable[[list[str]], list[bytes]]:
     plain.encode_special_tokens = True
     mark = "<|endoftext|>"
     end = joined.token_to_id(mark)
-    word_starts = _word_starts(joined, json.loads(definition)["model"].get("end_of_word_suffix"))
+    suffix = json.loads(definition)["model"].get("end_of_word_suffix")
+    last = np.zeros(joined.get_vocab_size(), bool)
+    last[[i for token, i in joined.get_vocab(with_added_tokens=False).items() if suffix and token.endswith(suffix)]] = True
+    letters, model = _byte_letters(), joined.model
 
     def ids_of(text: str) -> np.ndarray:
         return np.array(joined.encode_batch_fast([text], add_special_tokens=False)[0].ids, "<u4")
 
     def encode_words(words: list[str]) -> Iterator[bytes]:
         for at in range(0, len(words), 10_000):
-            ids = ids_of("".join(words[at : at + 10_000]))
-            data, starts = ids.tobytes(), (word_starts(ids) * 4).tolist()
-            yield from map(data.__getitem__, map(slice, starts, [*starts[1:], len(data)]))
+            text = "".join(words[at : at + 10_000])
+            if suffix:
+                ids = ids_of(text)
+                ends = np.flatnonzero(last[ids]) + 1
+            else:
+                tokens = [model.tokenize("\u0120" + word) for word in text.translate(letters)[1:].split(" ")]
+                ids, ends = np.array([token.id for own in tokens for token in own], "<u4"), np.cumsum(list(map(len, tokens)))
+            data, cuts = ids.tobytes(), [0, *(ends * 4).tolist()]
+            yield from map(data.__getitem__, map(slice, cuts, cuts[1:]))
 
     def encode_others(texts: list[str]) -> Iterator[bytes]:
         for at in range(0, len(texts), 1000):
