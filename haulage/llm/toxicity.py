@@ -230,6 +230,7 @@ def toxicity_scores(spark: SparkSession, folder: str) -> DataFrame:
     docs = documents(spark, folder).select("doc_id", "text", "lang")
     held_out = F.crc32(F.col("doc_id").cast("string")) % 4 == 2
     labels = spark.read.parquet(landing_file(folder, "labels")).where("toxic is not null and doc_id is not null").select("doc_id", "toxic").dropDuplicates(["doc_id"])
-    labelled = docs.where(~held_out).join(labels, "doc_id").withColumnRenamed("doc_id", "order")
+    # Merged at any size: tasks learn from documents dealt by id, and labels are never sent whole to every executor.
+    labelled = docs.where(~held_out).join(labels.hint("merge"), "doc_id").withColumnRenamed("doc_id", "order")
     return scored(docs, labelled).select(
         "doc_id", F.coalesce(held_out, F.lit(False)).alias("held_out"), "score", (F.col("score") >= TOXIC).cast("int").alias("predicted"), "toxic")

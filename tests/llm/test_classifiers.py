@@ -51,6 +51,22 @@ def test_toxicity_learns_from_every_labelled_text(spark):
     assert scores[0] < 0.3 <= min(scores[1], scores[2]), scores
 
 
+def test_toxicity_deals_documents_by_id(spark, scratch, monkeypatch):
+    """Labels that would fit on every executor are merged with the texts too, so tasks learn from the same documents at any size."""
+    docs = spark.createDataFrame(rows(40, 5), SCHEMA)
+    docs.select("doc_id", "text", "lang").write.parquet(f"{scratch}/documents.parquet")
+    docs.select("doc_id", "toxic").write.parquet(f"{scratch}/labels.parquet")
+    usual, plans = spark.conf.get("spark.sql.autoBroadcastJoinThreshold"), []
+    scored = lambda docs, labelled: plans.append(labelled._jdf.queryExecution().executedPlan().toString()) or docs.selectExpr("doc_id", "0D as score", "false as toxic")
+    monkeypatch.setattr(toxicity, "scored", scored)
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "10MB")
+    try:
+        assert toxicity.toxicity_scores(spark, scratch).count() == 40
+    finally:
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", usual)
+    assert "SortMergeJoin" in plans[0] and "Broadcast" not in plans[0]
+
+
 def test_co_training(spark):
     seen, more, new = (spark.createDataFrame(r, SCHEMA) for r in (rows(100, 1), rows(400, 3), rows(200, 2) + ODD))
     got = {r.doc_id: r for r in co_training.scored(new, seen.withColumnRenamed("doc_id", "order"), more.withColumnRenamed("doc_id", "order")).collect()}
